@@ -90,15 +90,12 @@ def blended_forecast(book: DataFrame, w1: float = 0.6, w2: float = 0.4) -> DataF
     )
 
 
-def bucket_features(
-    book: DataFrame, scope: str = "stock", block_size: int = 4096
-) -> DataFrame:
-    """The nine model features per bucket, ``(stock_id, time_id, *FEATURE_COLUMNS)``.
+def bucket_summaries(book: DataFrame, scope: str = "stock") -> DataFrame:
+    """Stage 1 of the features: one row per bucket with the sums of squares, the mean
+    spread and, for ``scope='stock'``, the first and last present level-1 quotes.
 
-    ``scope='stock'`` lets the four quote-change features run along the stock's whole
-    history ordered by ``(time_id, seconds_in_bucket, seq)``, so a bucket's first change
-    compares with the last known value of earlier buckets. ``scope='bucket'`` restarts
-    them in every bucket.
+    Everything here depends on the bucket's own rows only, so summaries of new buckets can
+    be computed and merged without touching stored rows.
     """
     if scope not in ("stock", "bucket"):
         raise ValueError("scope must be 'stock' or 'bucket'")
@@ -143,8 +140,19 @@ def bucket_features(
                 )
             )
             aggs.append(F.max_by(F.col(f"_g_{c}"), event_order()).alias(f"last_{c}"))
-    per_bucket = changes.groupBy(*KEYS).agg(*aggs)
+    return changes.groupBy(*KEYS).agg(*aggs)
+
+
+def features_from_summaries(
+    per_bucket: DataFrame, scope: str = "stock", block_size: int = 4096
+) -> DataFrame:
+    """Stage 2 of the features: from ``bucket_summaries`` to the nine features.
 
+    With ``scope='stock'`` each bucket's first quote change is taken against the last
+    present value of the stock's earlier buckets, found by ``previous_present`` over the
+    bucket table, which is far smaller than the snapshots.
+    """
+    q = list(QUOTE_CHANGE_COLUMNS)
     if scope == "stock":
         per_bucket = previous_present(
             per_bucket,
@@ -175,3 +183,16 @@ def bucket_features(
         "log_ask_1_div_bid_1_size": rv(F.col("s_lsr")),
     }
     return per_bucket.select(*KEYS, *[out[name].alias(name) for name in FEATURE_COLUMNS])
+
+
+def bucket_features(
+    book: DataFrame, scope: str = "stock", block_size: int = 4096
+) -> DataFrame:
+    """The nine model features per bucket, ``(stock_id, time_id, *FEATURE_COLUMNS)``.
+
+    ``scope='stock'`` lets the four quote-change features run along the stock's whole
+    history ordered by ``(time_id, seconds_in_bucket, seq)``, so a bucket's first change
+    compares with the last known value of earlier buckets. ``scope='bucket'`` restarts
+    them in every bucket.
+    """
+    return features_from_summaries(bucket_summaries(book, scope), scope, block_size)

@@ -74,3 +74,39 @@ def design_rows(training: DataFrame) -> DataFrame:
 def model_input_rows(spark: SparkSession, root: str) -> DataFrame:
     """Design matrix rows of the training set."""
     return design_rows(training_set(spark, root))
+
+
+def split_features(spark: SparkSession, root: str, block_size: int = 4096) -> DataFrame:
+    """Features of both splits in one table with a ``split`` column."""
+    parts = []
+    for split in ("train", "test"):
+        f = bucket_features(clean_book(spark, root, split), block_size=block_size)
+        parts.append(f.select(F.lit(split).alias("split"), *f.columns))
+    return parts[0].unionByName(parts[1])
+
+
+def feature_table_reuse(
+    spark: SparkSession,
+    root: str,
+    base: str | None = None,
+    refresh: bool = False,
+    block_size: int = 4096,
+) -> DataFrame:
+    """The stored feature table of both splits, rebuilt only when inputs or parameters
+    changed or a refresh is asked for."""
+    from tickvol.session import shared_dir
+    from tickvol.sources.reuse import reuse_or_build
+    from tickvol.sources.tables import table_path
+
+    inputs = [table_path(root, "book_train"), table_path(root, "book_test")]
+    params = {"block_size": block_size, "scope": "stock", "features": list(FEATURE_COLUMNS)}
+    table, _ = reuse_or_build(
+        spark,
+        base or shared_dir(spark, "tables", "features"),
+        inputs,
+        params,
+        lambda: split_features(spark, root, block_size),
+        refresh=refresh,
+        partition_by=["split"],
+    )
+    return table

@@ -14,3 +14,94 @@ _DIR = Path(__file__).parent
 def load(name: str, **params: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
     return text.format(**params) if params else text
+
+
+def _clean(table: str) -> str:
+    return load("clean_book", book=table)
+
+
+def _table_counts() -> str:
+    from tickvol.sources.schemas import SCHEMAS
+
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"(SELECT count(*) FROM {table}) AS n_rows, "
+                f"(SELECT count({f.name}) FROM {table}) AS n_present"
+            )
+    return "\n  UNION ALL ".join(parts)
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what each deterministic job returns, keyed by job name."""
+    naive = load("naive_forecast")
+    naive_test = naive.replace("FROM book_train", "FROM book_test")
+    feats = load("stock_features", book="book_train", history="stock_id")
+    feats_test = load("stock_features", book="book_test", history="stock_id")
+    training = load("training_set", features=feats)
+    prices = load("snapshot_prices", clean=_clean("book_train"))
+    returns = load("book_returns", clean=_clean("book_train"))
+    stats = load("price_stats", clean=_clean("book_train"))
+    holdout = load("ordered_holdout")
+    first_bucket = (
+        f"(SELECT min(time_id) FROM ({_clean('book_train')}) f WHERE stock_id = 0)"
+    )
+    return {
+        "naive_forecast": naive,
+        "blended_forecast": load("blended_forecast"),
+        "naive_forecast_score": load("naive_forecast_score", naive=naive),
+        "naive_forecast_error_by_stock": load("naive_forecast_error_by_stock", naive=naive),
+        "naive_request_forecast": load("naive_request_forecast", naive_test=naive_test),
+        "stock_features": feats,
+        "stock_features_test": feats_test,
+        "stock_features_bucket_scope": load(
+            "stock_features", book="book_train", history="stock_id, time_id"
+        ),
+        "training_set": training,
+        "scoring_set": load("scoring_set", features=feats_test),
+        "model_input_rows": load("model_input_rows", training=training),
+        "snapshot_prices": prices,
+        "snapshot_returns": load("snapshot_returns", prices=prices, clean=_clean("book_train")),
+        "book_returns": returns,
+        "book_returns_with_rv": load("book_returns_with_rv", returns=returns),
+        "rows_with_bucket_stats": load(
+            "rows_with_bucket_stats", clean=_clean("book_train"), stats=stats
+        ),
+        "book_price_stats": stats,
+        "book_slice": load("book_slice", table="book_train", cond="stock_id = 0"),
+        "trade_slice": load("book_slice", table="trade_train", cond="stock_id = 0"),
+        "target_slice": load("book_slice", table="train_targets", cond="stock_id = 0"),
+        "bucket_drilldown": load(
+            "bucket_drilldown", clean=_clean("book_train"), stock_id="0", time_id=first_bucket
+        ),
+        "bucket_wap_series": load(
+            "bucket_wap_series", clean=_clean("book_train"), stock_id="0", time_id=first_bucket
+        ),
+        "trade_stats": load("trade_stats"),
+        "target_stats": load("target_stats"),
+        "stock_volatility_summary": load("stock_volatility_summary", naive=naive),
+        "bucket_features_with_trades": load(
+            "bucket_features_with_trades", features=feats, trades=load("trade_stats")
+        ),
+        "crossed_book_report": load("crossed_book_report", clean=_clean("book_train")),
+        "duplicate_snapshot_report": load("duplicate_snapshot_report"),
+        "tied_second_report": load("tied_second_report", clean=_clean("book_train")),
+        "bucket_row_counts": load(
+            "bucket_row_counts",
+            clean_book_train=_clean("book_train"),
+            clean_book_test=_clean("book_test"),
+            clean_trade_train=_clean("trade_train"),
+            clean_trade_test=_clean("trade_test"),
+        ),
+        "missingness_profile": load("missingness_profile"),
+        "table_profile": load("table_profile", counts=_table_counts()),
+        "feature_table_profile": load("feature_table_profile", features=feats),
+        "label_coverage_by_stock": load("label_coverage_by_stock"),
+        "unmatched_labels": load("unmatched_labels"),
+        "requests_without_book": load("requests_without_book"),
+        "distinct_stocks": load("distinct_stocks"),
+        "ordered_holdout": holdout,
+        "naive_holdout_score": load("naive_holdout_score", holdout=holdout, naive=naive),
+    }

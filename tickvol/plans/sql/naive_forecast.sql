@@ -4,8 +4,8 @@ WITH b AS (
   WHERE stock_id IS NOT NULL AND time_id IS NOT NULL AND seconds_in_bucket BETWEEN 0 AND 599
 ), w AS (
   SELECT stock_id, time_id, seconds_in_bucket, seq,
-    (bid_price1 * ask_size1 + ask_price1 * bid_size1 + bid_price2 * ask_size2 + ask_price2 * bid_size2)
-      / nullif(bid_size1 + ask_size1 + bid_size2 + ask_size2, 0) AS wap
+    ((bid_price1 * ask_size1 + ask_price1 * bid_size1) + (bid_price2 * ask_size2 + ask_price2 * bid_size2))
+      / nullif((bid_size1 + ask_size1) + (bid_size2 + ask_size2), 0) AS wap
   FROM b
 ), r AS (
   SELECT stock_id, time_id,
