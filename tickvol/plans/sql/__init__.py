@@ -104,4 +104,23 @@ def reference_sql() -> dict[str, str]:
         "distinct_stocks": load("distinct_stocks"),
         "ordered_holdout": holdout,
         "naive_holdout_score": load("naive_holdout_score", holdout=holdout, naive=naive),
+        "ingest_book": load(
+            "ingest_book", clean_train=_clean("book_train"), clean_test=_clean("book_test")
+        ),
+        "book_rejects": load("book_rejects"),
+        "ingest_trades": load(
+            "ingest_trades", clean_train=_clean("trade_train"), clean_test=_clean("trade_test")
+        ),
+        "ingest_targets": load("ingest_targets"),
+        "ingest_requests": load("ingest_requests"),
+        "feature_table_reuse": load("feature_table_reuse", train=feats, test=feats_test),
+        "upsert_naive_forecast": naive,
+        "upsert_stock_features": feats,
+        "upsert_targets": training,
+        "naive_forecast_streaming": naive,
+        "stock_features_streaming": feats,
+        "trade_stats_streaming": load("trade_stats"),
+        "ingest_book_streaming": load(
+            "ingest_book", clean_train=_clean("book_train"), clean_test=_clean("book_test")
+        ),
     }
