@@ -64,7 +64,9 @@ def holdout_split(spark: SparkSession, root: str, share: float = 0.2) -> DataFra
     if key not in _splits:
         rows = fill_missing(training_set(spark, root))
         tagged = split_holdout(spark, rows, share)
-        _splits[key] = checkpointed(spark, tagged)
+        # Reliable checkpoint first, so a lost executor recomputes from the shared folder;
+        # the in-memory copy serves the hundreds of passes boosting makes.
+        _splits[key] = checkpointed(spark, tagged).cache()
     return _splits[key]
 
 
