@@ -16,6 +16,7 @@ from tickvol.operators.returns import (
     quote_change_terms,
 )
 from tickvol.operators.stats import price_stat_columns, price_stats
+from tickvol.session import checkpointed
 from tickvol.sources.schemas import BOOK_COLUMNS, QUOTE_CHANGE_COLUMNS
 
 
@@ -95,6 +96,8 @@ def snapshot_returns(book: DataFrame, block_size: int = 4096) -> DataFrame:
     last = w2.groupBy(*KEYS).agg(
         *[F.max_by(F.col(f"_g_{c}"), event_order()).alias(f"last_{c}") for c in q]
     )
+    # The bucket table is read twice by the two-level scan; materialize it once.
+    last = checkpointed(book.sparkSession, last)
     prev = previous_present(
         last, "stock_id", "time_id", {f"last_{c}": f"prev_{c}" for c in q}, block_size
     ).select(*KEYS, *[f"prev_{c}" for c in q])

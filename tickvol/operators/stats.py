@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvol.session import checkpointed
+
 KEYS = ["stock_id", "time_id"]
 APPROX_ACCURACY = 10000
 
@@ -87,7 +89,11 @@ def trade_stats(trades: DataFrame, approx: bool = False) -> DataFrame:
 
 
 def group_median(
-    df: DataFrame, by: list[str], value: str, accuracy: int = APPROX_ACCURACY
+    df: DataFrame,
+    by: list[str],
+    value: str,
+    accuracy: int = APPROX_ACCURACY,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even
     count), as ``(*by, median)``, without gathering a group in one task.
@@ -99,6 +105,10 @@ def group_median(
     group. Groups the band would miss fall back to Spark's exact median.
     """
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # Both passes and the fallback read the values; checkpoint the narrow value table so
+    # whatever produced it runs once.
+    if materialize:
+        vals = checkpointed(df.sparkSession, vals)
     margin = 3.0 / accuracy
     bounds = vals.groupBy(*by).agg(
         F.count("_v").alias("_n"),
@@ -143,6 +153,9 @@ def distribution(
 
     ``std`` is the sample deviation (null for a single value); ``n`` counts present values.
     """
+    if not approx_median:
+        # The moments and the two passes of the exact median all read these values.
+        df = checkpointed(df.sparkSession, df.select(*by, value))
     v = F.col(value)
     moments = df.groupBy(*by).agg(
         F.count(v).alias("n"),
@@ -155,7 +168,7 @@ def distribution(
     )
     if approx_median:
         return moments
-    return moments.join(group_median(df, by, value), by, "left")
+    return moments.join(group_median(df, by, value, materialize=False), by, "left")
 
 
 def target_stats(labels: DataFrame, approx: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions import prices
+from tickvol.session import checkpointed
 from tickvol.operators.returns import (
     KEYS,
     event_order,
@@ -195,4 +196,9 @@ def bucket_features(
     compares with the last known value of earlier buckets. ``scope='bucket'`` restarts
     them in every bucket.
     """
-    return features_from_summaries(bucket_summaries(book, scope), scope, block_size)
+    summaries = bucket_summaries(book, scope)
+    if scope == "stock":
+        # Stage 2 reads the bucket table twice (inside and across blocks); checkpointing
+        # it keeps the snapshot pipeline to a single run.
+        summaries = checkpointed(book.sparkSession, summaries)
+    return features_from_summaries(summaries, scope, block_size)
