@@ -20,13 +20,14 @@ def _exchanges(text: str) -> list[str]:
     return re.findall(r"Arguments: (hashpartitioning\([^\n]*|rangepartitioning\([^\n]*|SinglePartition[^\n]*)", text)
 
 
-def test_naive_forecast_shuffles_twice(spark, data_dir):
-    text = plan(forecasts.naive_forecast(spark, f"{data_dir}/sf0.001"))
-    # One exchange removes replays (after a map-side partial aggregate), one groups buckets;
-    # the final aggregate reuses the bucket partitioning.
+def test_naive_forecast_moves_snapshots_twice_and_chunks_once(spark, data_dir):
+    text = plan(forecasts.naive_forecast(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[-1]
     ex = _exchanges(text)
-    assert len(ex) == 2, ex
-    assert "hashpartitioning(stock_id" in ex[-1] or any(e.startswith("hashpartitioning(stock_id#") for e in ex)
+    # Replays are removed after a map-side partial aggregate; snapshots are then grouped by
+    # bucket chunk; only the chunk table is grouped by bucket.
+    assert len(ex) == 3, ex
+    assert re.match(r"hashpartitioning\(stock_id#\d+, time_id#\d+, _chunk#\d+", ex[1]), ex
+    assert re.match(r"hashpartitioning\(stock_id#\d+, time_id#\d+, \d+\)", ex[2]), ex
 
 
 @pytest.mark.parametrize(

@@ -176,3 +176,21 @@ def test_previous_present_matches_direct_lag(spark, seed, block):
 def test_golden_book_features_are_finite_or_null(spark):
     for r in volatility.bucket_features(golden_book(spark)).collect():
         assert all(v is None or math.isfinite(v) for v in r[2:])
+
+
+@SETTINGS
+@given(st.integers(0, 10_000), st.sampled_from([1, 3, 7, 600]))
+def test_chunk_width_does_not_change_results(spark, seed, width):
+    book = spark.createDataFrame(random_book(seed), BOOK_SCHEMA)
+    assert_same_rows(
+        volatility.bucket_features(book, chunk_seconds=width).collect(),
+        volatility.bucket_features(book).collect(),
+    )
+    assert_same_rows(
+        volatility.bucket_volatility(book, chunk_seconds=width).collect(),
+        volatility.bucket_volatility(book).collect(),
+    )
+    assert_same_rows(
+        volatility.bucket_blend(book, chunk_seconds=width).collect(),
+        volatility.bucket_blend(book).collect(),
+    )

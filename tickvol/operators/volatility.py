@@ -4,14 +4,17 @@ Realized volatility of a series is ``sqrt(sum(x^2))`` over its present values: n
 demeaned, averaged or annualized, and 0 when nothing is present. All functions take a
 cleaned book (placeable rows, repeats removed; see ``operators.cleaning.clean``).
 
-Plan shape: one hash exchange on ``(stock_id, time_id)``, one sort, the bucket windows and
-one aggregate that reuses the window's partitioning. The nine features share that single
-aggregate instead of nine separate passes and joins.
+Plan shape: the snapshots cross one hash exchange, on ``(stock_id, time_id, chunk)`` where a
+chunk is a range of ``chunk_seconds`` seconds of the bucket; the chunk windows and one
+aggregate per chunk follow without another exchange. The much smaller chunk table is then
+exchanged on the bucket to add the returns across chunk borders. No window over snapshots
+therefore holds more than one chunk, however large a bucket grows, and the nine features
+share those two aggregates instead of nine separate passes and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions import prices
@@ -37,18 +40,65 @@ def sum_sq(x: Column) -> Column:
     return F.sum(x * x)
 
 
-def bucket_volatility(book: DataFrame) -> DataFrame:
+CHUNK_SECONDS = 60
+
+
+def chunk_id(chunk_seconds: int) -> Column:
+    return F.floor(F.col("seconds_in_bucket") / F.lit(chunk_seconds)).cast("int")
+
+
+def chunk_window() -> Window:
+    return Window.partitionBy(*KEYS, "_chunk").orderBy("seconds_in_bucket", "seq")
+
+
+def chunk_order() -> Window:
+    return Window.partitionBy(*KEYS).orderBy("_chunk")
+
+
+def _chunk_return(lp: str) -> Column:
+    c = F.col(lp)
+    return c - F.lag(c).over(chunk_window())
+
+
+def _edges(lp: str) -> list[Column]:
+    """First and last value of a log price in a chunk (null values included, since a
+    return compares with the immediately previous snapshot)."""
+    return [
+        F.min_by(F.col(lp), event_order()).alias(f"first_{lp}"),
+        F.max_by(F.col(lp), event_order()).alias(f"last_{lp}"),
+    ]
+
+
+def _border_return(lp: str) -> Column:
+    """Return of a chunk's first snapshot against the previous chunk's last one."""
+    return F.col(f"first_{lp}") - F.lag(f"last_{lp}").over(chunk_order())
+
+
+def bucket_volatility(book: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """``(stock_id, time_id, rv, n_returns)``: RV of the pooled-WAP log returns.
 
     Buckets where no snapshot has a return (one-row buckets, or all prices undefined)
-    are absent.
+    are absent. Rows are windowed per chunk of ``chunk_seconds`` seconds of a bucket, and
+    the returns across chunk borders are added from the per-chunk first and last prices.
     """
-    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
-    r = lp.select(*KEYS, log_return("lp").alias("r"))
+    lp = book.select(
+        *KEYS, "seconds_in_bucket", "seq", chunk_id(chunk_seconds).alias("_chunk"),
+        log_price(prices.wap_pooled()).alias("lp"),
+    )
+    chunks = (
+        lp.select("*", _chunk_return("lp").alias("r"))
+        .groupBy(*KEYS, "_chunk")
+        .agg(sum_sq(F.col("r")).alias("s"), F.count("r").alias("n"), *_edges("lp"))
+    )
+    border = chunks.select(*KEYS, "s", "n", _border_return("lp").alias("rb"))
     return (
-        r.where(F.col("r").isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.sqrt(sum_sq(F.col("r"))).alias("rv"), F.count("r").alias("n_returns"))
+        border.groupBy(*KEYS)
+        .agg(
+            (F.coalesce(F.sum("s"), F.lit(0.0)) + F.coalesce(sum_sq(F.col("rb")), F.lit(0.0))).alias("ss"),
+            (F.sum("n") + F.count("rb")).alias("n_returns"),
+        )
+        .where(F.col("n_returns") > 0)
+        .select(*KEYS, F.sqrt("ss").alias("rv"), "n_returns")
     )
 
 
@@ -59,28 +109,42 @@ def naive_forecast(book: DataFrame) -> DataFrame:
     )
 
 
-def bucket_blend(book: DataFrame, w1: float = 0.6, w2: float = 0.4) -> DataFrame:
+def bucket_blend(
+    book: DataFrame, w1: float = 0.6, w2: float = 0.4, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
     """``(stock_id, time_id, blend)``: ``w1 * RV(wap_level_mean) + w2 * RV(wap_pooled)``.
 
     Snapshots are dropped where the level-mean return is null; the pooled return is not
     used for dropping, and its nulls are skipped by the sum.
     """
     lp = book.select(
-        *KEYS,
-        "seconds_in_bucket",
-        "seq",
+        *KEYS, "seconds_in_bucket", "seq", chunk_id(chunk_seconds).alias("_chunk"),
         log_price(prices.wap_level_mean()).alias("lp1"),
         log_price(prices.wap_pooled()).alias("lp2"),
     )
-    r = lp.select(*KEYS, log_return("lp1").alias("r1"), log_return("lp2").alias("r2"))
-    return (
-        r.where(F.col("r1").isNotNull())
-        .groupBy(*KEYS)
-        .agg(sum_sq(F.col("r1")).alias("s1"), sum_sq(F.col("r2")).alias("s2"))
-        .select(
-            *KEYS,
-            (F.lit(w1) * rv(F.col("s1")) + F.lit(w2) * rv(F.col("s2"))).alias("blend"),
-        )
+    r = lp.select("*", _chunk_return("lp1").alias("r1"), _chunk_return("lp2").alias("r2"))
+    kept_r2 = F.when(F.col("r1").isNotNull(), F.col("r2"))
+    chunks = r.groupBy(*KEYS, "_chunk").agg(
+        sum_sq(F.col("r1")).alias("s1"),
+        sum_sq(kept_r2).alias("s2"),
+        F.count("r1").alias("n1"),
+        *_edges("lp1"),
+        *_edges("lp2"),
+    )
+    border = chunks.select(
+        *KEYS, "s1", "s2", "n1",
+        _border_return("lp1").alias("rb1"),
+        _border_return("lp2").alias("rb2"),
+    )
+    kept_rb2 = F.when(F.col("rb1").isNotNull(), F.col("rb2"))
+    total = border.groupBy(*KEYS).agg(
+        (F.coalesce(F.sum("s1"), F.lit(0.0)) + F.coalesce(sum_sq(F.col("rb1")), F.lit(0.0))).alias("s1"),
+        (F.coalesce(F.sum("s2"), F.lit(0.0)) + F.coalesce(sum_sq(kept_rb2), F.lit(0.0))).alias("s2"),
+        (F.sum("n1") + F.count("rb1")).alias("n1"),
+    )
+    return total.where(F.col("n1") > 0).select(
+        *KEYS,
+        (F.lit(w1) * F.sqrt("s1") + F.lit(w2) * F.sqrt("s2")).alias("blend"),
     )
 
 
@@ -91,12 +155,16 @@ def blended_forecast(book: DataFrame, w1: float = 0.6, w2: float = 0.4) -> DataF
     )
 
 
-def bucket_summaries(book: DataFrame, scope: str = "stock") -> DataFrame:
+def bucket_summaries(
+    book: DataFrame, scope: str = "stock", chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
     """Stage 1 of the features: one row per bucket with the sums of squares, the mean
     spread and, for ``scope='stock'``, the first and last present level-1 quotes.
 
     Everything here depends on the bucket's own rows only, so summaries of new buckets can
-    be computed and merged without touching stored rows.
+    be computed and merged without touching stored rows. Rows are windowed per chunk of
+    ``chunk_seconds`` seconds; a chunk table carries returns and quote changes across
+    chunk borders inside the bucket.
     """
     if scope not in ("stock", "bucket"):
         raise ValueError("scope must be 'stock' or 'bucket'")
@@ -105,6 +173,7 @@ def bucket_summaries(book: DataFrame, scope: str = "stock") -> DataFrame:
         *KEYS,
         "seconds_in_bucket",
         "seq",
+        chunk_id(chunk_seconds).alias("_chunk"),
         *q,
         log_price(prices.wap_level_mean()).alias("lp1"),
         log_price(prices.wap_pooled()).alias("lp2"),
@@ -112,36 +181,70 @@ def bucket_summaries(book: DataFrame, scope: str = "stock") -> DataFrame:
         prices.log_price_ratio().alias("lpr"),
         prices.log_size_ratio().alias("lsr"),
     )
+    running = chunk_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = derived.select(
-        *KEYS,
-        "seconds_in_bucket",
-        "seq",
-        *q,
-        log_return("lp1").alias("r1"),
-        log_return("lp2").alias("r2"),
-        "bas",
-        "lpr",
-        "lsr",
-        *quote_change_terms(q),
+        "*",
+        _chunk_return("lp1").alias("r1"),
+        _chunk_return("lp2").alias("r2"),
+        *[F.last(F.col(c), ignorenulls=True).over(running).alias(f"_g_{c}") for c in q],
     )
-    changes = base.select("*", *[within_bucket_change(c).alias(f"_in_{c}") for c in q])
-    aggs = [
+    changes = base.select(
+        "*",
+        *[
+            prices.log_ratio(F.col(f"_g_{c}"), F.lag(f"_g_{c}").over(chunk_window())).alias(f"_in_{c}")
+            for c in q
+        ],
+    )
+    chunk_aggs = [
         sum_sq(F.col("r1")).alias("s_r1"),
-        F.avg("bas").alias("bas"),
         sum_sq(F.col("r2")).alias("s_r2"),
+        *_edges("lp1"),
+        *_edges("lp2"),
+        F.sum("bas").alias("bas_sum"),
+        F.count("bas").alias("bas_n"),
         sum_sq(F.col("lpr")).alias("s_lpr"),
         sum_sq(F.col("lsr")).alias("s_lsr"),
     ]
     for c in q:
-        aggs.append(sum_sq(F.col(f"_in_{c}")).alias(f"s_{c}"))
+        chunk_aggs += [
+            sum_sq(F.col(f"_in_{c}")).alias(f"s_{c}"),
+            F.min_by(F.col(c), F.when(F.col(c).isNotNull(), event_order())).alias(f"first_{c}"),
+            F.max_by(F.col(f"_g_{c}"), event_order()).alias(f"last_{c}"),
+        ]
+    chunks = changes.groupBy(*KEYS, "_chunk").agg(*chunk_aggs)
+
+    earlier = chunk_order().rowsBetween(Window.unboundedPreceding, -1)
+    border = chunks.select(
+        "*",
+        _border_return("lp1").alias("rb1"),
+        _border_return("lp2").alias("rb2"),
+        *[
+            prices.log_ratio(
+                F.col(f"first_{c}"), F.last(F.col(f"last_{c}"), ignorenulls=True).over(earlier)
+            ).alias(f"qb_{c}")
+            for c in q
+        ],
+    )
+
+    def total(inner: str, edge: str) -> Column:
+        return F.coalesce(F.sum(inner), F.lit(0.0)) + F.coalesce(sum_sq(F.col(edge)), F.lit(0.0))
+
+    by_chunk = F.col("_chunk")
+    aggs = [
+        total("s_r1", "rb1").alias("s_r1"),
+        F.try_divide(F.sum("bas_sum"), F.sum("bas_n")).alias("bas"),
+        total("s_r2", "rb2").alias("s_r2"),
+        F.sum("s_lpr").alias("s_lpr"),
+        F.sum("s_lsr").alias("s_lsr"),
+    ]
+    for c in q:
+        aggs.append(total(f"s_{c}", f"qb_{c}").alias(f"s_{c}"))
         if scope == "stock":
-            aggs.append(
-                F.min_by(F.col(c), F.when(F.col(c).isNotNull(), event_order())).alias(
-                    f"first_{c}"
-                )
-            )
-            aggs.append(F.max_by(F.col(f"_g_{c}"), event_order()).alias(f"last_{c}"))
-    return changes.groupBy(*KEYS).agg(*aggs)
+            aggs += [
+                F.min_by(F.col(f"first_{c}"), F.when(F.col(f"first_{c}").isNotNull(), by_chunk)).alias(f"first_{c}"),
+                F.max_by(F.col(f"last_{c}"), F.when(F.col(f"last_{c}").isNotNull(), by_chunk)).alias(f"last_{c}"),
+            ]
+    return border.groupBy(*KEYS).agg(*aggs)
 
 
 def features_from_summaries(
@@ -187,7 +290,10 @@ def features_from_summaries(
 
 
 def bucket_features(
-    book: DataFrame, scope: str = "stock", block_size: int = 4096
+    book: DataFrame,
+    scope: str = "stock",
+    block_size: int = 4096,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """The nine model features per bucket, ``(stock_id, time_id, *FEATURE_COLUMNS)``.
 
@@ -196,7 +302,7 @@ def bucket_features(
     compares with the last known value of earlier buckets. ``scope='bucket'`` restarts
     them in every bucket.
     """
-    summaries = bucket_summaries(book, scope)
+    summaries = bucket_summaries(book, scope, chunk_seconds)
     if scope == "stock":
         # Stage 2 reads the bucket table twice (inside and across blocks); checkpointing
         # it keeps the snapshot pipeline to a single run.
