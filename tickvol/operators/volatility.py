@@ -74,6 +74,30 @@ def _border_return(lp: str) -> Column:
     return F.col(f"first_{lp}") - F.lag(f"last_{lp}").over(chunk_order())
 
 
+def chunk_returns(lp: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per chunk of each bucket: ``s`` (sum of squared returns inside the chunk), ``n``
+    (their count) and ``rb``, the return of the chunk's first row against the previous
+    chunk's last row. ``lp`` holds the keys, ``seconds_in_bucket``, ``seq`` and ``lp``, a
+    log price. Summing ``s`` and ``rb**2`` over a bucket's chunks gives the bucket's sum of
+    squared returns, exactly as one window over the whole bucket would."""
+    chunks = (
+        lp.select(*KEYS, "seconds_in_bucket", "seq", "lp", chunk_id(chunk_seconds).alias("_chunk"))
+        .select("*", _chunk_return("lp").alias("r"))
+        .groupBy(*KEYS, "_chunk")
+        .agg(sum_sq(F.col("r")).alias("s"), F.count("r").alias("n"), *_edges("lp"))
+    )
+    return chunks.select(*KEYS, "_chunk", "s", "n", _border_return("lp").alias("rb"))
+
+
+def _rv_totals(border: DataFrame, where: Column | None = None) -> list[Column]:
+    keep = (lambda c: F.when(where, c)) if where is not None else (lambda c: c)
+    ss = F.coalesce(F.sum(keep(F.col("s"))), F.lit(0.0)) + F.coalesce(
+        sum_sq(keep(F.col("rb"))), F.lit(0.0)
+    )
+    n = F.coalesce(F.sum(keep(F.col("n"))), F.lit(0)) + F.count(keep(F.col("rb")))
+    return [ss, n]
+
+
 def bucket_volatility(book: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """``(stock_id, time_id, rv, n_returns)``: RV of the pooled-WAP log returns.
 
@@ -81,27 +105,63 @@ def bucket_volatility(book: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Da
     are absent. Rows are windowed per chunk of ``chunk_seconds`` seconds of a bucket, and
     the returns across chunk borders are added from the per-chunk first and last prices.
     """
-    lp = book.select(
-        *KEYS, "seconds_in_bucket", "seq", chunk_id(chunk_seconds).alias("_chunk"),
-        log_price(prices.wap_pooled()).alias("lp"),
-    )
-    chunks = (
-        lp.select("*", _chunk_return("lp").alias("r"))
-        .groupBy(*KEYS, "_chunk")
-        .agg(sum_sq(F.col("r")).alias("s"), F.count("r").alias("n"), *_edges("lp"))
-    )
-    border = chunks.select(*KEYS, "s", "n", _border_return("lp").alias("rb"))
+    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    border = chunk_returns(lp, chunk_seconds)
+    ss, n = _rv_totals(border)
     return (
         border.groupBy(*KEYS)
-        .agg(
-            (F.coalesce(F.sum("s"), F.lit(0.0)) + F.coalesce(sum_sq(F.col("rb")), F.lit(0.0))).alias("ss"),
-            (F.sum("n") + F.count("rb")).alias("n_returns"),
-        )
+        .agg(ss.alias("ss"), n.alias("n_returns"))
         .where(F.col("n_returns") > 0)
         .select(*KEYS, F.sqrt("ss").alias("rv"), "n_returns")
     )
 
 
+def window_volatility(
+    book: DataFrame, from_second: int = 300, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """``(stock_id, time_id, n_returns, rv, n_returns_late, rv_late)`` per bucket with a
+    return: RV of pooled-WAP returns over the whole bucket and over the returns of
+    snapshots at or after ``from_second`` (each still taken against the immediately
+    previous snapshot, which may lie before that second)."""
+    if from_second % chunk_seconds:
+        raise ValueError("from_second must be a multiple of chunk_seconds")
+    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    border = chunk_returns(lp, chunk_seconds)
+    ss, n = _rv_totals(border)
+    ss_late, n_late = _rv_totals(border, F.col("_chunk") >= F.lit(from_second // chunk_seconds))
+    return (
+        border.groupBy(*KEYS)
+        .agg(ss.alias("ss"), n.alias("n"), ss_late.alias("ss_late"), n_late.alias("n_late"))
+        .where(F.col("n") > 0)
+        .select(
+            *KEYS,
+            F.col("n").cast("bigint").alias("n_returns"),
+            F.sqrt("ss").alias("rv"),
+            F.col("n_late").cast("bigint").alias("n_returns_late"),
+            F.sqrt("ss_late").alias("rv_late"),
+        )
+    )
+
+
+def trade_volatility(trades: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per bucket of cleaned prints: ``n_prints``, ``traded_size``, ``order_count``
+    (nulls skipped), ``vwap`` (size-weighted mean price) and ``trade_rv``, the RV of
+    log returns between consecutive prints (0 when the bucket has one print)."""
+    lp = trades.select(*KEYS, "seconds_in_bucket", "seq", log_price(F.col("price")).alias("lp"))
+    border = chunk_returns(lp, chunk_seconds)
+    ss, _ = _rv_totals(border)
+    rv_table = border.groupBy(*KEYS).agg(F.sqrt(ss).alias("trade_rv"))
+    totals = trades.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_prints"),
+        F.sum("size").cast("bigint").alias("traded_size"),
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        prices.safe_div(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
+    )
+    return totals.join(rv_table, KEYS, "inner").select(
+        *KEYS, "n_prints", "traded_size", "order_count", "vwap", "trade_rv"
+    )
+
+
 def naive_forecast(book: DataFrame) -> DataFrame:
     """``(row_id, target)``: each bucket's RV as the forecast of the next window's."""
     return bucket_volatility(book).select(

@@ -59,3 +59,16 @@ def naive_forecast_error_by_stock(spark: SparkSession, root: str) -> DataFrame:
 def bucket_volatility_with_row_id(spark: SparkSession, root: str) -> DataFrame:
     rv = volatility.bucket_volatility(clean_book(spark, root))
     return rv.select(row_id().alias("row_id"), "stock_id", "time_id", "rv")
+
+
+def late_window_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per training bucket: RV over the whole bucket and over its last 300 seconds."""
+    return volatility.window_volatility(clean_book(spark, root), from_second=300)
+
+
+def trade_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per training bucket with prints: print count, traded size, orders, VWAP and the
+    realized volatility of trade prices."""
+    from tickvol.plans.common import clean_trades
+
+    return volatility.trade_volatility(clean_trades(spark, root))

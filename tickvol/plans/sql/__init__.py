@@ -112,6 +112,8 @@ def reference_sql() -> dict[str, str]:
             "ingest_trades", clean_train=_clean("trade_train"), clean_test=_clean("trade_test")
         ),
         "ingest_targets": load("ingest_targets"),
+        "late_window_volatility": load("late_window_volatility", clean=_clean("book_train")),
+        "trade_volatility": load("trade_volatility", clean=_clean("trade_train")),
         "ingest_requests": load("ingest_requests"),
         "feature_table_reuse": load("feature_table_reuse", train=feats, test=feats_test),
         "upsert_naive_forecast": naive,
