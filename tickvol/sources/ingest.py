@@ -55,10 +55,11 @@ def publish(
     metadata: dict,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Commit ``df`` as the next version of the table at ``base`` and read it back."""
     table = VersionedTable(spark, base)
-    table.commit(df, metadata, partition_by, sort_within)
+    table.commit(df, metadata, partition_by, sort_within, cluster_by)
     return table.read().select(*[F.col(f.name).cast(f.dataType) for f in df.schema])
 
 
@@ -88,6 +89,7 @@ def ingest_book(
         meta,
         partition_by=["split", "stock_id"],
         sort_within=_BOOK_ORDER,
+        cluster_by=_BOOK_ORDER[:3],
     )
 
 
@@ -113,6 +115,7 @@ def ingest_trades(spark: SparkSession, root: str, base: str | None = None) -> Da
         {"source": root, "job": "ingest_trades"},
         partition_by=["split", "stock_id"],
         sort_within=_BOOK_ORDER,
+        cluster_by=_BOOK_ORDER[:3],
     )
 
 

@@ -116,16 +116,25 @@ class VersionedTable:
         metadata: dict | None = None,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
+        cluster_by: list[str] | None = None,
     ) -> int:
         """Write ``df`` as the next version and publish it; returns the version number.
 
-        ``sort_within`` orders rows inside each task, so each task writes one file per
-        partition folder and row-group statistics stay tight for later filters.
+        ``cluster_by`` range-partitions the rows on those columns first, so each task
+        writes one contiguous key range into few partition folders (a large key is split
+        across tasks by its range), instead of every task writing a small file into every
+        folder. ``sort_within`` orders rows inside each task, which keeps row-group
+        statistics tight for later filters.
         """
         numbers = self._numbers()
         version = (numbers[-1] + 1) if numbers else 1
         path = self._dir(version)
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        out = df
+        if cluster_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, *cluster_by)
+        if sort_within:
+            out = out.sortWithinPartitions(*sort_within)
         writer = out.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
