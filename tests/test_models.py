@@ -49,7 +49,7 @@ def test_preset_recovers_planted_signal(spark, planted, preset):
     assert abs(importances.sum() - 1) < 1e-9 and importances.min() >= 0
     if preset == "shallow":
         path = tempfile.mkdtemp(prefix="tickvol-model-") + "/m"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         again = PipelineModel.load(path).transform(hold).select("stock_id", "time_id", "prediction")
         first = pred.select("stock_id", "time_id", "prediction")
         assert sorted(again.collect()) == sorted(first.collect())

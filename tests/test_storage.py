@@ -90,15 +90,16 @@ def test_single_file_of_a_partitioned_layout_keeps_stock_id(spark):
 
 
 def test_predictions_csv_round_trip_and_replace(spark):
-    path = fresh_dir() + "/preds"
+    base = fresh_dir() + "/preds"
     rows = [("0-1", 0.1 + 0.2), ("1-2", 1e-17), ("2-3", 123456.789012345)]
     df = spark.createDataFrame(rows, "row_id string, target double")
-    models.write_predictions_csv(df, path)
-    models.write_predictions_csv(df, path, single_file=True)
+    models.write_predictions_csv(df.limit(1), base)
+    path = models.write_predictions_csv(df, base, single_file=True)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "row_id,target"
-    back = models.read_predictions_csv(spark, path).collect()
+    # The second write replaces the first for readers.
+    back = models.read_predictions_csv(spark, base).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
 
 

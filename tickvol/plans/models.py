@@ -27,6 +27,7 @@ from tickvol.plans.common import clean_book, labels
 from tickvol.plans.features import fill_missing, scoring_set, training_set
 from tickvol.session import checkpointed, shared_dir
 from tickvol.sources.schemas import FEATURE_COLUMNS
+from tickvol.sources.storage import VersionedTable
 
 KEYS = ["stock_id", "time_id"]
 
@@ -164,13 +165,26 @@ def feature_importance_shallow(spark: SparkSession, root: str) -> DataFrame:
     return feature_importance(spark, root, "shallow")
 
 
-def model_path(spark: SparkSession, root: str, preset: str = "shallow") -> str:
-    """Where ``train_and_predict`` saves the model fitted on ``root``."""
+def model_store(spark: SparkSession, root: str, preset: str = "shallow") -> VersionedTable:
+    """Saved models fitted on ``root``, one committed version per save."""
     tag = hashlib.sha1(f"{root}|{preset}".encode()).hexdigest()[:16]
-    return shared_dir(spark, "models", f"{preset}-{tag}")
+    return VersionedTable(spark, shared_dir(spark, "models", f"{preset}-{tag}"))
 
 
-def predictions_path(spark: SparkSession, root: str) -> str:
+def model_path(spark: SparkSession, root: str, preset: str = "shallow") -> str | None:
+    """Folder of the latest model ``train_and_predict`` saved for ``root``, if any."""
+    return model_store(spark, root, preset).current_dir()
+
+
+def save_model(model: PipelineModel, store: VersionedTable, metadata: dict) -> str:
+    """Save ``model`` as a new committed version and return its folder."""
+    path = store.next_dir()
+    model.write().save(path)
+    store.publish_dir(path, metadata)
+    return path
+
+
+def predictions_store(spark: SparkSession, root: str) -> str:
     tag = hashlib.sha1(root.encode()).hexdigest()[:16]
     return shared_dir(spark, "predictions", tag)
 
@@ -182,15 +196,27 @@ def score(model: PipelineModel, scoring: DataFrame) -> DataFrame:
     )
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with header ``row_id,target``; replaces earlier output; one file only on request."""
+def write_predictions_csv(predictions: DataFrame, base: str, single_file: bool = False) -> str:
+    """Write CSV with header ``row_id,target`` as a new version under ``base``.
+
+    Each write goes to its own folder and is committed when complete; readers take the
+    latest committed folder, so a new write replaces the previous one without anything
+    being deleted or appended to. One file is produced only when ``single_file`` is set.
+    Returns the folder written.
+    """
+    store = VersionedTable(predictions.sparkSession, base)
+    path = store.next_dir()
     out = predictions.select("row_id", "target")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("error").option("header", True).csv(path)
+    store.publish_dir(path, {"format": "csv"})
+    return path
 
 
-def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The latest committed prediction CSV under ``base``."""
+    path = VersionedTable(spark, base).current_dir()
     return (
         spark.read.schema("row_id string, target double")
         .option("header", True)
@@ -205,9 +231,9 @@ def train_and_predict(
     """Fit the shallow preset on the train part, save it, score every request and write
     the prediction CSV. Returns the predictions."""
     model = fitted_model(spark, root, "shallow")
-    model.write().overwrite().save(model_path(spark, root))
+    save_model(model, model_store(spark, root), {"root": root, "preset": "shallow"})
     preds = score(model, scoring_set(spark, root))
-    write_predictions_csv(preds, out or predictions_path(spark, root), single_file)
+    write_predictions_csv(preds, out or predictions_store(spark, root), single_file)
     return preds
 
 
@@ -217,7 +243,7 @@ def score_requests(
     """Score every request with a saved model, without training; also writes the CSV."""
     model = PipelineModel.load(model_dir)
     preds = score(model, scoring_set(spark, root))
-    write_predictions_csv(preds, out or predictions_path(spark, root) + "-scored")
+    write_predictions_csv(preds, out or predictions_store(spark, root) + "-scored")
     return preds
 
 
@@ -225,6 +251,6 @@ def write_predictions(
     spark: SparkSession, root: str, out: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Write ``train_and_predict``'s rows as CSV and return them as read back."""
-    path = out or predictions_path(spark, root)
-    train_and_predict(spark, root, path, single_file)
-    return read_predictions_csv(spark, path)
+    base = out or predictions_store(spark, root)
+    train_and_predict(spark, root, base, single_file)
+    return read_predictions_csv(spark, base)

@@ -95,6 +95,20 @@ class VersionedTable:
                 return v
         return None
 
+    def current_dir(self) -> str | None:
+        """Folder of the highest committed version, or None."""
+        v = self.current_version()
+        return None if v is None else self._dir(v)
+
+    def next_dir(self) -> str:
+        """A new, empty version folder to write into (published by ``publish_dir``)."""
+        numbers = self._numbers()
+        return self._dir((numbers[-1] + 1) if numbers else 1)
+
+    def publish_dir(self, path: str, metadata: dict | None = None) -> None:
+        """Mark a fully written version folder as committed."""
+        self.files.write_text(f"{path}/{MARKER}", json.dumps(metadata or {}, sort_keys=True))
+
     def metadata(self) -> dict | None:
         v = self.current_version()
         if v is None:
@@ -126,9 +140,8 @@ class VersionedTable:
         folder. ``sort_within`` orders rows inside each task, which keeps row-group
         statistics tight for later filters.
         """
-        numbers = self._numbers()
-        version = (numbers[-1] + 1) if numbers else 1
-        path = self._dir(version)
+        path = self.next_dir()
+        version = int(path.rsplit("/", 1)[-1])
         out = df
         if cluster_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,7 +152,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.files.write_text(f"{path}/{MARKER}", json.dumps(metadata or {}, sort_keys=True))
+        self.publish_dir(path, metadata)
         return version
 
 
