@@ -145,3 +145,14 @@ def test_rejects_reason_null_key_wins(spark):
     got = {r.seq: r.reason for r in ingest.snapshot_rejects(raw).collect()}
     assert got == {1: "null_key", 2: "second_out_of_range", 3: "null_key"}
     assert len(GOLDEN_ROWS) == 8
+
+
+def test_csv_labels_bind_by_name(spark):
+    from tickvol.sources.tables import read_csv
+
+    folder = fresh_dir()
+    with open(f"{folder}/train.csv", "w") as fh:
+        fh.write("target,time_id,stock_id\n0.25,7,3\n0.5,8,3\n")
+    df = read_csv(spark, f"{folder}/train.csv", "train_targets")
+    assert df.dtypes == [("stock_id", "int"), ("time_id", "int"), ("target", "double")]
+    assert sorted(map(tuple, df.collect())) == [(3, 7, 0.25), (3, 8, 0.5)]

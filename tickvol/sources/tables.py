@@ -38,18 +38,20 @@ def read_parquet(
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Labels or requests stored as CSV with a header.
+    """Labels or requests stored as CSV with a header, bound to the fixed schema by name.
 
-    ``enforceSchema=False`` makes Spark check the header against the schema, so columns are
-    bound by name and a reordered file is not silently swapped.
+    The header names the columns, so a file with its columns in another order loads the
+    same; a missing column fails the read and a value that does not parse fails the job
+    (ANSI casts), rather than being swapped or silently nulled.
     """
     schema = {"train_targets": TARGET_SCHEMA, "test_requests": REQUEST_SCHEMA}[name]
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    header = {c.strip().lower(): c for c in text.columns}
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return text.select(
+        *[F.trim(F.col(f"`{header[f.name]}`")).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 
 
