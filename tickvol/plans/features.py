@@ -110,3 +110,42 @@ def feature_table_reuse(
         partition_by=["split"],
     )
     return table
+
+
+def feature_drift(split_table: DataFrame) -> DataFrame:
+    """Per feature: present values, mean, sample deviation and range in each split, and
+    the test mean's shift from the training mean in training deviations."""
+    long = split_table.unpivot(
+        ["split", *KEYS], list(FEATURE_COLUMNS), "feature", "value"
+    )
+    out = []
+    for split in ("train", "test"):
+        v = F.when(F.col("split") == split, F.col("value"))
+        out += [
+            F.count(v).alias(f"n_{split}"),
+            F.avg(v).alias(f"mean_{split}"),
+            F.stddev_samp(v).alias(f"std_{split}"),
+            F.min(v).alias(f"min_{split}"),
+            F.max(v).alias(f"max_{split}"),
+        ]
+    stats = long.groupBy("feature").agg(*out)
+    shift = F.try_divide(F.col("mean_test") - F.col("mean_train"), F.col("std_train"))
+    return stats.select(
+        "feature",
+        "n_train",
+        "n_test",
+        "mean_train",
+        "mean_test",
+        "std_train",
+        "std_test",
+        "min_train",
+        "max_train",
+        "min_test",
+        "max_test",
+        F.when(F.col("std_train") > 0, shift).alias("standardized_shift"),
+    )
+
+
+def feature_drift_by_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train versus test distribution of each of the nine features, checked before scoring."""
+    return feature_drift(split_features(spark, root))

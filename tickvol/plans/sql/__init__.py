@@ -116,6 +116,10 @@ def reference_sql() -> dict[str, str]:
         "trade_volatility": load("trade_volatility", clean=_clean("trade_train")),
         "ingest_requests": load("ingest_requests"),
         "feature_table_reuse": load("feature_table_reuse", train=feats, test=feats_test),
+        "feature_drift_by_split": load(
+            "feature_drift_by_split",
+            features=load("feature_table_reuse", train=feats, test=feats_test),
+        ),
         "upsert_naive_forecast": naive,
         "upsert_stock_features": feats,
         "upsert_targets": training,
