@@ -123,3 +123,17 @@ def bucket_features_with_trades(spark: SparkSession, root: str) -> DataFrame:
     return stock_features(spark, root).join(trades, KEYS, "left").select(
         *KEYS, *FEATURE_COLUMNS, *stats.TRADE_STAT_COLUMNS
     )
+
+
+def trade_quote_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Each training print with the level-1 quote in force when it traded."""
+    from tickvol.operators.trades import quotes_in_force
+
+    return quotes_in_force(clean_trades(spark, root), clean_book(spark, root))
+
+
+def bucket_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per training bucket: traded size against quoted level-1 depth."""
+    from tickvol.operators.trades import bucket_turnover as turnover
+
+    return turnover(clean_trades(spark, root), clean_book(spark, root))

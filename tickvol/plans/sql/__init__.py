@@ -112,6 +112,12 @@ def reference_sql() -> dict[str, str]:
             "ingest_trades", clean_train=_clean("trade_train"), clean_test=_clean("trade_test")
         ),
         "ingest_targets": load("ingest_targets"),
+        "trade_quote_alignment": load(
+            "trade_quote_alignment", clean_trades=_clean("trade_train"), clean_book=_clean("book_train")
+        ),
+        "bucket_turnover": load(
+            "bucket_turnover", clean_trades=_clean("trade_train"), clean_book=_clean("book_train")
+        ),
         "late_window_volatility": load("late_window_volatility", clean=_clean("book_train")),
         "trade_volatility": load("trade_volatility", clean=_clean("trade_train")),
         "ingest_requests": load("ingest_requests"),
