@@ -79,6 +79,7 @@ def test_tiny_block_size_matches_default(spark):
 
 
 def test_null_price_blanks_returns_and_is_carried_in_quote_changes(spark):
+    # Made-up snapshots: one bucket with a missing bid in the middle.
     rows = [
         (0, 3, 1, 0, 100, 101, 99, 102, 10, 10, 10, 10),
         (1, 3, 1, 1, None, 101, 99, 102, 10, 10, 10, 10),
@@ -93,6 +94,7 @@ def test_null_price_blanks_returns_and_is_carried_in_quote_changes(spark):
 
 
 def test_zero_sizes_give_nulls_without_error(spark):
+    # Made-up snapshots with empty levels.
     rows = [
         (0, 0, 0, 0, 99, 101, 98, 103, 10, 10, 0, 0),
         (1, 0, 0, 1, 99, 101, 98, 103, 0, 0, 0, 0),
@@ -118,6 +120,7 @@ def test_exact_repeats_count_once(spark):
 
 
 def test_target_stats_example_and_single_label(spark):
+    # Made-up labels for the test.
     labels = spark.createDataFrame(
         [(0, 1, 0.01), (0, 2, 0.02), (0, 3, 0.06), (1, 1, 0.5)],
         "stock_id int, time_id int, target double",

@@ -124,6 +124,7 @@ def test_pooled_wap_between_lowest_bid_and_highest_ask(spark, seed):
 @given(st.lists(st.integers(-50, 50), min_size=1, max_size=300), st.integers(2, 40))
 def test_group_median_is_exact(spark, values, accuracy):
     rng = random.Random(len(values))
+    # Made-up groups of generated values.
     rows = [(rng.randrange(3), float(v)) for v in values]
     df = spark.createDataFrame(rows, "g int, v double")
     got = stats.group_median(df, ["g"], "v", accuracy=accuracy).collect()
@@ -140,6 +141,7 @@ def pytest_approx(d):
 @SETTINGS
 @given(st.integers(1, 60), st.integers(1, 9))
 def test_ordered_positions_and_holdout(spark, n, parts):
+    # Made-up bucket keys.
     keys = [(s, t) for s in range(4) for t in range(n)]
     random.Random(n).shuffle(keys)
     df = spark.createDataFrame(keys, "stock_id int, time_id int").repartition(parts)

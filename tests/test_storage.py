@@ -91,6 +91,7 @@ def test_single_file_of_a_partitioned_layout_keeps_stock_id(spark):
 
 def test_predictions_csv_round_trip_and_replace(spark):
     base = fresh_dir() + "/preds"
+    # Made-up predictions with awkward doubles.
     rows = [("0-1", 0.1 + 0.2), ("1-2", 1e-17), ("2-3", 123456.789012345)]
     df = spark.createDataFrame(rows, "row_id string, target double")
     models.write_predictions_csv(df.limit(1), base)
@@ -124,6 +125,7 @@ def test_training_store_later_load_wins(spark):
     feats = volatility.bucket_features(golden_book(spark))
     store = TrainingSetStore(spark, fresh_dir())
     schema = "stock_id int, time_id int, target double"
+    # Made-up label loads; the second changes one label and adds a bucket without book rows.
     store.merge(spark.createDataFrame([(0, 0, 0.1), (0, 5, 0.2)], schema), feats)
     store.merge(spark.createDataFrame([(0, 5, 0.3), (9, 9, 0.0)], schema), feats)
     out = store.merge(spark.createDataFrame([(0, 5, 0.3)], schema), feats)
@@ -134,6 +136,7 @@ def test_training_store_later_load_wins(spark):
 
 
 def test_rejects_reason_null_key_wins(spark):
+    # Made-up unplaceable snapshots.
     rows = [
         (None, 1, 700, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, 1, 1),
         (1, 1, 700, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, 1, 2),
@@ -152,6 +155,7 @@ def test_csv_labels_bind_by_name(spark):
 
     folder = fresh_dir()
     with open(f"{folder}/train.csv", "w") as fh:
+        # A made-up label file with its columns in another order.
         fh.write("target,time_id,stock_id\n0.25,7,3\n0.5,8,3\n")
     df = read_csv(spark, f"{folder}/train.csv", "train_targets")
     assert df.dtypes == [("stock_id", "int"), ("time_id", "int"), ("target", "double")]

@@ -42,6 +42,7 @@ def test_feature_stream_late_rows_fix_next_bucket(spark):
 def test_trade_stats_stream_drops_replays_across_batches(spark):
     d = tempfile.mkdtemp(prefix="tickvol-stream-")
     src = f"{d}/in"
+    # Made-up prints of one bucket, some without an order count.
     rows = [(0, 1, s, 1.0 + s / 100, 10 * s + 1, None if s % 3 == 0 else s, s) for s in range(12)]
     trades = spark.createDataFrame(rows, jobs.TRADE_SCHEMA)
     _write_batches(spark, trades, src, 3)
@@ -53,6 +54,7 @@ def test_trade_stats_stream_drops_replays_across_batches(spark):
 def test_ingest_stream_equals_batch_intake(spark):
     d = tempfile.mkdtemp(prefix="tickvol-stream-")
     book = golden_book(spark, GOLDEN_ROWS + GOLDEN_ROWS[:2])
+    # A made-up snapshot on a second outside the bucket.
     bad = spark.createDataFrame([(0, 0, 650, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, 1, 99)], jobs.BOOK_SCHEMA)
     _write_batches(spark, book.unionByName(bad), f"{d}/train", 2)
     jobs.ingest_book_stream(spark, {"train": f"{d}/train"}, f"{d}/out", f"{d}/ckpt")
