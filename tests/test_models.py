@@ -61,3 +61,32 @@ def test_pipeline_runs_without_python_evaluation(spark, planted):
     with redirect_stdout(buf):
         model.transform(planted).explain()
     assert "BatchEvalPython" not in buf.getvalue() and "ArrowEvalPython" not in buf.getvalue()
+
+
+def test_holdout_reports_agree(spark, data_dir):
+    from tickvol.plans import models
+
+    root = f"{data_dir}/sf0.001"
+    board = {r.model: r for r in models.holdout_leaderboard(spark, root).collect()}
+    assert set(board) == {"naive", "deep", "shallow"}
+    assert len({(r.n_holdout, r.n_skipped) for r in board.values()}) == 1
+    naive = models.naive_holdout_score(spark, root).first()
+    assert board["naive"].rmspe == pytest.approx(naive.rmspe)
+    shallow = models.holdout_metrics_shallow(spark, root).first()
+    preds = models.holdout_predictions(spark, root, "shallow")
+    again = preds.agg(*score_columns()).first()
+    assert preds.count() == shallow.n_holdout == board["shallow"].n_holdout
+    assert again.rmspe == pytest.approx(shallow.rmspe) and board["shallow"].rmspe == pytest.approx(shallow.rmspe)
+    split = models.ordered_holdout(spark, root).groupBy("part").count().collect()
+    assert {r.part: r["count"] for r in split} == {"train": shallow.n_train, "holdout": shallow.n_holdout}
+    for preset in ("deep", "shallow"):
+        imp = models.feature_importance(spark, root, preset).orderBy("position").collect()
+        assert [r.position for r in imp] == list(range(1, 10))
+        assert [r.feature for r in imp] == list(FEATURE_COLUMNS)
+        assert all(r.importance_score >= 0 for r in imp)
+        trees = models.fitted_model(spark, root, preset).stages[-1].trees
+        if any(t.numNodes > 1 for t in trees):
+            assert sum(r.importance_score for r in imp) == pytest.approx(1.0)
+        else:
+            # No tree could split (too few rows per leaf), so nothing has importance.
+            assert sum(r.importance_score for r in imp) == 0

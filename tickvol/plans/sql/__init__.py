@@ -52,6 +52,7 @@ def reference_sql() -> dict[str, str]:
         "naive_forecast": naive,
         "blended_forecast": load("blended_forecast"),
         "naive_forecast_score": load("naive_forecast_score", naive=naive),
+        "blended_forecast_score": load("blended_forecast_score", blended=load("blended_forecast")),
         "naive_forecast_error_by_stock": load("naive_forecast_error_by_stock", naive=naive),
         "naive_request_forecast": load("naive_request_forecast", naive_test=naive_test),
         "stock_features": feats,
