@@ -196,3 +196,20 @@ def test_chunk_width_does_not_change_results(spark, seed, width):
         volatility.bucket_blend(book, chunk_seconds=width).collect(),
         volatility.bucket_blend(book).collect(),
     )
+
+
+@SETTINGS
+@given(st.integers(0, 10_000), st.sampled_from([1, 4, 600]))
+def test_row_level_returns_do_not_depend_on_chunk_width(spark, seed, width):
+    rows = random_book(seed)
+    book = spark.createDataFrame(rows, BOOK_SCHEMA)
+    # The history may hold repeats: append copies of a few rows.
+    history = spark.createDataFrame(rows + rows[:10], BOOK_SCHEMA)
+    assert_same_rows(
+        snapshots.snapshot_returns(book, history, chunk_seconds=width).collect(),
+        snapshots.snapshot_returns(book, chunk_seconds=600).collect(),
+    )
+    assert_same_rows(
+        snapshots.book_returns(book, history, chunk_seconds=width).collect(),
+        snapshots.book_returns(book, chunk_seconds=600).collect(),
+    )

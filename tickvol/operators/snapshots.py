@@ -11,10 +11,9 @@ from tickvol.operators.returns import (
     bucket_window,
     event_order,
     log_price,
-    log_return,
     previous_present,
-    quote_change_terms,
 )
+from tickvol.operators.volatility import CHUNK_SECONDS, chunk_id, chunk_order, chunk_window
 from tickvol.operators.stats import price_stat_columns, price_stats
 from tickvol.session import checkpointed
 from tickvol.sources.schemas import BOOK_COLUMNS, QUOTE_CHANGE_COLUMNS
@@ -35,7 +34,8 @@ def snapshot_prices(book: DataFrame) -> DataFrame:
 
 
 def with_pooled_returns(book: DataFrame) -> DataFrame:
-    """Cleaned rows plus ``wap`` (pooled) and its within-bucket ``log_return``."""
+    """Cleaned rows plus ``wap`` (pooled) and its within-bucket ``log_return``, with one
+    window per bucket (used for single-bucket drill-downs)."""
     w = book.select(*BOOK_COLUMNS, prices.wap_pooled().alias("wap"))
     return w.select("*", log_return_of("wap").alias("log_return"))
 
@@ -45,15 +45,56 @@ def log_return_of(price_column: str):
     return lp - F.lag(lp).over(bucket_window())
 
 
-def book_returns(book: DataFrame) -> DataFrame:
-    """Snapshots with a pooled-WAP return, plus ``wap``, ``log_return`` and ``row_id``."""
-    r = with_pooled_returns(book).where(F.col("log_return").isNotNull())
-    return r.select(*BOOK_COLUMNS, "wap", "log_return", prices.row_id().alias("row_id"))
+def _chunk_edges(history: DataFrame, chunk_seconds: int, lps: dict, carried: list[str]) -> DataFrame:
+    """Per chunk of each bucket, from placeable rows that may still hold repeats: the last
+    value of each log price and the last present value of each carried column. Repeats
+    share their position, so they do not change a last value, and this is a plain
+    aggregate with a map-side partial step instead of another replay-removal shuffle."""
+    cols = [*KEYS, "seconds_in_bucket", "seq", *carried]
+    h = history.select(*cols, *[expr.alias(name) for name, expr in lps.items()])
+    h = h.withColumn("_chunk", chunk_id(chunk_seconds))
+    return h.groupBy(*KEYS, "_chunk").agg(
+        *[F.max_by(F.col(n), event_order()).alias(f"last_{n}") for n in lps],
+        *[
+            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), event_order())).alias(f"last_{c}")
+            for c in carried
+        ],
+    )
+
 
+def book_returns(
+    book: DataFrame, history: DataFrame | None = None, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """Snapshots with a pooled-WAP return, plus ``wap``, ``log_return`` and ``row_id``.
 
-def book_returns_with_rv(book: DataFrame) -> DataFrame:
+    Rows are windowed per chunk of ``chunk_seconds`` seconds; a chunk's first row takes
+    its previous price from the table of chunk edges, built from ``history`` (placeable
+    rows of the same book, repeats allowed; defaults to ``book``).
+    """
+    edges = _chunk_edges(history if history is not None else book, chunk_seconds,
+                         {"lp": log_price(prices.wap_pooled())}, [])
+    prev = edges.select(*KEYS, "_chunk", F.lag("last_lp").over(chunk_order()).alias("_prev_lp"))
+    rows = book.select(
+        *BOOK_COLUMNS,
+        prices.wap_pooled().alias("wap"),
+        chunk_id(chunk_seconds).alias("_chunk"),
+    ).withColumn("_lp", log_price(F.col("wap")))
+    w = rows.select(
+        "*",
+        F.lag("_lp").over(chunk_window()).alias("_lag_lp"),
+        F.lag("seq").over(chunk_window()).alias("_lag_seq"),
+    )
+    j = w.join(prev, [*KEYS, "_chunk"], "left")
+    before = F.when(F.col("_lag_seq").isNull(), F.col("_prev_lp")).otherwise(F.col("_lag_lp"))
+    r = j.select(*BOOK_COLUMNS, "wap", (F.col("_lp") - before).alias("log_return"))
+    return r.where(F.col("log_return").isNotNull()).select(
+        *BOOK_COLUMNS, "wap", "log_return", prices.row_id().alias("row_id")
+    )
+
+
+def book_returns_with_rv(book: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """``book_returns`` rows, each with its own bucket's realized volatility."""
-    r = book_returns(book)
+    r = book_returns(book, history)
     bucket = Window.partitionBy(*KEYS)
     return r.withColumn(
         "realized_volatility", F.sqrt(F.sum(F.col("log_return") * F.col("log_return")).over(bucket))
@@ -67,51 +108,69 @@ def rows_with_bucket_stats(book: DataFrame) -> DataFrame:
     return book.select(*BOOK_COLUMNS, *[agg.over(bucket).alias(name) for name, agg in price_stats()])
 
 
-def snapshot_returns(book: DataFrame, block_size: int = 4096) -> DataFrame:
+def snapshot_returns(
+    book: DataFrame,
+    history: DataFrame | None = None,
+    block_size: int = 4096,
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
     """Per snapshot: returns of both WAPs and log changes of the level-1 quotes.
 
     The quote changes carry each column forward over nulls along the stock's whole history
-    and compare with the previous row even across buckets. Within a bucket that is a
-    window; the carried value entering a bucket comes from the bucket summaries through
-    ``previous_present`` and is joined back by bucket.
+    and compare with the previous row even across buckets. Rows are windowed per chunk of
+    ``chunk_seconds`` seconds of a bucket. What a chunk's rows need from earlier rows comes
+    from the chunk edges of ``history`` (placeable rows of the same book, repeats allowed;
+    defaults to ``book``): the previous chunk's last WAPs within the bucket, and the last
+    present quotes of all earlier chunks of the stock through ``previous_present``.
     """
     q = list(QUOTE_CHANGE_COLUMNS)
-    derived = book.select(
-        *KEYS,
-        "seconds_in_bucket",
-        "seq",
-        *q,
-        log_price(prices.wap_level_mean()).alias("lp1"),
-        log_price(prices.wap_pooled()).alias("lp2"),
+    lps = {"lp1": log_price(prices.wap_level_mean()), "lp2": log_price(prices.wap_pooled())}
+    edges = _chunk_edges(history if history is not None else book, chunk_seconds, lps, q)
+    span = 599 // chunk_seconds + 1
+    edges = checkpointed(
+        book.sparkSession,
+        edges.withColumn("_pos", F.col("time_id").cast("long") * F.lit(span) + F.col("_chunk")),
     )
-    w1 = derived.select(
-        *KEYS,
-        "seconds_in_bucket",
-        "seq",
-        log_return("lp1").alias("log_return1"),
-        log_return("lp2").alias("log_return2"),
-        *quote_change_terms(q),
+    within = edges.select(
+        *KEYS, "_chunk", *[F.lag(f"last_{n}").over(chunk_order()).alias(f"_prev_{n}") for n in lps]
+    )
+    across = previous_present(
+        edges.select(*KEYS, "_chunk", "_pos", *[f"last_{c}" for c in q]),
+        "stock_id", "_pos", {f"last_{c}": f"_prev_{c}" for c in q}, block_size,
     )
-    w2 = w1.select("*", *[F.lag(f"_g_{c}").over(bucket_window()).alias(f"_gp_{c}") for c in q])
-    last = w2.groupBy(*KEYS).agg(
-        *[F.max_by(F.col(f"_g_{c}"), event_order()).alias(f"last_{c}") for c in q]
+    prev = within.join(
+        across.select(*KEYS, "_chunk", *[f"_prev_{c}" for c in q]), [*KEYS, "_chunk"], "left"
     )
-    # The bucket table is read twice by the two-level scan; materialize it once.
-    last = checkpointed(book.sparkSession, last)
-    prev = previous_present(
-        last, "stock_id", "time_id", {f"last_{c}": f"prev_{c}" for c in q}, block_size
-    ).select(*KEYS, *[f"prev_{c}" for c in q])
-    joined = w2.join(prev, KEYS, "left")
-    return joined.select(
+
+    rows = book.select(
+        *KEYS, "seconds_in_bucket", "seq", *q,
+        chunk_id(chunk_seconds).alias("_chunk"),
+        *[expr.alias(n) for n, expr in lps.items()],
+    )
+    running = chunk_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w1 = rows.select(
+        "*",
+        F.lag("seq").over(chunk_window()).alias("_lag_seq"),
+        *[F.lag(n).over(chunk_window()).alias(f"_lag_{n}") for n in lps],
+        *[F.last(F.col(c), ignorenulls=True).over(running).alias(f"_g_{c}") for c in q],
+    )
+    w2 = w1.select("*", *[F.lag(f"_g_{c}").over(chunk_window()).alias(f"_gp_{c}") for c in q])
+    j = w2.join(prev, [*KEYS, "_chunk"], "left")
+    first = F.col("_lag_seq").isNull()
+
+    def wap_return(n: str):
+        return F.col(n) - F.when(first, F.col(f"_prev_{n}")).otherwise(F.col(f"_lag_{n}"))
+
+    return j.select(
         "seq",
         *KEYS,
         "seconds_in_bucket",
-        "log_return1",
-        "log_return2",
+        wap_return("lp1").alias("log_return1"),
+        wap_return("lp2").alias("log_return2"),
         *[
             prices.log_ratio(
-                F.coalesce(F.col(f"_g_{c}"), F.col(f"prev_{c}")),
-                F.coalesce(F.col(f"_gp_{c}"), F.col(f"prev_{c}")),
+                F.coalesce(F.col(f"_g_{c}"), F.col(f"_prev_{c}")),
+                F.coalesce(F.col(f"_gp_{c}"), F.col(f"_prev_{c}")),
             ).alias(f"log_return_{c}")
             for c in q
         ],
