@@ -14,8 +14,8 @@ from tickvol.plans import features, models
 from tickvol.plans.upserts import FeatureStore, NaiveForecastStore, TrainingSetStore
 from tickvol.sources import ingest
 from tickvol.sources.reuse import reuse_or_build
-from tickvol.sources.storage import MARKER, VersionedTable
-from tickvol.sources.tables import read_parquet
+from tickvol.sources.storage import VersionedTable
+from tickvol.sources.tables import read_parquet, with_stock_id
 
 
 def fresh_dir():
@@ -160,3 +160,10 @@ def test_csv_labels_bind_by_name(spark):
     df = read_csv(spark, f"{folder}/train.csv", "train_targets")
     assert df.dtypes == [("stock_id", "int"), ("time_id", "int"), ("target", "double")]
     assert sorted(map(tuple, df.collect())) == [(3, 7, 0.25), (3, 8, 0.5)]
+
+
+def test_constant_stock_id_for_unpartitioned_rows(spark):
+    # Made-up rows of one stock read without a stock_id column.
+    df = spark.createDataFrame([(5, 1, 1.0)], "time_id int, seconds_in_bucket int, price double")
+    out = with_stock_id(df, 3)
+    assert dict(out.dtypes)["stock_id"] == "int" and out.first().stock_id == 3

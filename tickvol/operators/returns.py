@@ -1,14 +1,13 @@
-"""Log returns inside a bucket and log changes of quotes along a stock's history.
+"""Ordering inside a bucket, log prices, and the two-level scan along a stock's history.
 
 Within a bucket, snapshots are ordered by ``seconds_in_bucket`` and then ``seq``, which breaks
-ties between snapshots on the same second. Every window here is partitioned by the bucket
-``(stock_id, time_id)``: buckets stay small as data grows (new data adds buckets), so no task
-ever holds a stock's whole history.
+ties between snapshots on the same second. The windows over snapshots live with the jobs
+that use them and are partitioned by bucket chunks (see ``operators.volatility``).
 
 Quote changes cross bucket borders: a bucket's first change compares with the last known
-value of the stock's previous buckets. That value comes from a per-bucket summary and
-``previous_present``, a two-level scan over the bucket table, so the hot stock's history is
-split into blocks instead of being sorted in one task.
+value of the stock's earlier buckets. That value comes from a per-bucket (or per-chunk)
+summary and ``previous_present``, a two-level scan over that summary table, so the hot
+stock's history is split into blocks instead of being sorted in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickvol.functions.prices import log_ratio, safe_ln
+from tickvol.functions.prices import safe_ln
 
 KEYS = ["stock_id", "time_id"]
 ORDER = ["seconds_in_bucket", "seq"]
@@ -26,28 +25,12 @@ def bucket_window() -> WindowSpec:
     return Window.partitionBy(*KEYS).orderBy(*ORDER)
 
 
-def bucket_running_window() -> WindowSpec:
-    return bucket_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def log_price(price: Column) -> Column:
     """``ln p``, null when the price is null or not positive. Project it before the
-    bucket window so only the log price, not the raw quotes, crosses the shuffle."""
+    windows so only the log price, not the raw quotes, crosses the shuffle."""
     return safe_ln(price)
 
 
-def log_return(log_price_column: str) -> Column:
-    """``ln p - ln p_prev`` against the previous snapshot of the bucket, from a column
-    holding ``ln p``; null on the bucket's first snapshot and when either is null."""
-    lp = F.col(log_price_column)
-    return lp - F.lag(lp).over(bucket_window())
-
-
-def carried(column: str) -> Column:
-    """The column carried forward over nulls within the bucket (null before its first value)."""
-    return F.last(F.col(column), ignorenulls=True).over(bucket_running_window())
-
-
 def event_order() -> Column:
     """Sortable position of a snapshot inside its bucket."""
     return F.struct(*[F.col(c) for c in ORDER])
@@ -105,21 +88,3 @@ def previous_present(
             for v, out in values.items()
         ],
     )
-
-
-def quote_change_terms(columns: list[str]) -> list[Column]:
-    """Per-snapshot pieces of the quote changes, for ``bucket_quote_summary``.
-
-    ``_g_<c>`` is the column carried forward within the bucket and ``_in_<c>`` the change
-    against the previous snapshot's carried value, defined once the bucket has a value.
-    """
-    out = []
-    for c in columns:
-        out.append(carried(c).alias(f"_g_{c}"))
-    return out
-
-
-def within_bucket_change(c: str) -> Column:
-    """``ln(g / g_prev)`` of the carried value; needs ``_g_<c>`` from ``quote_change_terms``."""
-    g = F.col(f"_g_{c}")
-    return log_ratio(g, F.lag(g).over(bucket_window()))

@@ -19,15 +19,7 @@ from pyspark.sql import functions as F
 
 from tickvol.functions import prices
 from tickvol.session import checkpointed
-from tickvol.operators.returns import (
-    KEYS,
-    event_order,
-    log_price,
-    log_return,
-    previous_present,
-    quote_change_terms,
-    within_bucket_change,
-)
+from tickvol.operators.returns import KEYS, event_order, log_price, previous_present
 from tickvol.sources.schemas import FEATURE_COLUMNS, QUOTE_CHANGE_COLUMNS
 
 

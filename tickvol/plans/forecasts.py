@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.functions.prices import row_id
 from tickvol.operators import evaluation, volatility
 from tickvol.plans.common import clean_book, labels, requests
 
@@ -56,11 +55,6 @@ def naive_forecast_error_by_stock(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.score(pairs, by=["stock_id"])
 
 
-def bucket_volatility_with_row_id(spark: SparkSession, root: str) -> DataFrame:
-    rv = volatility.bucket_volatility(clean_book(spark, root))
-    return rv.select(row_id().alias("row_id"), "stock_id", "time_id", "rv")
-
-
 def late_window_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket: RV over the whole bucket and over its last 300 seconds."""
     return volatility.window_volatility(clean_book(spark, root), from_second=300)
