@@ -213,3 +213,7 @@ def test_row_level_returns_do_not_depend_on_chunk_width(spark, seed, width):
         snapshots.book_returns(book, history, chunk_seconds=width).collect(),
         snapshots.book_returns(book, chunk_seconds=600).collect(),
     )
+    assert_same_rows(
+        snapshots.book_returns_with_rv(book, history).collect(),
+        snapshots.book_returns_with_rv(book).collect(),
+    )

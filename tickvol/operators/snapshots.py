@@ -93,11 +93,20 @@ def book_returns(
 
 
 def book_returns_with_rv(book: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """``book_returns`` rows, each with its own bucket's realized volatility."""
-    r = book_returns(book, history)
-    bucket = Window.partitionBy(*KEYS)
-    return r.withColumn(
-        "realized_volatility", F.sqrt(F.sum(F.col("log_return") * F.col("log_return")).over(bucket))
+    """``book_returns`` rows, each with its own bucket's realized volatility.
+
+    The bucket RV is the chunked ``bucket_volatility`` of ``history`` (placeable rows,
+    repeats allowed: a repeat sits next to its original and adds only a zero return),
+    joined back by bucket. The join streams the rows, so a very large bucket is never
+    buffered whole, and adaptive execution splits a skewed bucket across tasks.
+    """
+    from tickvol.operators.volatility import bucket_volatility
+
+    rv = bucket_volatility(history if history is not None else book).select(
+        *KEYS, F.col("rv").alias("realized_volatility")
+    )
+    return book_returns(book, history).join(rv, KEYS, "inner").select(
+        *BOOK_COLUMNS, "wap", "log_return", "row_id", "realized_volatility"
     )
 
 
