@@ -39,19 +39,35 @@ def _replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFram
     return current.join(touched, KEYS, "left_anti").unionByName(fresh)
 
 
+TIME_BLOCK = 1024
+
+
+def _time_block() -> F.Column:
+    return F.floor(F.col("time_id") / F.lit(TIME_BLOCK)).cast("int").alias("_tblock")
+
+
 class NaiveForecastStore:
-    """The naive forecast table, updated per load of snapshots."""
+    """The naive forecast table, updated per load of snapshots.
+
+    Received rows are kept in an append log partitioned by stock and block of time_ids;
+    a load reads back only the partitions holding the buckets it touched.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.rows = AppendLog(spark, f"{base}/rows", BOOK_SCHEMA)
+        self.rows = AppendLog(spark, f"{base}/rows", BOOK_SCHEMA, ["stock_id", "_tblock"])
         self.table = VersionedTable(spark, f"{base}/forecast")
 
     def merge(self, load: DataFrame) -> DataFrame:
         new = placeable_rows(load.select(*BOOK_COLUMNS))
-        self.rows.append(new)
+        self.rows.append(new.select("*", _time_block()))
         touched_keys = new.select(*KEYS).distinct()
-        touched = self.rows.read().join(touched_keys, KEYS, "left_semi")
+        blocks = touched_keys.select("stock_id", _time_block(), "time_id")
+        touched = (
+            self.rows.read()
+            .join(blocks, ["stock_id", "_tblock", "time_id"], "left_semi")
+            .select(*BOOK_COLUMNS)
+        )
         fresh = bucket_volatility(clean(touched)).select(
             *KEYS, row_id().alias("row_id"), F.col("rv").alias("target")
         )

@@ -160,13 +160,16 @@ class AppendLog:
     """An append-only Parquet table of committed segments, ``<base>/segments/<n>/``.
 
     Used to keep every row received so far; repeated rows are removed when read, so
-    appending the same load twice changes nothing downstream.
+    appending the same load twice changes nothing downstream. With ``partition_by`` each
+    segment is partitioned on those columns, so a join on them reads only the partitions
+    it needs (dynamic partition pruning).
     """
 
-    def __init__(self, spark: SparkSession, base: str, schema):
+    def __init__(self, spark: SparkSession, base: str, schema, partition_by: list[str] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by or []
         self.files = Files(spark)
 
     def _segments_dir(self) -> str:
@@ -185,12 +188,30 @@ class AppendLog:
         names = [n for n in self.files.list_names(self._segments_dir()) if n.isdigit()]
         number = max((int(n) for n in names), default=0) + 1
         path = f"{self._segments_dir()}/{number:08d}"
-        df.write.mode("error").parquet(path)
+        writer = df.write.mode("error")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
         self.files.write_text(f"{path}/{MARKER}", json.dumps(metadata or {}, sort_keys=True))
         return path
 
     def read(self) -> DataFrame:
+        """All committed rows; partition columns come back after the schema's columns."""
         paths = self.committed()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if not self.partition_by:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        from pyspark.sql import functions as F
+
+        extra = [c for c in self.partition_by if c not in self.schema.names]
+        parts = [
+            self.spark.read.parquet(p).select(
+                *[F.col(f.name).cast(f.dataType) for f in self.schema], *extra
+            )
+            for p in paths
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
