@@ -217,3 +217,24 @@ def test_row_level_returns_do_not_depend_on_chunk_width(spark, seed, width):
         snapshots.book_returns_with_rv(book, history).collect(),
         snapshots.book_returns_with_rv(book).collect(),
     )
+
+
+@SETTINGS
+@given(st.integers(0, 10_000), st.sampled_from([1, 5]))
+def test_quotes_in_force_do_not_depend_on_chunk_width(spark, seed, width):
+    from tickvol.operators.trades import quotes_in_force
+    from tickvol.sources.schemas import TRADE_SCHEMA
+
+    rng = random.Random(seed)
+    book = spark.createDataFrame(random_book(seed, n=60), BOOK_SCHEMA)
+    # Made-up prints over the same buckets and seconds.
+    prints = [
+        (rng.randrange(3), rng.choice([0, 2, 3, 7, 9, 40]), rng.randrange(0, 25), 1 + rng.random() / 10,
+         rng.randrange(1, 9), None, 1000 + i)
+        for i in range(40)
+    ]
+    trades = spark.createDataFrame(prints, TRADE_SCHEMA)
+    assert_same_rows(
+        quotes_in_force(trades, book, chunk_seconds=width).collect(),
+        quotes_in_force(trades, book, chunk_seconds=600).collect(),
+    )

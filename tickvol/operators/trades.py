@@ -3,7 +3,7 @@
 ``quotes_in_force`` is an as-of join written as a union and one window: snapshots and
 prints of a bucket are merged in ``(seconds_in_bucket, kind, seq)`` order, snapshots
 first on a shared second, and each print takes the last snapshot before it. Nothing is
-paired beyond that one snapshot, and the window is partitioned by bucket.
+paired beyond that one snapshot, and the window is partitioned by chunks of a bucket.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvol.functions.prices import log_ratio, safe_div
+from tickvol.operators.returns import event_order
+from tickvol.operators.volatility import CHUNK_SECONDS, chunk_id, chunk_order
 
 KEYS = ["stock_id", "time_id"]
 
@@ -25,11 +27,37 @@ _QUOTE = T.StructType(
 )
 
 
-def quotes_in_force(trades: DataFrame, book: DataFrame) -> DataFrame:
+def quotes_in_force(
+    trades: DataFrame,
+    book: DataFrame,
+    trade_history: DataFrame | None = None,
+    book_history: DataFrame | None = None,
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
     """Each cleaned print with the latest cleaned snapshot of its bucket at or before its
     second (the highest ``seq`` among snapshots on that second): the snapshot's ``seq``,
     level-1 quotes, mid price, relative spread and the print's log distance from the mid.
-    Prints before the bucket's first snapshot keep null quote columns."""
+    Prints before the bucket's first snapshot keep null quote columns.
+
+    The merge window runs per chunk of ``chunk_seconds`` seconds of a bucket. The quote a
+    chunk inherits comes from a chunk table built from ``book_history`` and
+    ``trade_history`` (placeable rows, repeats allowed; default ``book`` and ``trades``):
+    each chunk's last snapshot, carried forward over chunks without snapshots.
+    """
+    bh = book_history if book_history is not None else book
+    th = trade_history if trade_history is not None else trades
+    last_quote = (
+        bh.select(*KEYS, chunk_id(chunk_seconds).alias("_chunk"), "seconds_in_bucket", "seq",
+                  F.struct(F.col("seq").alias("quote_seq"), "bid_price1", "ask_price1").alias("_q"))
+        .groupBy(*KEYS, "_chunk")
+        .agg(F.max_by("_q", event_order()).alias("_last_q"))
+    )
+    trade_chunks = th.select(*KEYS, chunk_id(chunk_seconds).alias("_chunk")).distinct()
+    earlier = chunk_order().rowsBetween(Window.unboundedPreceding, -1)
+    inherited = last_quote.join(trade_chunks, [*KEYS, "_chunk"], "full").select(
+        *KEYS, "_chunk", F.last("_last_q", ignorenulls=True).over(earlier).alias("_prev_q")
+    )
+
     quotes = book.select(
         *KEYS,
         "seconds_in_bucket",
@@ -50,13 +78,18 @@ def quotes_in_force(trades: DataFrame, book: DataFrame) -> DataFrame:
         "price",
         "size",
     )
-    order = Window.partitionBy(*KEYS).orderBy("seconds_in_bucket", "_kind", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    order = (
+        Window.partitionBy(*KEYS, "_chunk")
+        .orderBy("seconds_in_bucket", "_kind", "seq")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = quotes.unionByName(prints).withColumn(
-        "_in_force", F.last("_q", ignorenulls=True).over(order)
+    merged = (
+        quotes.unionByName(prints)
+        .withColumn("_chunk", chunk_id(chunk_seconds))
+        .withColumn("_in_chunk", F.last("_q", ignorenulls=True).over(order))
     )
-    p = merged.where(F.col("_kind") == 1)
+    p = merged.where(F.col("_kind") == 1).join(inherited, [*KEYS, "_chunk"], "left")
+    p = p.withColumn("_in_force", F.coalesce("_in_chunk", "_prev_q"))
     bid, ask = F.col("_in_force.bid_price1"), F.col("_in_force.ask_price1")
     mid = (bid + ask) / F.lit(2.0)
     return p.select(

@@ -129,7 +129,14 @@ def trade_quote_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Each training print with the level-1 quote in force when it traded."""
     from tickvol.operators.trades import quotes_in_force
 
-    return quotes_in_force(clean_trades(spark, root), clean_book(spark, root))
+    from tickvol.operators.cleaning import placeable_rows
+
+    return quotes_in_force(
+        clean_trades(spark, root),
+        clean_book(spark, root),
+        placeable_rows(read_table(spark, root, "trade_train")),
+        placeable_rows(read_table(spark, root, "book_train")),
+    )
 
 
 def bucket_turnover(spark: SparkSession, root: str) -> DataFrame:
