@@ -135,6 +135,30 @@ def window_volatility(
     )
 
 
+def intraday_profile(book: DataFrame, minute_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """``(stock_id, minute, n_buckets, mean_rv, max_rv)``: for each stock and minute of the
+    bucket, the distribution over buckets of the RV of that minute's pooled-WAP returns.
+
+    A return belongs to the minute of its snapshot and is taken against the immediately
+    previous snapshot of the bucket, which may lie in the minute before. Buckets with no
+    return in a minute do not count for it. The per-stock step is a plain aggregate with a
+    map-side partial step, so the busiest stock is not gathered in one task.
+    """
+    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    border = chunk_returns(lp, minute_seconds)
+    per_minute = border.select(
+        *KEYS,
+        F.col("_chunk").alias("minute"),
+        (F.coalesce(F.col("s"), F.lit(0.0)) + F.coalesce(F.col("rb") * F.col("rb"), F.lit(0.0))).alias("ss"),
+        (F.col("n") + F.when(F.col("rb").isNotNull(), 1).otherwise(0)).alias("n"),
+    ).where(F.col("n") > 0)
+    return per_minute.groupBy("stock_id", "minute").agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.avg(F.sqrt("ss")).alias("mean_rv"),
+        F.max(F.sqrt("ss")).alias("max_rv"),
+    )
+
+
 def trade_volatility(trades: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Per bucket of cleaned prints: ``n_prints``, ``traded_size``, ``order_count``
     (nulls skipped), ``vwap`` (size-weighted mean price) and ``trade_rv``, the RV of

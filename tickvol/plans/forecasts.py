@@ -66,3 +66,8 @@ def trade_volatility(spark: SparkSession, root: str) -> DataFrame:
     from tickvol.plans.common import clean_trades
 
     return volatility.trade_volatility(clean_trades(spark, root))
+
+
+def intraday_volatility_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and minute of the bucket: how volatile that minute is across buckets."""
+    return volatility.intraday_profile(clean_book(spark, root))

@@ -121,6 +121,9 @@ def reference_sql() -> dict[str, str]:
         ),
         "late_window_volatility": load("late_window_volatility", clean=_clean("book_train")),
         "trade_volatility": load("trade_volatility", clean=_clean("trade_train")),
+        "intraday_volatility_profile": load(
+            "intraday_volatility_profile", clean=_clean("book_train")
+        ),
         "ingest_requests": load("ingest_requests"),
         "feature_table_reuse": load("feature_table_reuse", train=feats, test=feats_test),
         "feature_drift_by_split": load(
