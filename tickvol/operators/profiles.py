@@ -47,7 +47,8 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
 
 
 def tied_second_report(book: DataFrame) -> DataFrame:
-    """Per bucket of a cleaned book: snapshots, distinct seconds and ties on a second."""
+    """Per bucket of a cleaned book (or its distinct keys, seconds and seq): snapshots,
+    distinct seconds and ties on a second."""
     per_second = book.groupBy(*KEYS, "seconds_in_bucket").agg(F.count(F.lit(1)).alias("_k"))
     return (
         per_second.groupBy(*KEYS)
@@ -69,8 +70,9 @@ def tied_second_report(book: DataFrame) -> DataFrame:
 def bucket_row_counts(books: dict[str, DataFrame], trades: dict[str, DataFrame]) -> DataFrame:
     """Per split and bucket: snapshot and print counts and the first and last second.
 
-    ``books`` and ``trades`` map a split name to a cleaned table. Both kinds of row are
-    unioned into one narrow stream and counted in a single grouped aggregate.
+    ``books`` and ``trades`` map a split name to a cleaned table (or its distinct keys,
+    seconds and seq). Both kinds of row are unioned into one narrow stream and counted in a
+    single grouped aggregate.
     """
     parts = []
     for split, df in books.items():

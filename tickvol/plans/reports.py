@@ -25,15 +25,26 @@ def duplicate_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     return profiles.duplicate_report(read_table(spark, root, "book_train"))
 
 
+def positions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Distinct ``(stock_id, time_id, seconds_in_bucket, seq)`` of placeable rows.
+
+    Rows with equal ``seq`` are copies in these tables, so this narrow distinct counts each
+    distinct row once while shuffling four columns instead of whole rows; it serves the
+    reports that only count rows and seconds.
+    """
+    raw = read_table(spark, root, name).where(is_placeable())
+    return raw.select(*KEYS, "seconds_in_bucket", "seq").distinct()
+
+
 def tied_second_report(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.tied_second_report(clean_book(spark, root))
+    return profiles.tied_second_report(positions(spark, root, "book_train"))
 
 
 def bucket_row_counts(spark: SparkSession, root: str) -> DataFrame:
     splits = ("train", "test")
     return profiles.bucket_row_counts(
-        {s: clean_book(spark, root, s) for s in splits},
-        {s: clean_trades(spark, root, s) for s in splits},
+        {s: positions(spark, root, f"book_{s}") for s in splits},
+        {s: positions(spark, root, f"trade_{s}") for s in splits},
     )
 
 
