@@ -20,19 +20,38 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
-def crossed_book_report(book: DataFrame) -> DataFrame:
-    """Per bucket of a cleaned book: crossed quotes, inverted levels and zero sizes."""
+def quote_flags(book: DataFrame) -> DataFrame:
+    """Per snapshot: ``(stock_id, time_id, seq, crossed, inverted, zero_size)``. A
+    comparison with a null side is false."""
     sizes = ["bid_size1", "ask_size1", "bid_size2", "ask_size2"]
-    return book.groupBy(*KEYS).agg(
+    crossed = F.col("bid_price1") >= F.col("ask_price1")
+    inverted = (F.col("bid_price2") > F.col("bid_price1")) | (F.col("ask_price2") < F.col("ask_price1"))
+    zero = reduce(lambda a, b: a | b, [F.col(c) == 0 for c in sizes])
+    return book.select(
+        *KEYS,
+        "seq",
+        F.coalesce(crossed, F.lit(False)).alias("crossed"),
+        F.coalesce(inverted, F.lit(False)).alias("inverted"),
+        F.coalesce(zero, F.lit(False)).alias("zero_size"),
+    )
+
+
+def crossed_book_counts(flags: DataFrame) -> DataFrame:
+    """Per bucket of distinct ``quote_flags`` rows: snapshots, crossed quotes, inverted
+    levels and zero sizes."""
+    return flags.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_snapshots"),
-        _count_if(F.col("bid_price1") >= F.col("ask_price1")).alias("n_crossed"),
-        _count_if(
-            (F.col("bid_price2") > F.col("bid_price1")) | (F.col("ask_price2") < F.col("ask_price1"))
-        ).alias("n_level_inverted"),
-        _count_if(reduce(lambda a, b: a | b, [F.col(s) == 0 for s in sizes])).alias("n_zero_size"),
+        _count_if(F.col("crossed")).alias("n_crossed"),
+        _count_if(F.col("inverted")).alias("n_level_inverted"),
+        _count_if(F.col("zero_size")).alias("n_zero_size"),
     )
 
 
+def crossed_book_report(book: DataFrame) -> DataFrame:
+    """Per bucket of a cleaned book: crossed quotes, inverted levels and zero sizes."""
+    return crossed_book_counts(quote_flags(book))
+
+
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Per bucket of raw rows: ``n_rows``, ``n_distinct`` and ``n_repeats``."""
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -18,7 +18,10 @@ KEYS = ["stock_id", "time_id"]
 
 
 def crossed_book_report(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.crossed_book_report(clean_book(spark, root))
+    """Flags are taken per placeable row and replays removed over the narrow flag rows
+    (rows with equal ``seq`` are copies, so they carry equal flags)."""
+    raw = read_table(spark, root, "book_train").where(is_placeable())
+    return profiles.crossed_book_counts(profiles.quote_flags(raw).distinct())
 
 
 def duplicate_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
