@@ -58,3 +58,26 @@ def test_slice_filter_reaches_the_scan(spark, data_dir):
 def test_features_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(reports.trade_stats(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<stock_id:int,time_id:int,seconds_in_bucket:int,price:double,size:bigint,order_count:bigint,seq:bigint>" in text
+
+
+def _feature_summaries(spark, root):
+    # stock_features checkpoints these summaries, so their windows run in that job.
+    from tickvol.operators.volatility import bucket_summaries
+    from tickvol.plans.common import clean_book
+
+    return bucket_summaries(clean_book(spark, root))
+
+
+@pytest.mark.parametrize(
+    "job", [_feature_summaries, forecasts.naive_forecast, snapshots.book_returns]
+)
+def test_snapshot_windows_are_partitioned_by_chunk(spark, data_dir, job):
+    text = plan(job(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[-1]
+    specs = [
+        re.search(r"windowspecdefinition\(([^)]*)", args).group(1)
+        for args in re.findall(r"\(\d+\) Window\n.*?Arguments: ([^\n]*)", text, flags=re.S)
+    ]
+    # Windows ordered by seconds run over snapshots; each must be confined to a chunk.
+    snapshot_windows = [s for s in specs if "seconds_in_bucket" in s]
+    assert snapshot_windows
+    assert all("_chunk#" in s.split("seconds_in_bucket")[0] for s in snapshot_windows), snapshot_windows
