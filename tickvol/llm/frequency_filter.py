@@ -35,12 +35,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _positions(keys: np.ndarray, level: int, bits: int):
-    """Bit positions of 32-bit keys at a level, one array per hash function."""
+def _positions(keys: np.ndarray, level: int, bits: np.ndarray):
+    """Bit positions of 32-bit keys at a level among under 2**32 ``bits``, one array per hash
+    function."""
     h = mixed(keys.astype(np.uint64) | np.uint64(level << 32))
     first, second = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32) | np.uint64(1)
     for i in range(HASHES):
-        yield (first + np.uint64(i) * second) % np.uint64(bits)
+        yield ((first + np.uint64(i) * second) & np.uint64(0xFFFFFFFF)) * bits >> np.uint64(32)
 
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -49,18 +50,23 @@ def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     bits = max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
     flags = np.zeros(bits, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(keys[levels >= level], level, bits):
+        for at in _positions(keys[levels >= level], level, np.uint64(bits)):
             flags[at] = True
     return np.packbits(flags, bitorder="little")
 
 
-def lookup(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Approximate counts of 32-bit keys."""
+def lookup(packed: np.ndarray, sizes: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Approximate counts of 32-bit keys in several filters that lie one after another in
+    ``packed``, with ``sizes`` in bytes; ``owner`` is the number of each key's filter."""
+    bits = (8 * sizes).astype(np.uint64)
+    first = np.cumsum(sizes) - sizes
     found, rows, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
     while len(rows) and level < len(VALUES):
         hit = np.ones(len(rows), bool)
-        for at in _positions(keys[rows], level, len(packed) * 8):
-            hit &= (packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) == 1
+        start = first[owner[rows]]
+        for at in _positions(keys[rows], level, bits[owner[rows]]):
+            byte = packed[start + (at >> np.uint64(3)).astype(np.int64)]
+            hit &= (byte >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         rows = rows[hit]
         found[rows] = level
         level += 1

@@ -28,7 +28,7 @@ from tickvol.llm import frequency_filter as ff
 from tickvol.llm.common import bytes_of, fold, new_folder, open_folder, steps
 
 FOLDS, HELD_OUT = 7, 2
-COMMON_WORDS = 1 << 17  # words that occur more often than tokens / COMMON_WORDS are common
+COMMON_WORDS = 1 << 17  # the most frequent words that every worker holds, at most
 SHARD_TOKENS = 2_000_000
 CHUNK_TOKENS = 2_000_000  # tokens whose pairs are counted before they are sent on
 BROADCAST_BYTES = 512 << 20
@@ -123,20 +123,25 @@ def _counted(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
 
 @dataclass
 class CountFilters:
-    """Filters by shard: held in memory if they are small enough together, or else read from
-    shared storage one at a time."""
+    """Filters by shard, in groups that are loaded one at a time: a single group that stays in
+    memory if the filters are small enough together, or else one per shard, read from shared
+    storage."""
 
     shards: int
-    load: Callable[[int], np.ndarray]
+    load: Callable[[int], tuple[np.ndarray, np.ndarray]]  # packed filters and their sizes
+    grouped: bool
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         placed = _sharded(keys, self.shards)
-        order = np.argsort(placed >> np.uint64(32), kind="stable")
-        shard = (placed[order] >> np.uint64(32)).astype(np.int64)
-        names, firsts = np.unique(shard, return_index=True)
+        shard = (placed >> np.uint64(32)).astype(np.int64)
+        small = placed.astype(np.uint32)
+        if self.grouped:
+            return ff.lookup(*self.load(0), shard, small)
+        order = np.argsort(shard, kind="stable")
+        names, firsts = np.unique(shard[order], return_index=True)
         found = np.zeros(len(keys))
         for name, rows in zip(names.tolist(), np.split(order, firsts[1:]), strict=False):
-            found[rows] = ff.lookup(self.load(name), placed[rows].astype(np.uint32))
+            found[rows] = ff.lookup(*self.load(name), np.zeros(len(rows), np.int64), small[rows])
         return found
 
 
@@ -169,33 +174,56 @@ def count_filters(docs: DataFrame, tokens: int) -> CountFilters:
     sizes = rows.groupBy("shard").applyInArrow(build, "shard long, bytes long")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
 
-    def read(shard: int) -> np.ndarray:
+    def read(shard: int) -> tuple[np.ndarray, np.ndarray]:
         fs, root = open_folder(folder)
         with fs.open_input_stream(f"{root}/{shard}.bits") as stream:
-            return np.frombuffer(stream.read(), np.uint8)
+            packed = np.frombuffer(stream.read(), np.uint8)
+        return packed, np.array([len(packed)])
 
     if not total:
-        return CountFilters(shards, lambda shard: np.zeros(8, np.uint8))
+        return CountFilters(1, lambda group: (np.zeros(8, np.uint8), np.array([8])), True)
     if total > BROADCAST_BYTES:
-        return CountFilters(shards, read)
-    shared = spark.sparkContext.broadcast([read(i) for i in range(shards)])
-    return CountFilters(shards, lambda shard: shared.value[shard])
+        return CountFilters(shards, read, False)
+    parts = [read(i)[0] for i in range(shards)]
+    shared = spark.sparkContext.broadcast((np.concatenate(parts), np.array([len(p) for p in parts])))
+    return CountFilters(shards, lambda group: shared.value, True)
 
 
 def _log10_probabilities(
-    filters: CountFilters, words: np.ndarray, before: np.ndarray, tokens: int, types: int
+    filters: CountFilters,
+    hashes: np.ndarray,
+    places: np.ndarray,
+    starts: np.ndarray,
+    tokens: int,
+    types: int,
 ) -> np.ndarray:
-    """Of each word, given the one before it."""
-    distinct, place = np.unique(np.concatenate((words, before)), return_inverse=True)
-    single = filters.counts(distinct)[place]
-    own, context = single[: len(words)], single[len(words) :]
-    pairs = np.minimum(filters.counts(_pairs(before, words)), np.minimum(own, context))
+    """Of each token, given the one before it. ``hashes`` are those of the distinct words and
+    ``places`` say which of them each token is; texts begin at ``starts``."""
+    hashes = np.append(hashes, _START)
+    before = np.roll(places, 1)
+    before[starts] = len(hashes) - 1
+    single = filters.counts(hashes)
+    own, context = single[places], single[before]
+    pairs = filters.counts(_pairs(hashes[before], hashes[places]))
+    pairs = np.minimum(pairs, np.minimum(own, context))
     unseen = DISCOUNT * max(types, 1) / max(tokens, 1)
     alone = np.where(own > 0, (own - DISCOUNT) / max(tokens, 1), min(unseen, 1.0))
     joint = WORD_WEIGHT * alone + (1 - WORD_WEIGHT) * pairs / np.maximum(context, 1)
     return np.log10(np.minimum(np.where(context > 0, joint, alone), 1.0))
 
 
+def _common_limit(vocabulary: DataFrame) -> float:
+    """A count that at most ``COMMON_WORDS`` words exceed, from a histogram of counts."""
+    step = F.floor(F.log2("n") * 4)
+    rows = vocabulary.groupBy(step.alias("step")).count().collect()
+    above = 0
+    for row in sorted(rows, reverse=True):
+        above += row[1]
+        if above > COMMON_WORDS:
+            return 2 ** ((row[0] + 1) / 4)
+    return 0.0
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every document by a model learned from six folds in seven.
 
@@ -212,7 +240,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training = rows.where("not held_out")
     vocabulary = word_counts(training).persist(StorageLevel.DISK_ONLY)
     tokens, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    limit = tokens / COMMON_WORDS  # at most COMMON_WORDS words can be above it
+    limit = _common_limit(vocabulary)
     common = {bytes(r[0]): math.log10(r[1] + 1) for r in vocabulary.where(F.col("n") > limit).collect()}
     known = spark.sparkContext.broadcast(common)
     filters = count_filters(training, tokens)
@@ -225,37 +253,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
             texts = [tokens_of(t.as_py()) for t in batch.column("text")]
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             starts = np.cumsum(lengths) - lengths
-            words = _hashes([w for t in texts for w in t])
-            logs = _log10_probabilities(filters, words, _before(words, starts), tokens, types)
-            scores = np.add.reduceat(logs, starts)
-            at, token, n, sums, seen = [], [], [], [], []
-            for i, text in enumerate(texts):
-                total, count = 0.0, 0
-                for word, k in Counter(text).items():
-                    log = log_of(word)
-                    if log is None:
-                        at.append(i)
-                        token.append(word)
-                        n.append(k)
-                    else:
-                        total += k * log
-                        count += k
-                sums.append(total)
-                seen.append(count)
+            flat = [w for t in texts for w in t]
+            index = {w: i for i, w in enumerate(dict.fromkeys(flat))}
+            places = np.fromiter(map(index.__getitem__, flat), np.int64, len(flat))
+            logs = _log10_probabilities(filters, _hashes(list(index)), places, starts, tokens, types)
+            # Common words are summed here; of the others, each text's counts are sent on.
+            log = np.array([log_of(w, np.nan) for w in index])[places]
+            rare = np.isnan(log)
+            at = np.repeat(np.arange(len(texts)), lengths)
+            words, n = np.unique(at[rare] * len(index) + places[rare], return_counts=True)
+            at, words = np.divmod(words, len(index))
+            none = np.zeros(len(at), np.int64)
             # First a row per document, under a token that no text has; then its rare words.
-            docs_at, rare = np.arange(len(texts)), len(at)
-            names = [b" %d" % r for r in batch.column("row").to_pylist()]
-            none = np.zeros(rare, np.int64)
-            columns = [
-                batch.column(c).take(pa.array(np.concatenate((docs_at, np.array(at, np.int64)))))
-                for c in ("row", "doc_id", "held_out")
-            ] + [
-                pa.array(names + token, pa.binary()),
-                pa.array(np.concatenate((np.zeros(len(texts), np.int64), np.array(n, np.int64)))),
+            names = pa.array([b" %d" % r for r in batch.column("row").to_pylist()], pa.binary())
+            rows = pa.array(np.concatenate((np.arange(len(texts)), at)))
+            columns = [batch.column(c).take(rows) for c in ("row", "doc_id", "held_out")] + [
+                pa.concat_arrays([names, pa.array(index, pa.binary()).take(pa.array(words))]),
+                pa.array(np.concatenate((np.zeros(len(texts), np.int64), n))),
                 pa.array(np.concatenate((lengths, none))),
-                pa.array(np.concatenate((np.array(seen, np.int64), none))),
-                pa.array(np.concatenate((sums, np.zeros(rare)))),
-                pa.array(np.concatenate((scores, np.zeros(rare)))),
+                pa.array(np.concatenate((np.add.reduceat((~rare).astype(np.int64), starts), none))),
+                pa.array(np.concatenate((np.add.reduceat(np.where(rare, 0, log), starts), none))),
+                pa.array(np.concatenate((np.add.reduceat(logs, starts), none))),
             ]
             names = ["row", "doc_id", "held_out", *(c.split()[0] for c in out.split(", "))]
             yield pa.RecordBatch.from_arrays(columns, names)
