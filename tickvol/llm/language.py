@@ -51,7 +51,7 @@ def _counts(texts: list[str]) -> np.ndarray:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12).astype(vectors.dtype)
 
 
 def _batches(texts: list[str]):
@@ -107,7 +107,7 @@ def _clustered(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def fit_languages(
     docs: DataFrame,
-    sample_rows: int = 4000,
+    sample_rows: int = 2000,
     centroids: int = 3,
     min_cosine: float = 0.1,
     text_column: str = "text",
@@ -136,14 +136,14 @@ def fit_languages(
     found = np.array([np.frombuffer(v, np.float16) for v in sample["v"]], np.float32).reshape(-1, DIMS)
     filled = found.any(axis=1)
     found, langs = found[filled], sample["lang"].to_numpy()[filled]
-    idf = np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 1
+    idf = (np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = _scaled(found * idf)
     names, centres = [], [np.zeros((0, DIMS))]
     for lang in sorted(set(langs)):
         own = _clustered(vectors[langs == lang], centroids)
         names += [lang] * len(own)
         centres.append(own)
-    return LanguageModel(names, np.concatenate(centres).astype(np.float32), idf.astype(np.float32), min_cosine)
+    return LanguageModel(names, np.concatenate(centres).astype(np.float32), idf, min_cosine)
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
