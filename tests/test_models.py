@@ -9,8 +9,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.golden import golden_book
 from tickvol.functions.metrics import score_columns
 from tickvol.operators.ordering import ordered_holdout
+from tickvol.plans import models
 from tickvol.plans.models import pipeline
 from tickvol.sources.schemas import FEATURE_COLUMNS
 
@@ -90,3 +92,12 @@ def test_holdout_reports_agree(spark, data_dir):
         else:
             # No tree could split (too few rows per leaf), so nothing has importance.
             assert sum(r.importance_score for r in imp) == 0
+
+
+def test_split_follows_changed_labels(spark, tmp_path):
+    root = str(tmp_path)
+    golden_book(spark).write.parquet(f"{root}/book_train.parquet")
+    for n in (10, 5):
+        labels = spark.createDataFrame([(0, t, 0.1) for t in range(n)], "stock_id int, time_id int, target double")
+        labels.write.mode("overwrite").parquet(f"{root}/train_targets.parquet")
+        assert models.holdout_split(spark, root).count() == n

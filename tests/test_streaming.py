@@ -1,7 +1,11 @@
 """Streams over made-up files arriving in several batches, with a restart in between:
 the final tables equal the batch jobs over all rows."""
 
+import os
+import shutil
 import tempfile
+import time
+from pathlib import Path
 
 from tests.conftest import assert_same_rows
 from tests.golden import GOLDEN_ROWS, golden_book
@@ -63,3 +67,38 @@ def test_ingest_stream_equals_batch_intake(spark):
     assert sorted(r.seq for r in out.collect()) == list(range(8))
     rejects = spark.read.parquet(f"{d}/out/rejects").collect()
     assert [(r.seq, r.reason) for r in rejects] == [(99, "second_out_of_range")]
+
+
+def test_stream_restarts_when_stopped_before_the_batch_was_logged(spark):
+    d = tempfile.mkdtemp(prefix="tickvol-stream-")
+    book = golden_book(spark)
+    _write_batches(spark, book.where("seq < 4"), f"{d}/in", 1)
+    jobs.naive_forecast_stream(spark, f"{d}/in", f"{d}/out", f"{d}/ckpt")
+    # The same progress without its last commit entry, as after a stop at the wrong moment.
+    last = max((p for p in Path(f"{d}/ckpt/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    shutil.copytree(f"{d}/ckpt", f"{d}/stopped", ignore=lambda at, names: [n for n in names if at.endswith("commits") and last.name in n])
+    _write_batches(spark, book.where("seq >= 4"), f"{d}/in", 1)
+    out = jobs.naive_forecast_stream(spark, f"{d}/in", f"{d}/out", f"{d}/stopped")
+    assert_same_rows(out.collect(), volatility.naive_forecast(clean(book)).collect())
+
+
+def test_files_that_arrive_late_with_old_dates_are_read(spark):
+    d = tempfile.mkdtemp(prefix="tickvol-stream-")
+    book = golden_book(spark)
+    _write_batches(spark, book.where("seq % 2 = 0"), f"{d}/in", 1)
+    jobs.naive_forecast_stream(spark, f"{d}/in", f"{d}/out", f"{d}/ckpt")
+    seen = set(Path(f"{d}/in").iterdir())
+    _write_batches(spark, book.where("seq % 2 = 1"), f"{d}/in", 1)
+    for path in set(Path(f"{d}/in").iterdir()) - seen:
+        os.utime(path, (time.time() - 10 * 86400,) * 2)
+    out = jobs.naive_forecast_stream(spark, f"{d}/in", f"{d}/out", f"{d}/ckpt")
+    assert_same_rows(out.collect(), volatility.naive_forecast(clean(book)).collect())
+
+
+def test_empty_sources_give_empty_tables(spark):
+    d = tempfile.mkdtemp(prefix="tickvol-stream-")
+    os.mkdir(f"{d}/in")
+    runs = (jobs.naive_forecast_stream, jobs.stock_features_stream, jobs.trade_stats_stream)
+    for i, run in enumerate(runs):
+        assert run(spark, f"{d}/in", f"{d}/out{i}", f"{d}/ckpt{i}").count() == 0
+    assert jobs.ingest_book_stream(spark, {"train": f"{d}/in"}, f"{d}/out", f"{d}/ckpt").count() == 0

@@ -94,6 +94,8 @@ def feature_table_reuse(
 ) -> DataFrame:
     """The stored feature table of both splits, rebuilt only when inputs or parameters
     changed or a refresh is asked for."""
+    import hashlib
+
     from tickvol.session import shared_dir
     from tickvol.sources.reuse import reuse_or_build
     from tickvol.sources.tables import table_path
@@ -102,7 +104,7 @@ def feature_table_reuse(
     params = {"block_size": block_size, "scope": "stock", "features": list(FEATURE_COLUMNS)}
     table, _ = reuse_or_build(
         spark,
-        base or shared_dir(spark, "tables", "features"),
+        base or shared_dir(spark, "tables", "features", hashlib.sha1(root.encode()).hexdigest()[:16]),
         inputs,
         params,
         lambda: split_features(spark, root, block_size),

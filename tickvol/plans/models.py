@@ -7,7 +7,7 @@ and 100 rounds: 'deep' (depth 6, learning rate 0.3) and 'shallow' (depth 5, lear
 
 Boosting runs many passes over its input, so the design matrix is checkpointed to the
 shared folder before fitting; fitted models are kept per session and input so the
-reports that share a model fit it once.
+reports that share a model fit it once. Both are replaced when the input files change.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from tickvol.operators.volatility import bucket_volatility
 from tickvol.plans.common import clean_book, labels
 from tickvol.plans.features import fill_missing, scoring_set, training_set
 from tickvol.session import checkpointed, shared_dir
+from tickvol.sources.reuse import fingerprint
 from tickvol.sources.schemas import FEATURE_COLUMNS
 from tickvol.sources.storage import VersionedTable
+from tickvol.sources.tables import table_path
 
 KEYS = ["stock_id", "time_id"]
 
@@ -36,8 +38,13 @@ PRESETS = {
     "shallow": dict(maxIter=100, maxDepth=5, stepSize=0.1, minInstancesPerNode=20, maxBins=255, seed=42),
 }
 
-_fitted: dict[tuple, PipelineModel] = {}
-_splits: dict[tuple, DataFrame] = {}
+# Each with the fingerprint of the input files that it was made from.
+_fitted: dict[tuple, tuple[str, PipelineModel]] = {}
+_splits: dict[tuple, tuple[str, DataFrame]] = {}
+
+
+def _inputs(spark: SparkSession, root: str) -> str:
+    return fingerprint(spark, [table_path(root, t) for t in ("book_train", "train_targets")], {})
 
 
 def pipeline(preset: str) -> Pipeline:
@@ -54,29 +61,33 @@ def pipeline(preset: str) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def ordered_holdout(spark: SparkSession, root: str, share: float = 0.2) -> DataFrame:
-    """``(stock_id, time_id, part)`` over the distinct labels, last fifth held out."""
-    return split_holdout(spark, labels(spark, root).select(*KEYS), share).select(*KEYS, "part")
+def ordered_holdout(
+    spark: SparkSession, root: str, share: float = 0.2, order: tuple[str, ...] = tuple(KEYS)
+) -> DataFrame:
+    """``(stock_id, time_id, part)`` over the distinct labels, last fifth in ``order`` held out."""
+    return split_holdout(spark, labels(spark, root).select(*KEYS), share, order).select(*KEYS, "part")
 
 
 def holdout_split(spark: SparkSession, root: str, share: float = 0.2) -> DataFrame:
     """Training set rows, features filled with -999, tagged with their part (checkpointed)."""
-    key = (spark.sparkContext.applicationId, root, share)
-    if key not in _splits:
+    key, made_from = (spark.sparkContext.applicationId, root, share), _inputs(spark, root)
+    if key not in _splits or _splits[key][0] != made_from:
+        if key in _splits:
+            _splits[key][1].unpersist()
         rows = fill_missing(training_set(spark, root))
         tagged = split_holdout(spark, rows, share)
         # Reliable checkpoint first, so a lost executor recomputes from the shared folder;
         # the in-memory copy serves the hundreds of passes boosting makes.
-        _splits[key] = checkpointed(spark, tagged).cache()
-    return _splits[key]
+        _splits[key] = made_from, checkpointed(spark, tagged).cache()
+    return _splits[key][1]
 
 
 def fitted_model(spark: SparkSession, root: str, preset: str, share: float = 0.2) -> PipelineModel:
-    key = (spark.sparkContext.applicationId, root, preset, share)
-    if key not in _fitted:
+    key, made_from = (spark.sparkContext.applicationId, root, preset, share), _inputs(spark, root)
+    if key not in _fitted or _fitted[key][0] != made_from:
         train = holdout_split(spark, root, share).where(F.col("part") == "train")
-        _fitted[key] = pipeline(preset).fit(train)
-    return _fitted[key]
+        _fitted[key] = made_from, pipeline(preset).fit(train)
+    return _fitted[key][1]
 
 
 def holdout_predictions(spark: SparkSession, root: str, preset: str = "shallow") -> DataFrame:

@@ -104,7 +104,11 @@ class FeatureStore:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*KEYS, *FEATURE_COLUMNS)
+        stored = self.table.read()
+        if stored is None:
+            columns = ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+            return self.spark.createDataFrame([], f"stock_id int, time_id int, {columns}")
+        return stored.select(*KEYS, *FEATURE_COLUMNS)
 
 
 class TrainingSetStore:

@@ -11,7 +11,8 @@ stream restarts where it left off without losing or repeating rows.
   store (rows of a bucket may arrive in any order, late or repeated), and in each
   micro-batch recompute the touched buckets with the batch functions and merge them into a
   versioned result table. The merge replaces whole keys, so replaying a micro-batch after
-  a failure gives the same table.
+  a failure gives the same table. A replayed batch is always read in full, which the state
+  store needs in order to commit it.
 
 Per-bucket state grows with the data; for large streams run with the RocksDB state store
 provider (``spark.sql.streaming.stateStore.providerClass``).
@@ -24,6 +25,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickvol.functions.prices import row_id
 from tickvol.operators.cleaning import is_placeable, placeable_rows, reject_reason
@@ -57,7 +59,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def file_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # By default a file a week older than the newest one read would be passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, path))
@@ -114,9 +117,8 @@ def ingest_book_stream(
     ]
     if not available_now:
         return queries
-    stored = spark.read.parquet(f"{base}/snapshots")
-    schema = {f.name: f.dataType for f in BOOK_SCHEMA}
-    return stored.select("split", *[F.col(c).cast(schema[c]) for c in BOOK_COLUMNS])
+    schema = StructType([StructField("split", StringType()), *BOOK_SCHEMA])
+    return spark.read.schema(schema).parquet(f"{base}/snapshots").select(schema.names)
 
 
 def bucket_row_sets(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -155,11 +157,6 @@ def _foreach_bucket_batch(
     return _run(writer, available_now)
 
 
-def _done(table: VersionedTable, epoch: int) -> bool:
-    meta = table.metadata()
-    return meta is not None and meta.get("epoch", -1) >= epoch
-
-
 def _replace(table: VersionedTable, fresh: DataFrame, touched: DataFrame, epoch: int) -> None:
     current = table.read()
     merged = fresh if current is None else current.join(touched, KEYS, "left_anti").unionByName(fresh)
@@ -178,8 +175,6 @@ def naive_forecast_stream(
     table = VersionedTable(spark, f"{base}/forecast")
 
     def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        if _done(table, epoch):
-            return
         fresh = bucket_volatility(snap).select(
             *KEYS, row_id().alias("row_id"), F.col("rv").alias("target")
         )
@@ -207,8 +202,6 @@ def stock_features_stream(
     store = FeatureStore(spark, base)
 
     def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        if _done(store.table, epoch):
-            return
         store.merge(snap, epoch=epoch)
 
     rows = file_stream(spark, source, BOOK_SCHEMA, max_files_per_trigger)
@@ -230,15 +223,16 @@ def trade_stats_stream(
     table = VersionedTable(spark, f"{base}/trade_stats")
 
     def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        if _done(table, epoch):
-            return
         _replace(table, trade_stats(snap), touched, epoch)
 
     rows = file_stream(spark, source, TRADE_SCHEMA, max_files_per_trigger)
     q = _foreach_bucket_batch(spark, rows, TRADE_COLUMNS, checkpoint, handle, available_now)
     if not available_now:
         return q
-    return table.read()
+    stored = table.read()
+    if stored is None:
+        return trade_stats(spark.createDataFrame([], TRADE_SCHEMA))
+    return stored
 
 
 def request_scoring_stream(
@@ -258,10 +252,7 @@ def request_scoring_stream(
     table = VersionedTable(spark, f"{base}/predictions")
 
     def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        if _done(table, epoch):
-            return
-        if not _done(store.table, epoch):
-            store.merge(snap, epoch=epoch)
+        store.merge(snap, epoch=epoch)
         preds = score(model, join_requests(requests, store.read()))
         table.commit(preds, {"epoch": epoch})
 
@@ -270,17 +261,18 @@ def request_scoring_stream(
     if not available_now:
         return q
     stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], "row_id string, target double")
+    if stored is None:  # no snapshot has come yet: every request is scored without features
+        return score(model, join_requests(requests, store.read()))
     return stored.select("row_id", "target")
 
 
 def _run_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Folder of a job's progress and results, the same for every session over ``root``."""
     import hashlib
 
     from tickvol.session import shared_dir
 
-    tag = hashlib.sha1(f"{spark.sparkContext.applicationId}|{root}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(root.encode()).hexdigest()[:16]
     return shared_dir(spark, "streams", name, tag)
 
 
