@@ -6,7 +6,7 @@ volatility of pooled-WAP log returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvol.operators import evaluation, volatility
@@ -71,3 +71,36 @@ def trade_volatility(spark: SparkSession, root: str) -> DataFrame:
 def intraday_volatility_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per stock and minute of the bucket: how volatile that minute is across buckets."""
     return volatility.intraday_profile(clean_book(spark, root))
+
+
+def stock_volatility_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock: how closely a bucket's volatility and its label go together, as their
+    correlation over matched buckets, and the stock's rank by it.
+
+    The correlation is null if either side has a single value; such stocks have no rank.
+    """
+    rv = volatility.bucket_volatility(clean_book(spark, root))
+    pairs = labels(spark, root).join(rv, ["stock_id", "time_id"])
+    varies = (F.min("rv") < F.max("rv")) & (F.min("target") < F.max("target"))
+    by_stock = pairs.groupBy("stock_id").agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.when(varies, F.corr("rv", "target")).alias("correlation"),
+    )
+    # One row per stock, so ranking them all in one place stays small.
+    ranks = F.rank().over(Window.orderBy(F.round("correlation", 9).desc_nulls_last()))
+    return by_stock.select(
+        "*", F.when(F.col("correlation").isNotNull(), ranks).cast("bigint").alias("persistence_rank")
+    )
+
+
+def market_relative_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Each training bucket's volatility next to the mean over all stocks in its time_id."""
+    rv = volatility.bucket_volatility(clean_book(spark, root)).select(
+        "stock_id", "time_id", F.col("rv").alias("realized_volatility")
+    )
+    market = Window.partitionBy("time_id")  # one row per stock
+    return rv.select(
+        "*",
+        F.count(F.lit(1)).over(market).alias("n_stocks"),
+        F.avg("realized_volatility").over(market).alias("market_volatility"),
+    ).withColumn("relative_volatility", F.try_divide("realized_volatility", "market_volatility"))

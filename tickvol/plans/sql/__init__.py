@@ -54,6 +54,8 @@ def reference_sql() -> dict[str, str]:
         "naive_forecast_score": load("naive_forecast_score", naive=naive),
         "blended_forecast_score": load("blended_forecast_score", blended=load("blended_forecast")),
         "naive_forecast_error_by_stock": load("naive_forecast_error_by_stock", naive=naive),
+        "stock_volatility_persistence": load("stock_volatility_persistence", naive=naive),
+        "market_relative_volatility": load("market_relative_volatility", naive=naive),
         "naive_request_forecast": load("naive_request_forecast", naive_test=naive_test),
         "stock_features": feats,
         "stock_features_test": feats_test,
