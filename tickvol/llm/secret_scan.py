@@ -8,7 +8,6 @@ that remain. A rule without mandatory trigrams runs on all texts.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
