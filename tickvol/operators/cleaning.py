@@ -53,8 +53,15 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def rejected_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows that cannot be placed, with a ``reason`` column first."""
+    """Distinct rows that cannot be placed, with a ``reason`` column first. The filter is
+    plain comparisons, so it reaches the Parquet scan."""
     cols = df.columns
-    return distinct_rows(df.where(~F.coalesce(is_placeable(), F.lit(False)))).select(
+    return distinct_rows(df.where(
+        F.col("stock_id").isNull()
+        | F.col("time_id").isNull()
+        | F.col("seconds_in_bucket").isNull()
+        | (F.col("seconds_in_bucket") < 0)
+        | (F.col("seconds_in_bucket") > MAX_SECOND)
+    )).select(
         reject_reason().alias("reason"), *cols
     )

@@ -12,6 +12,8 @@ stock's history is split into blocks instead of being sorted in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def event_order() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+def event_position() -> Column:
+    """``event_order`` as one number. Aggregates that keep the latest of many unsorted rows
+    can then hash them; ordered by a struct, they would first sort every row."""
+    second = F.col("seconds_in_bucket").cast("decimal(10,0)")
+    return second * F.lit(Decimal(2**64)) + F.col("seq")
+
+
 def previous_present(
     table: DataFrame,
     group: str,

@@ -10,10 +10,18 @@ from tickvol.operators.returns import (
     KEYS,
     bucket_window,
     event_order,
+    event_position,
     log_price,
     previous_present,
 )
-from tickvol.operators.volatility import CHUNK_SECONDS, chunk_id, chunk_order, chunk_window
+from tickvol.operators.volatility import (
+    CHUNK_SECONDS,
+    chunk_id,
+    chunk_order,
+    chunk_returns,
+    chunk_window,
+    log_prices,
+)
 from tickvol.operators.stats import price_stat_columns, price_stats
 from tickvol.session import checkpointed
 from tickvol.sources.schemas import BOOK_COLUMNS, QUOTE_CHANGE_COLUMNS
@@ -54,9 +62,9 @@ def _chunk_edges(history: DataFrame, chunk_seconds: int, lps: dict, carried: lis
     h = history.select(*cols, *[expr.alias(name) for name, expr in lps.items()])
     h = h.withColumn("_chunk", chunk_id(chunk_seconds))
     return h.groupBy(*KEYS, "_chunk").agg(
-        *[F.max_by(F.col(n), event_order()).alias(f"last_{n}") for n in lps],
+        *[F.max_by(F.col(n), event_position()).alias(f"last_{n}") for n in lps],
         *[
-            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), event_order())).alias(f"last_{c}")
+            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), event_position())).alias(f"last_{c}")
             for c in carried
         ],
     )
@@ -74,6 +82,12 @@ def book_returns(
     edges = _chunk_edges(history if history is not None else book, chunk_seconds,
                          {"lp": log_price(prices.wap_pooled())}, [])
     prev = edges.select(*KEYS, "_chunk", F.lag("last_lp").over(chunk_order()).alias("_prev_lp"))
+    return _returns_after(book, prev, chunk_seconds)
+
+
+def _returns_after(book: DataFrame, prev: DataFrame, chunk_seconds: int, *added: str) -> DataFrame:
+    """``book_returns`` given each chunk's previous log price in ``prev``, whose ``added``
+    columns come last."""
     rows = book.select(
         *BOOK_COLUMNS,
         prices.wap_pooled().alias("wap"),
@@ -86,27 +100,53 @@ def book_returns(
     )
     j = w.join(prev, [*KEYS, "_chunk"], "left")
     before = F.when(F.col("_lag_seq").isNull(), F.col("_prev_lp")).otherwise(F.col("_lag_lp"))
-    r = j.select(*BOOK_COLUMNS, "wap", (F.col("_lp") - before).alias("log_return"))
+    r = j.select(*BOOK_COLUMNS, "wap", (F.col("_lp") - before).alias("log_return"), *added)
     return r.where(F.col("log_return").isNotNull()).select(
-        *BOOK_COLUMNS, "wap", "log_return", prices.row_id().alias("row_id")
+        *BOOK_COLUMNS, "wap", "log_return", prices.row_id().alias("row_id"), *added
     )
 
 
-def book_returns_with_rv(book: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def book_returns_with_rv(
+    book: DataFrame, history: DataFrame | None = None, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
     """``book_returns`` rows, each with its own bucket's realized volatility.
 
-    The bucket RV is the chunked ``bucket_volatility`` of ``history`` (placeable rows,
-    repeats allowed: a repeat sits next to its original and adds only a zero return),
-    joined back by bucket. The join streams the rows, so a very large bucket is never
-    buffered whole, and adaptive execution splits a skewed bucket across tasks.
+    The chunk table that gives each chunk its previous price also sums the bucket's squared
+    returns, so the rows are joined once, by chunk, and no bucket is gathered.
     """
-    from tickvol.operators.volatility import bucket_volatility
+    lp = log_prices(history if history is not None else book, lp=prices.wap_pooled())
+    bucket = Window.partitionBy(*KEYS)  # one row per chunk
+    squares = F.coalesce("s", F.lit(0.0)) + F.coalesce(F.col("rb") * F.col("rb"), F.lit(0.0))
+    prev = chunk_returns(lp, chunk_seconds).select(
+        *KEYS, "_chunk", F.col("prev_lp").alias("_prev_lp"),
+        F.sqrt(F.sum(squares).over(bucket)).alias("realized_volatility"),
+    )
+    return _returns_after(book, prev, chunk_seconds, "realized_volatility")
 
-    rv = bucket_volatility(history if history is not None else book).select(
-        *KEYS, F.col("rv").alias("realized_volatility")
+
+def by_second(book: DataFrame, last_second: int = 599) -> DataFrame:
+    """Each bucket of a cleaned book on an even grid: one row per second from its first
+    snapshot to ``last_second`` with the quotes then standing, copied unchanged from the
+    latest snapshot at or before it (``snapshot_second``), and the number of snapshots on
+    that very second.
+
+    Snapshots are first reduced to one per second, so the window over a bucket has at most
+    600 rows.
+    """
+    quotes = [c for c in BOOK_COLUMNS if c not in (*KEYS, "seconds_in_bucket", "seq")]
+    seconds = book.groupBy(*KEYS, F.col("seconds_in_bucket").alias("snapshot_second")).agg(
+        *[F.max_by(c, "seq").alias(c) for c in quotes], F.count(F.lit(1)).alias("n")
+    )
+    following = F.lead("snapshot_second", 1, last_second + 1).over(
+        Window.partitionBy(*KEYS).orderBy("snapshot_second")
+    )
+    grid = seconds.withColumn("until", following - 1).withColumn(
+        "seconds_in_bucket", F.explode(F.sequence("snapshot_second", "until"))
     )
-    return book_returns(book, history).join(rv, KEYS, "inner").select(
-        *BOOK_COLUMNS, "wap", "log_return", "row_id", "realized_volatility"
+    own = F.col("snapshot_second") == F.col("seconds_in_bucket")
+    return grid.select(
+        *KEYS, "seconds_in_bucket", *quotes, "snapshot_second",
+        F.when(own, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n_snapshots"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvol.functions.prices import log_ratio, safe_div
-from tickvol.operators.returns import event_order
+from tickvol.operators.returns import event_position
 from tickvol.operators.volatility import CHUNK_SECONDS, chunk_id, chunk_order
 
 KEYS = ["stock_id", "time_id"]
@@ -48,9 +48,11 @@ def quotes_in_force(
     th = trade_history if trade_history is not None else trades
     last_quote = (
         bh.select(*KEYS, chunk_id(chunk_seconds).alias("_chunk"), "seconds_in_bucket", "seq",
-                  F.struct(F.col("seq").alias("quote_seq"), "bid_price1", "ask_price1").alias("_q"))
+                  "bid_price1", "ask_price1")
         .groupBy(*KEYS, "_chunk")
-        .agg(F.max_by("_q", event_order()).alias("_last_q"))
+        .agg(*[F.max_by(c, event_position()).alias(c) for c in ("seq", "bid_price1", "ask_price1")])
+        .select(*KEYS, "_chunk",
+                F.struct(F.col("seq").alias("quote_seq"), "bid_price1", "ask_price1").alias("_last_q"))
     )
     trade_chunks = th.select(*KEYS, chunk_id(chunk_seconds).alias("_chunk")).distinct()
     earlier = chunk_order().rowsBetween(Window.unboundedPreceding, -1)

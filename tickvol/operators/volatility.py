@@ -1,8 +1,10 @@
 """Realized volatility and the nine bucket features.
 
 Realized volatility of a series is ``sqrt(sum(x^2))`` over its present values: not
-demeaned, averaged or annualized, and 0 when nothing is present. All functions take a
-cleaned book (placeable rows, repeats removed; see ``operators.cleaning.clean``).
+demeaned, averaged or annualized, and 0 when nothing is present. The functions that need
+only log prices take placeable rows and remove repeats themselves, once the rows are narrow
+(``log_prices``); the features and trade figures take cleaned rows, without repeats (see
+``operators.cleaning.clean``).
 
 Plan shape: the snapshots cross one hash exchange, on ``(stock_id, time_id, chunk)`` where a
 chunk is a range of ``chunk_seconds`` seconds of the bucket; the chunk windows and one
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions import prices
+from tickvol.operators.cleaning import distinct_rows
 from tickvol.session import checkpointed
 from tickvol.operators.returns import KEYS, event_order, log_price, previous_present
 from tickvol.sources.schemas import FEATURE_COLUMNS, QUOTE_CHANGE_COLUMNS
@@ -66,19 +69,40 @@ def _border_return(lp: str) -> Column:
     return F.col(f"first_{lp}") - F.lag(f"last_{lp}").over(chunk_order())
 
 
-def chunk_returns(lp: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def log_prices(book: DataFrame, **price: Column) -> DataFrame:
+    """Keys, position and the log of each named price, repeats removed. The distinct runs
+    over these few columns, so whole rows never cross the shuffle; rows alike in all of them
+    would only add returns of 0."""
+    logs = [log_price(p).alias(name) for name, p in price.items()]
+    return distinct_rows(book.select(*KEYS, "seconds_in_bucket", "seq", *logs))
+
+
+def chunk_returns(
+    lp: DataFrame, chunk_seconds: int = CHUNK_SECONDS, totals: dict[str, Column] | None = None
+) -> DataFrame:
     """Per chunk of each bucket: ``s`` (sum of squared returns inside the chunk), ``n``
-    (their count) and ``rb``, the return of the chunk's first row against the previous
-    chunk's last row. ``lp`` holds the keys, ``seconds_in_bucket``, ``seq`` and ``lp``, a
-    log price. Summing ``s`` and ``rb**2`` over a bucket's chunks gives the bucket's sum of
-    squared returns, exactly as one window over the whole bucket would."""
+    (their count), ``prev_lp``, the log price of the previous chunk's last row, and ``rb``,
+    the return of the chunk's first row against it. ``lp`` holds the keys,
+    ``seconds_in_bucket``, ``seq`` and ``lp``, a log price. Summing ``s`` and ``rb**2`` over a
+    bucket's chunks gives the bucket's sum of squared returns, exactly as one window over the
+    whole bucket would. ``totals`` are further aggregates over each chunk's rows."""
+    totals = totals or {}
     chunks = (
-        lp.select(*KEYS, "seconds_in_bucket", "seq", "lp", chunk_id(chunk_seconds).alias("_chunk"))
+        lp.select("*", chunk_id(chunk_seconds).alias("_chunk"))
         .select("*", _chunk_return("lp").alias("r"))
         .groupBy(*KEYS, "_chunk")
-        .agg(sum_sq(F.col("r")).alias("s"), F.count("r").alias("n"), *_edges("lp"))
+        .agg(
+            sum_sq(F.col("r")).alias("s"),
+            F.count("r").alias("n"),
+            *_edges("lp"),
+            *[agg.alias(name) for name, agg in totals.items()],
+        )
+    )
+    return chunks.select(
+        *KEYS, "_chunk", "s", "n", *totals,
+        F.lag("last_lp").over(chunk_order()).alias("prev_lp"),
+        _border_return("lp").alias("rb"),
     )
-    return chunks.select(*KEYS, "_chunk", "s", "n", _border_return("lp").alias("rb"))
 
 
 def _rv_totals(border: DataFrame, where: Column | None = None) -> list[Column]:
@@ -97,7 +121,7 @@ def bucket_volatility(book: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Da
     are absent. Rows are windowed per chunk of ``chunk_seconds`` seconds of a bucket, and
     the returns across chunk borders are added from the per-chunk first and last prices.
     """
-    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    lp = log_prices(book, lp=prices.wap_pooled())
     border = chunk_returns(lp, chunk_seconds)
     ss, n = _rv_totals(border)
     return (
@@ -117,7 +141,7 @@ def window_volatility(
     previous snapshot, which may lie before that second)."""
     if from_second % chunk_seconds:
         raise ValueError("from_second must be a multiple of chunk_seconds")
-    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    lp = log_prices(book, lp=prices.wap_pooled())
     border = chunk_returns(lp, chunk_seconds)
     ss, n = _rv_totals(border)
     ss_late, n_late = _rv_totals(border, F.col("_chunk") >= F.lit(from_second // chunk_seconds))
@@ -144,7 +168,7 @@ def intraday_profile(book: DataFrame, minute_seconds: int = CHUNK_SECONDS) -> Da
     return in a minute do not count for it. The per-stock step is a plain aggregate with a
     map-side partial step, so the busiest stock is not gathered in one task.
     """
-    lp = book.select(*KEYS, "seconds_in_bucket", "seq", log_price(prices.wap_pooled()).alias("lp"))
+    lp = log_prices(book, lp=prices.wap_pooled())
     border = chunk_returns(lp, minute_seconds)
     per_minute = border.select(
         *KEYS,
@@ -163,40 +187,43 @@ def trade_volatility(trades: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> D
     """Per bucket of cleaned prints: ``n_prints``, ``traded_size``, ``order_count``
     (nulls skipped), ``vwap`` (size-weighted mean price) and ``trade_rv``, the RV of
     log returns between consecutive prints (0 when the bucket has one print)."""
-    lp = trades.select(*KEYS, "seconds_in_bucket", "seq", log_price(F.col("price")).alias("lp"))
-    border = chunk_returns(lp, chunk_seconds)
+    lp = trades.withColumn("lp", log_price(F.col("price")))
+    totals = {
+        "prints": F.count(F.lit(1)),
+        "sizes": F.sum("size"),
+        "orders": F.sum("order_count"),
+        "notional": F.sum(F.col("price") * F.col("size")),
+    }
+    border = chunk_returns(lp, chunk_seconds, totals)
     ss, _ = _rv_totals(border)
-    rv_table = border.groupBy(*KEYS).agg(F.sqrt(ss).alias("trade_rv"))
-    totals = trades.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_prints"),
-        F.sum("size").cast("bigint").alias("traded_size"),
-        F.sum("order_count").cast("bigint").alias("order_count"),
-        prices.safe_div(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
-    )
-    return totals.join(rv_table, KEYS, "inner").select(
-        *KEYS, "n_prints", "traded_size", "order_count", "vwap", "trade_rv"
+    return border.groupBy(*KEYS).agg(
+        F.sum("prints").alias("n_prints"),
+        F.sum("sizes").cast("bigint").alias("traded_size"),
+        F.sum("orders").cast("bigint").alias("order_count"),
+        prices.safe_div(F.sum("notional"), F.sum("sizes")).alias("vwap"),
+        F.sqrt(ss).alias("trade_rv"),
     )
 
 
-def naive_forecast(book: DataFrame) -> DataFrame:
-    """``(row_id, target)``: each bucket's RV as the forecast of the next window's."""
+def naive_forecast(book: DataFrame, column: str = "target") -> DataFrame:
+    """``(row_id, <column>)``: each bucket's RV as the forecast of the next window's."""
     return bucket_volatility(book).select(
-        prices.row_id().alias("row_id"), F.col("rv").alias("target")
+        prices.row_id().alias("row_id"), F.col("rv").alias(column)
     )
 
 
-def bucket_blend(
+def bucket_forecasts(
     book: DataFrame, w1: float = 0.6, w2: float = 0.4, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
-    """``(stock_id, time_id, blend)``: ``w1 * RV(wap_level_mean) + w2 * RV(wap_pooled)``.
+    """``(stock_id, time_id, naive, blended)`` from one pass over the book: the RV of
+    ``bucket_volatility``, and ``w1 * RV(wap_level_mean) + w2 * RV(wap_pooled)``. Each is null
+    for a bucket that has no return of its kind.
 
-    Snapshots are dropped where the level-mean return is null; the pooled return is not
+    The blend drops snapshots where the level-mean return is null; the pooled return is not
     used for dropping, and its nulls are skipped by the sum.
     """
-    lp = book.select(
-        *KEYS, "seconds_in_bucket", "seq", chunk_id(chunk_seconds).alias("_chunk"),
-        log_price(prices.wap_level_mean()).alias("lp1"),
-        log_price(prices.wap_pooled()).alias("lp2"),
+    lp = log_prices(book, lp1=prices.wap_level_mean(), lp2=prices.wap_pooled()).select(
+        "*", chunk_id(chunk_seconds).alias("_chunk")
     )
     r = lp.select("*", _chunk_return("lp1").alias("r1"), _chunk_return("lp2").alias("r2"))
     kept_r2 = F.when(F.col("r1").isNotNull(), F.col("r2"))
@@ -204,35 +231,55 @@ def bucket_blend(
         sum_sq(F.col("r1")).alias("s1"),
         sum_sq(kept_r2).alias("s2"),
         F.count("r1").alias("n1"),
+        sum_sq(F.col("r2")).alias("s"),
+        F.count("r2").alias("n"),
         *_edges("lp1"),
         *_edges("lp2"),
     )
     border = chunks.select(
-        *KEYS, "s1", "s2", "n1",
+        *KEYS, "s1", "s2", "n1", "s", "n",
         _border_return("lp1").alias("rb1"),
-        _border_return("lp2").alias("rb2"),
+        _border_return("lp2").alias("rb"),
     )
-    kept_rb2 = F.when(F.col("rb1").isNotNull(), F.col("rb2"))
+    kept_rb2 = F.when(F.col("rb1").isNotNull(), F.col("rb"))
+    ss, n = _rv_totals(border)
     total = border.groupBy(*KEYS).agg(
+        ss.alias("ss"),
+        n.alias("n"),
         (F.coalesce(F.sum("s1"), F.lit(0.0)) + F.coalesce(sum_sq(F.col("rb1")), F.lit(0.0))).alias("s1"),
         (F.coalesce(F.sum("s2"), F.lit(0.0)) + F.coalesce(sum_sq(kept_rb2), F.lit(0.0))).alias("s2"),
         (F.sum("n1") + F.count("rb1")).alias("n1"),
     )
-    return total.where(F.col("n1") > 0).select(
+    blend = F.lit(w1) * F.sqrt("s1") + F.lit(w2) * F.sqrt("s2")
+    return total.select(
         *KEYS,
-        (F.lit(w1) * F.sqrt("s1") + F.lit(w2) * F.sqrt("s2")).alias("blend"),
+        F.when(F.col("n") > 0, F.sqrt("ss")).alias("naive"),
+        F.when(F.col("n1") > 0, blend).alias("blended"),
     )
 
 
-def blended_forecast(book: DataFrame, w1: float = 0.6, w2: float = 0.4) -> DataFrame:
-    """``(row_id, target)`` from ``bucket_blend``."""
+def bucket_blend(
+    book: DataFrame, w1: float = 0.6, w2: float = 0.4, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """``(stock_id, time_id, blend)`` of the buckets that have a blended forecast."""
+    both = bucket_forecasts(book, w1, w2, chunk_seconds)
+    return both.where(F.col("blended").isNotNull()).select(*KEYS, F.col("blended").alias("blend"))
+
+
+def blended_forecast(
+    book: DataFrame, w1: float = 0.6, w2: float = 0.4, column: str = "target"
+) -> DataFrame:
+    """``(row_id, <column>)`` from ``bucket_blend``."""
     return bucket_blend(book, w1, w2).select(
-        prices.row_id().alias("row_id"), F.col("blend").alias("target")
+        prices.row_id().alias("row_id"), F.col("blend").alias(column)
     )
 
 
 def bucket_summaries(
-    book: DataFrame, scope: str = "stock", chunk_seconds: int = CHUNK_SECONDS
+    book: DataFrame,
+    scope: str = "stock",
+    chunk_seconds: int = CHUNK_SECONDS,
+    from_second: int = 0,
 ) -> DataFrame:
     """Stage 1 of the features: one row per bucket with the sums of squares, the mean
     spread and, for ``scope='stock'``, the first and last present level-1 quotes.
@@ -241,9 +288,14 @@ def bucket_summaries(
     be computed and merged without touching stored rows. Rows are windowed per chunk of
     ``chunk_seconds`` seconds; a chunk table carries returns and quote changes across
     chunk borders inside the bucket.
+
+    With ``from_second`` only snapshots from that second on count, each still compared with
+    the snapshot before it; ``in_window`` then tells whether the bucket has any.
     """
     if scope not in ("stock", "bucket"):
         raise ValueError("scope must be 'stock' or 'bucket'")
+    if from_second % chunk_seconds:
+        raise ValueError("from_second must be a multiple of chunk_seconds")
     q = list(QUOTE_CHANGE_COLUMNS)
     derived = book.select(
         *KEYS,
@@ -302,22 +354,34 @@ def bucket_summaries(
         ],
     )
 
+    by_chunk = F.col("_chunk")
+    counts = by_chunk >= F.lit(from_second // chunk_seconds)
+
+    def counted(name: str) -> Column:
+        return F.when(counts, F.col(name)) if from_second else F.col(name)
+
     def total(inner: str, edge: str) -> Column:
-        return F.coalesce(F.sum(inner), F.lit(0.0)) + F.coalesce(sum_sq(F.col(edge)), F.lit(0.0))
+        return F.coalesce(F.sum(counted(inner)), F.lit(0.0)) + F.coalesce(
+            sum_sq(counted(edge)), F.lit(0.0)
+        )
 
-    by_chunk = F.col("_chunk")
     aggs = [
         total("s_r1", "rb1").alias("s_r1"),
-        F.try_divide(F.sum("bas_sum"), F.sum("bas_n")).alias("bas"),
+        F.try_divide(F.sum(counted("bas_sum")), F.sum(counted("bas_n"))).alias("bas"),
         total("s_r2", "rb2").alias("s_r2"),
-        F.sum("s_lpr").alias("s_lpr"),
-        F.sum("s_lsr").alias("s_lsr"),
+        F.sum(counted("s_lpr")).alias("s_lpr"),
+        F.sum(counted("s_lsr")).alias("s_lsr"),
     ]
+    if from_second:
+        aggs.append(F.max(counts).alias("in_window"))
     for c in q:
         aggs.append(total(f"s_{c}", f"qb_{c}").alias(f"s_{c}"))
         if scope == "stock":
+            # The change from earlier buckets falls on the first present quote, which may lie
+            # before the seconds that count.
+            present = F.when(F.col(f"first_{c}").isNotNull(), by_chunk)
             aggs += [
-                F.min_by(F.col(f"first_{c}"), F.when(F.col(f"first_{c}").isNotNull(), by_chunk)).alias(f"first_{c}"),
+                F.min_by(counted(f"first_{c}"), present).alias(f"first_{c}"),
                 F.max_by(F.col(f"last_{c}"), F.when(F.col(f"last_{c}").isNotNull(), by_chunk)).alias(f"last_{c}"),
             ]
     return border.groupBy(*KEYS).agg(*aggs)
@@ -353,6 +417,8 @@ def features_from_summaries(
         }
     else:
         quote = {c: rv(F.col(f"s_{c}")) for c in q}
+    if "in_window" in per_bucket.columns:
+        per_bucket = per_bucket.where("in_window")
 
     out = {
         "log_return1": rv(F.col("s_r1")),
@@ -370,15 +436,17 @@ def bucket_features(
     scope: str = "stock",
     block_size: int = 4096,
     chunk_seconds: int = CHUNK_SECONDS,
+    from_second: int = 0,
 ) -> DataFrame:
     """The nine model features per bucket, ``(stock_id, time_id, *FEATURE_COLUMNS)``.
 
     ``scope='stock'`` lets the four quote-change features run along the stock's whole
     history ordered by ``(time_id, seconds_in_bucket, seq)``, so a bucket's first change
     compares with the last known value of earlier buckets. ``scope='bucket'`` restarts
-    them in every bucket.
+    them in every bucket. ``from_second`` confines them to the bucket's later seconds; buckets
+    without snapshots there are absent.
     """
-    summaries = bucket_summaries(book, scope, chunk_seconds)
+    summaries = bucket_summaries(book, scope, chunk_seconds, from_second)
     if scope == "stock":
         # Stage 2 reads the bucket table twice (inside and across blocks); checkpointing
         # it keeps the snapshot pipeline to a single run.

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.operators.cleaning import clean
+from tickvol.operators.cleaning import clean, placeable_rows
 from tickvol.sources.tables import read_table
 
 
+def placeable_book(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
+    """Placeable snapshots of ``book_<split>``, repeats included, for jobs that remove
+    repeats over fewer columns."""
+    return placeable_rows(read_table(spark, root, f"book_{split}"))
+
+
 def clean_book(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
     """Placeable, replay-free snapshots of ``book_<split>``."""
     return clean(read_table(spark, root, f"book_{split}"))

@@ -33,6 +33,12 @@ def stock_features_bucket_scope(spark: SparkSession, root: str) -> DataFrame:
     return bucket_features(clean_book(spark, root, "train"), scope="bucket")
 
 
+def late_window_features(spark: SparkSession, root: str, window: int = 300) -> DataFrame:
+    """The nine features over the last ``window`` seconds of each training bucket that has
+    snapshots there. ``window`` is a whole number of minutes."""
+    return bucket_features(clean_book(spark, root), from_second=600 - window)
+
+
 def join_labels(label_rows: DataFrame, features: DataFrame) -> DataFrame:
     """Labels left-joined to features; unmatched labels keep null features."""
     return label_rows.select(*KEYS, "target").join(features, KEYS, "left").select(

@@ -9,23 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickvol.functions.prices import row_id
 from tickvol.operators import evaluation, volatility
-from tickvol.plans.common import clean_book, labels, requests
+from tickvol.plans.common import clean_trades, labels, placeable_book, requests
 
 
-def naive_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """``(row_id, target)`` for every training bucket with at least one return."""
-    return volatility.naive_forecast(clean_book(spark, root))
+def naive_forecast(spark: SparkSession, root: str, column: str = "target") -> DataFrame:
+    """``(row_id, <column>)`` for every training bucket with at least one return."""
+    return volatility.naive_forecast(placeable_book(spark, root), column)
 
 
-def blended_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """``(row_id, target)``: 0.6 RV of the level-mean WAP + 0.4 RV of the pooled WAP."""
-    return volatility.blended_forecast(clean_book(spark, root))
+def blended_forecast(spark: SparkSession, root: str, column: str = "target") -> DataFrame:
+    """``(row_id, <column>)``: 0.6 RV of the level-mean WAP + 0.4 RV of the pooled WAP."""
+    return volatility.blended_forecast(placeable_book(spark, root), column=column)
+
+
+def forecast_comparison(
+    spark: SparkSession, root: str, naive: str = "naive", blended: str = "blended"
+) -> DataFrame:
+    """Every label next to both forecasts of its bucket, in columns of the given names; null
+    where a bucket has no such forecast."""
+    forecasts = volatility.bucket_forecasts(placeable_book(spark, root))
+    return labels(spark, root).join(forecasts, ["stock_id", "time_id"], "left").select(
+        row_id().alias("row_id"),
+        "target",
+        F.col("naive").alias(naive),
+        F.col("blended").alias(blended),
+    )
 
 
 def naive_request_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The naive forecast of each requested bucket that has test snapshots with a return."""
-    rv = volatility.bucket_volatility(clean_book(spark, root, "test"))
+    rv = volatility.bucket_volatility(placeable_book(spark, root, "test"))
     return (
         requests(spark, root)
         .select("row_id", "stock_id", "time_id")
@@ -36,41 +51,39 @@ def naive_request_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def naive_forecast_score(spark: SparkSession, root: str) -> DataFrame:
     """``n_matched, n_skipped, rmspe, r2`` of the naive forecast over labelled buckets."""
-    rv = volatility.bucket_volatility(clean_book(spark, root))
+    rv = volatility.bucket_volatility(placeable_book(spark, root))
     pairs = evaluation.matched(labels(spark, root), rv, "rv")
     return evaluation.score(pairs)
 
 
 def blended_forecast_score(spark: SparkSession, root: str) -> DataFrame:
     """``n_matched, n_skipped, rmspe, r2`` of the blended forecast over labelled buckets."""
-    blend = volatility.bucket_blend(clean_book(spark, root))
+    blend = volatility.bucket_blend(placeable_book(spark, root))
     pairs = evaluation.matched(labels(spark, root), blend, "blend")
     return evaluation.score(pairs)
 
 
 def naive_forecast_error_by_stock(spark: SparkSession, root: str) -> DataFrame:
     """Per stock: ``n_matched, n_skipped, rmspe, r2`` of the naive forecast."""
-    rv = volatility.bucket_volatility(clean_book(spark, root))
+    rv = volatility.bucket_volatility(placeable_book(spark, root))
     pairs = evaluation.matched(labels(spark, root), rv, "rv")
     return evaluation.score(pairs, by=["stock_id"])
 
 
 def late_window_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket: RV over the whole bucket and over its last 300 seconds."""
-    return volatility.window_volatility(clean_book(spark, root), from_second=300)
+    return volatility.window_volatility(placeable_book(spark, root), from_second=300)
 
 
 def trade_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket with prints: print count, traded size, orders, VWAP and the
     realized volatility of trade prices."""
-    from tickvol.plans.common import clean_trades
-
     return volatility.trade_volatility(clean_trades(spark, root))
 
 
 def intraday_volatility_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per stock and minute of the bucket: how volatile that minute is across buckets."""
-    return volatility.intraday_profile(clean_book(spark, root))
+    return volatility.intraday_profile(placeable_book(spark, root))
 
 
 def stock_volatility_persistence(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +92,7 @@ def stock_volatility_persistence(spark: SparkSession, root: str) -> DataFrame:
 
     The correlation is null if either side has a single value; such stocks have no rank.
     """
-    rv = volatility.bucket_volatility(clean_book(spark, root))
+    rv = volatility.bucket_volatility(placeable_book(spark, root))
     pairs = labels(spark, root).join(rv, ["stock_id", "time_id"])
     varies = (F.min("rv") < F.max("rv")) & (F.min("target") < F.max("target"))
     by_stock = pairs.groupBy("stock_id").agg(
@@ -95,7 +108,7 @@ def stock_volatility_persistence(spark: SparkSession, root: str) -> DataFrame:
 
 def market_relative_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Each training bucket's volatility next to the mean over all stocks in its time_id."""
-    rv = volatility.bucket_volatility(clean_book(spark, root)).select(
+    rv = volatility.bucket_volatility(placeable_book(spark, root)).select(
         "stock_id", "time_id", F.col("rv").alias("realized_volatility")
     )
     market = Window.partitionBy("time_id")  # one row per stock

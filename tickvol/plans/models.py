@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickvol.functions.metrics import score_columns
 from tickvol.operators.ordering import ordered_holdout as split_holdout
 from tickvol.operators.volatility import bucket_volatility
-from tickvol.plans.common import clean_book, labels
+from tickvol.plans.common import clean_trades, labels, placeable_book
 from tickvol.plans.features import fill_missing, scoring_set, training_set
 from tickvol.session import checkpointed, shared_dir
 from tickvol.sources.reuse import fingerprint
@@ -129,7 +129,7 @@ def naive_holdout_rows(spark: SparkSession, root: str) -> DataFrame:
     """Holdout labels with the naive forecast of their bucket (null when it has none)."""
     hold = ordered_holdout(spark, root).where(F.col("part") == "holdout")
     lab = labels(spark, root).select(*KEYS, "target")
-    rv = bucket_volatility(clean_book(spark, root)).select(*KEYS, F.col("rv").alias("prediction"))
+    rv = bucket_volatility(placeable_book(spark, root)).select(*KEYS, F.col("rv").alias("prediction"))
     return hold.join(lab, KEYS, "inner").join(rv, KEYS, "left")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.operators import profiles, stats, volatility
-from tickvol.operators.cleaning import is_placeable
-from tickvol.plans.common import clean_book, clean_trades, labels, requests
+from tickvol.operators.cleaning import distinct_rows, is_placeable, placeable_rows
+from tickvol.operators.trades import bucket_turnover as turnover
+from tickvol.operators.trades import quotes_in_force
+from tickvol.plans.common import clean_book, clean_trades, labels, placeable_book, requests
 from tickvol.plans.features import stock_features
 from tickvol.sources.schemas import FEATURE_COLUMNS, SCHEMAS
 from tickvol.sources.tables import read_table
@@ -99,12 +101,20 @@ def distinct_stocks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _distinct_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The four prices of each distinct snapshot; the sizes stay out of the shuffle, since
+    rows with equal ``seq`` are copies."""
+    prices = [f"{side}_price{level}" for side in ("bid", "ask") for level in (1, 2)]
+    book = placeable_book(spark, root)
+    return distinct_rows(book.select(*KEYS, "seconds_in_bucket", "seq", *prices))
+
+
 def book_price_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats.book_price_stats(clean_book(spark, root))
+    return stats.book_price_stats(_distinct_prices(spark, root))
 
 
 def book_price_stats_approx(spark: SparkSession, root: str) -> DataFrame:
-    return stats.book_price_stats(clean_book(spark, root), approx=True)
+    return stats.book_price_stats(_distinct_prices(spark, root), approx=True)
 
 
 def trade_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -124,11 +134,11 @@ def target_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_volatility_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stats.volatility_summary(volatility.bucket_volatility(clean_book(spark, root)))
+    return stats.volatility_summary(volatility.bucket_volatility(placeable_book(spark, root)))
 
 
 def stock_volatility_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return stats.volatility_quantiles_approx(volatility.bucket_volatility(clean_book(spark, root)))
+    return stats.volatility_quantiles_approx(volatility.bucket_volatility(placeable_book(spark, root)))
 
 
 def bucket_features_with_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -141,20 +151,14 @@ def bucket_features_with_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_quote_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Each training print with the level-1 quote in force when it traded."""
-    from tickvol.operators.trades import quotes_in_force
-
-    from tickvol.operators.cleaning import placeable_rows
-
     return quotes_in_force(
         clean_trades(spark, root),
         clean_book(spark, root),
         placeable_rows(read_table(spark, root, "trade_train")),
-        placeable_rows(read_table(spark, root, "book_train")),
+        placeable_book(spark, root),
     )
 
 
 def bucket_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket: traded size against quoted level-1 depth."""
-    from tickvol.operators.trades import bucket_turnover as turnover
-
     return turnover(clean_trades(spark, root), clean_book(spark, root))

@@ -126,6 +126,15 @@ def reference_sql() -> dict[str, str]:
         "intraday_volatility_profile": load(
             "intraday_volatility_profile", clean=_clean("book_train")
         ),
+        "late_window_features": load(
+            "late_window_features",
+            prices=prices,
+            returns=load("snapshot_returns", prices=prices, clean=_clean("book_train")),
+        ),
+        "forecast_comparison": load(
+            "forecast_comparison", naive=naive, blended=load("blended_forecast")
+        ),
+        "book_by_second": load("book_by_second", clean=_clean("book_train")),
         "ingest_requests": load("ingest_requests"),
         "feature_table_reuse": load("feature_table_reuse", train=feats, test=feats_test),
         "feature_drift_by_split": load(
