@@ -11,9 +11,10 @@ from tests.golden import GOLDEN_ROWS, golden_book
 from tickvol.operators import volatility
 from tickvol.operators.cleaning import clean
 from tickvol.plans import features, models
-from tickvol.plans.upserts import FeatureStore, NaiveForecastStore, TrainingSetStore
+from tickvol.plans.upserts import FeatureStore, NaiveForecastStore, ReceivedRows, TrainingSetStore
 from tickvol.sources import ingest
 from tickvol.sources.reuse import reuse_or_build
+from tickvol.sources.schemas import BOOK_SCHEMA
 from tickvol.sources.storage import VersionedTable
 from tickvol.sources.tables import read_parquet, with_stock_id
 
@@ -142,8 +143,6 @@ def test_rejects_reason_null_key_wins(spark):
         (1, 1, 700, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, 1, 2),
         (1, 1, None, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, 1, 3),
     ]
-    from tickvol.sources.schemas import BOOK_SCHEMA
-
     raw = spark.createDataFrame(rows, BOOK_SCHEMA).withColumn("split", F.lit("train"))
     got = {r.seq: r.reason for r in ingest.snapshot_rejects(raw).collect()}
     assert got == {1: "null_key", 2: "second_out_of_range", 3: "null_key"}
@@ -167,3 +166,49 @@ def test_constant_stock_id_for_unpartitioned_rows(spark):
     df = spark.createDataFrame([(5, 1, 1.0)], "time_id int, seconds_in_bucket int, price double")
     out = with_stock_id(df, 3)
     assert dict(out.dtypes)["stock_id"] == "int" and out.first().stock_id == 3
+
+
+def test_csv_files_with_other_orders_and_bad_lines(spark):
+    from tickvol.sources.tables import read_table
+
+    folder = fresh_dir()
+    # Made-up files: two column orders, a bad number, a missing field and a surplus one.
+    os.mkdir(f"{folder}/train_targets.csv")
+    with open(f"{folder}/train_targets.csv/a.csv", "w") as fh:
+        fh.write("target,time_id,stock_id\n0.1,7,3\nhigh,8,3\n\n0.0,9,3\n")
+    with open(f"{folder}/train_targets.csv/b.csv", "w") as fh:
+        fh.write("stock_id,time_id,target\n4,7,0.30000000000000004\n4,7,0.30000000000000004\n4,8\n4,9,1,2\n")
+    with open(f"{folder}/test_requests.csv", "w") as fh:
+        fh.write("row_id,stock_id,time_id\n1-2,1,2\n1-3,1,\n")
+    out = ingest.labels_and_requests_csv(spark, folder, f"{folder}/rejects")
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        ("test", 1, 2, None, "1-2"),
+        ("train", 3, 7, 0.1, None),
+        ("train", 3, 9, 0.0, None),
+        ("train", 4, 7, 0.30000000000000004, None),
+    ]
+    rejects = VersionedTable(spark, f"{folder}/rejects").read()
+    assert {r.line for r in rejects.collect()} == {"high,8,3", "4,8", "4,9,1,2", "1-3,1,"}
+    # Jobs take the files in place of the tables.
+    assert read_table(spark, folder, "train_targets").count() == 4
+
+
+def test_received_rows_are_stored_in_few_files_and_read_as_one_table(spark):
+    received = ReceivedRows(spark, fresh_dir(), BOOK_SCHEMA)
+    book = golden_book(spark).repartition(8)
+    for _ in range(3):
+        rows, touched = received.add(book)
+    partitions = book.select("stock_id").distinct().count()
+    stored = [f for _, _, names in os.walk(received.log.base) for f in names if f.endswith(".parquet")]
+    assert len(stored) <= 3 * 2 * partitions
+    assert rows.count() == 3 * book.count() and touched.count() == book.select("stock_id", "time_id").distinct().count()
+
+
+def test_old_versions_are_freed_but_not_those_of_others(spark):
+    base = fresh_dir()
+    VersionedTable(spark, base).commit(spark.range(1))
+    table = VersionedTable(spark, base, keep=2)
+    for n in range(2, 6):
+        table.commit(spark.range(n))
+    assert sorted(os.listdir(f"{base}/versions")) == ["00000001", "00000004", "00000005"]
+    assert table.read().count() == 5

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from tickvol.functions.metrics import score_columns
 from tickvol.operators.ordering import ordered_holdout as split_holdout
 from tickvol.operators.volatility import bucket_volatility
-from tickvol.plans.common import clean_trades, labels, placeable_book
+from tickvol.plans.common import labels, placeable_book
 from tickvol.plans.features import fill_missing, scoring_set, training_set
 from tickvol.session import checkpointed, shared_dir
 from tickvol.sources.reuse import fingerprint
 from tickvol.sources.schemas import FEATURE_COLUMNS
 from tickvol.sources.storage import VersionedTable
-from tickvol.sources.tables import table_path
+from tickvol.sources.tables import source_path
 
 KEYS = ["stock_id", "time_id"]
 
@@ -44,12 +44,12 @@ _splits: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def _inputs(spark: SparkSession, root: str) -> str:
-    return fingerprint(spark, [table_path(root, t) for t in ("book_train", "train_targets")], {})
+    return fingerprint(spark, [source_path(spark, root, t) for t in ("book_train", "train_targets")], {})
 
 
-def pipeline(preset: str) -> Pipeline:
-    """Assemble the nine filled features in model order, then boost."""
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
+def pipeline(preset: str, inputs: tuple[str, ...] = FEATURE_COLUMNS) -> Pipeline:
+    """Assemble the filled features (the nine of a bucket by default) in order, then boost."""
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="target",

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickvol.functions.prices import row_id
 from tickvol.operators.cleaning import clean, placeable_rows
@@ -26,13 +27,14 @@ from tickvol.operators.volatility import (
     features_from_summaries,
 )
 from tickvol.plans.features import join_labels
+from tickvol.session import checkpointed
 from tickvol.sources.schemas import BOOK_COLUMNS, BOOK_SCHEMA, FEATURE_COLUMNS
 from tickvol.sources.storage import AppendLog, VersionedTable
 
 KEYS = ["stock_id", "time_id"]
 
 
-def _replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+def replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
     """Rows of ``current`` whose key was not touched, plus ``fresh``."""
     if current is None:
         return fresh
@@ -40,39 +42,47 @@ def _replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFram
 
 
 TIME_BLOCK = 1024
+KEPT_VERSIONS = 5
 
 
 def _time_block() -> F.Column:
     return F.floor(F.col("time_id") / F.lit(TIME_BLOCK)).cast("int").alias("_tblock")
 
 
-class NaiveForecastStore:
-    """The naive forecast table, updated per load of snapshots.
+class ReceivedRows:
+    """Every placeable row received so far, in a log partitioned by stock and block of
+    time_ids. Rows of a bucket may arrive in any order, late or repeated."""
+
+    def __init__(self, spark: SparkSession, base: str, schema: StructType):
+        self.columns = schema.names
+        self.log = AppendLog(
+            spark, base, StructType([*schema, StructField("_tblock", IntegerType())]),
+            ["stock_id", "_tblock"], ["time_id"],
+        )
+
+    def add(self, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a load; returns all rows of the buckets it touches, repeats included, and
+        the keys of these buckets. Only their partitions are read back."""
+        stored = self.log.append(placeable_rows(load.select(self.columns)).select("*", _time_block()))
+        touched = stored.select("stock_id", "_tblock", "time_id").distinct()
+        rows = self.log.read().join(touched, touched.columns, "left_semi").select(self.columns)
+        return rows, touched.select(*KEYS)
 
-    Received rows are kept in an append log partitioned by stock and block of time_ids;
-    a load reads back only the partitions holding the buckets it touched.
-    """
+
+class NaiveForecastStore:
+    """The naive forecast table, updated per load of snapshots."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.rows = AppendLog(spark, f"{base}/rows", BOOK_SCHEMA, ["stock_id", "_tblock"])
-        self.table = VersionedTable(spark, f"{base}/forecast")
+        self.rows = ReceivedRows(spark, f"{base}/rows", BOOK_SCHEMA)
+        self.table = VersionedTable(spark, f"{base}/forecast", KEPT_VERSIONS)
 
     def merge(self, load: DataFrame) -> DataFrame:
-        new = placeable_rows(load.select(*BOOK_COLUMNS))
-        self.rows.append(new.select("*", _time_block()))
-        touched_keys = new.select(*KEYS).distinct()
-        blocks = touched_keys.select("stock_id", _time_block(), "time_id")
-        touched = (
-            self.rows.read()
-            .join(blocks, ["stock_id", "_tblock", "time_id"], "left_semi")
-            .select(*BOOK_COLUMNS)
-        )
-        fresh = bucket_volatility(clean(touched)).select(
+        rows, touched = self.rows.add(load)
+        fresh = bucket_volatility(rows).select(
             *KEYS, row_id().alias("row_id"), F.col("rv").alias("target")
         )
-        merged = _replace_keys(self.table.read(), fresh, touched_keys)
-        self.table.commit(merged, {"rows": self.rows.committed()})
+        self.table.commit(replace_keys(self.table.read(), fresh, touched))
         return self.read()
 
     def read(self) -> DataFrame:
@@ -88,19 +98,17 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, base: str, block_size: int = 4096):
         self.spark = spark
         self.block_size = block_size
-        self.summaries = VersionedTable(spark, f"{base}/summaries")
-        self.table = VersionedTable(spark, f"{base}/features")
+        self.summaries = VersionedTable(spark, f"{base}/summaries", KEPT_VERSIONS)
+        self.table = VersionedTable(spark, f"{base}/features", KEPT_VERSIONS)
 
-    def merge(self, load: DataFrame, epoch: int | None = None) -> DataFrame:
-        """Merge a load of whole buckets; ``epoch`` tags the versions of a stream batch."""
-        fresh = bucket_summaries(clean(load.select(*BOOK_COLUMNS)), "stock")
-        merged = _replace_keys(self.summaries.read(), fresh, fresh.select(*KEYS))
+    def merge(self, load: DataFrame) -> DataFrame:
+        """Merge a load of whole buckets."""
+        # Used for its rows and for its keys: the checkpoint has the snapshots read once.
+        fresh = checkpointed(self.spark, bucket_summaries(clean(load.select(*BOOK_COLUMNS)), "stock"))
+        merged = replace_keys(self.summaries.read(), fresh, fresh.select(*KEYS))
         self.summaries.commit(merged)
         features = features_from_summaries(self.summaries.read(), "stock", self.block_size)
-        meta = {"summaries": self.summaries.current_version()}
-        if epoch is not None:
-            meta["epoch"] = epoch
-        self.table.commit(features, meta)
+        self.table.commit(features, {"summaries": self.summaries.current_version()})
         return self.read()
 
     def read(self) -> DataFrame:
@@ -116,14 +124,14 @@ class TrainingSetStore:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.table = VersionedTable(spark, f"{base}/training_set")
+        self.table = VersionedTable(spark, f"{base}/training_set", KEPT_VERSIONS)
 
     def merge(self, load: DataFrame, features: DataFrame) -> DataFrame:
         labels = load.where(
             F.col("stock_id").isNotNull() & F.col("time_id").isNotNull() & F.col("target").isNotNull()
         ).select(*KEYS, "target").distinct()
         fresh = join_labels(labels, features)
-        merged = _replace_keys(self.table.read(), fresh, labels.select(*KEYS))
+        merged = replace_keys(self.table.read(), fresh, labels.select(*KEYS))
         self.table.commit(merged)
         return self.read()
 

@@ -19,7 +19,7 @@ from tickvol.operators.cleaning import clean, rejected_rows
 from tickvol.session import shared_dir
 from tickvol.sources.schemas import BOOK_COLUMNS, TRADE_COLUMNS
 from tickvol.sources.storage import VersionedTable
-from tickvol.sources.tables import read_table
+from tickvol.sources.tables import CSV_TABLES, csv_lines, is_readable, read_table
 
 SPLITS = ("train", "test")
 
@@ -134,6 +134,41 @@ def ingest_targets(spark: SparkSession, root: str, base: str | None = None) -> D
     )
 
 
+def labels_and_requests_csv(
+    spark: SparkSession, root: str, rejects_base: str | None = None
+) -> DataFrame:
+    """Distinct labels (split 'train') and requests ('test') from the CSV files
+    ``train_targets.csv`` and ``test_requests.csv`` under ``root``.
+
+    Lines with a missing or unreadable field are published to ``rejects_base`` with their
+    text instead.
+    """
+    lines = {name: csv_lines(spark, f"{root}/{name}.csv", name) for name in CSV_TABLES}
+    unreadable = [
+        rows.where(~is_readable(name)).select(F.lit(name).alias("table_name"), "line")
+        for name, rows in lines.items()
+    ]
+    publish(
+        spark,
+        reduce(DataFrame.unionByName, unreadable),
+        rejects_base or table_dir(spark, "csv_rejects"),
+        {"source": root, "job": "labels_and_requests_csv"},
+    )
+    labels, requests = [rows.where(is_readable(name)) for name, rows in lines.items()]
+    return (
+        labels.select(
+            F.lit("train").alias("split"), "stock_id", "time_id", "target",
+            F.lit(None).cast("string").alias("row_id"),
+        )
+        .union(
+            requests.select(
+                F.lit("test"), "stock_id", "time_id", F.lit(None).cast("double"), "row_id"
+            )
+        )
+        .distinct()
+    )
+
+
 def request_problem():
     """Why a request row is rejected, or null when it is valid."""
     present = (

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 
@@ -56,6 +57,10 @@ class Files:
         finally:
             stream.close()
 
+    def delete(self, path: str) -> None:
+        fs, p = self._path(path)
+        fs.delete(p, True)
+
     def file_signature(self, path: str) -> list[tuple[str, int, int]]:
         """``(path, length, modification time)`` of every data file below ``path``."""
         fs, p = self._path(path)
@@ -73,10 +78,18 @@ class Files:
 
 
 class VersionedTable:
-    """A Parquet table published in numbered, atomically committed versions."""
+    """A Parquet table published in numbered, atomically committed versions.
+
+    With ``keep``, a commit also frees older versions that this object wrote, except the
+    latest ``keep``, which others may still be reading. Versions from elsewhere stay.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep must be at least 2: a new version is made from the last one")
         self.spark = spark
+        self.keep = keep
+        self._written: list[str] = []
         self.base = base.rstrip("/")
         self.files = Files(spark)
 
@@ -153,65 +166,54 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.publish_dir(path, metadata)
+        self._written.append(path)
+        while self.keep and len(self._written) > self.keep:
+            self.files.delete(self._written.pop(0))
         return version
 
 
 class AppendLog:
-    """An append-only Parquet table of committed segments, ``<base>/segments/<n>/``.
+    """An append-only Parquet table of committed segments, ``<base>/segment=<n>/``.
 
     Used to keep every row received so far; repeated rows are removed when read, so
-    appending the same load twice changes nothing downstream. With ``partition_by`` each
-    segment is partitioned on those columns, so a join on them reads only the partitions
-    it needs (dynamic partition pruning).
+    appending the same load twice changes nothing downstream. Segments are partitioned on
+    ``partition_by``, so a join on these columns reads only the partitions it needs (dynamic
+    partition pruning). Rows are range-partitioned on them and ``cluster_by`` first: a
+    segment then has a few files per partition, and a very large partition is split.
     """
 
-    def __init__(self, spark: SparkSession, base: str, schema, partition_by: list[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, base: str, schema: StructType, partition_by: list[str],
+        cluster_by: list[str] | None = None,
+    ):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.partition_by = partition_by
+        self.cluster_by = [*partition_by, *(cluster_by or [])]
         self.schema = schema
-        self.partition_by = partition_by or []
         self.files = Files(spark)
 
-    def _segments_dir(self) -> str:
-        return f"{self.base}/segments"
+    def _numbers(self) -> list[int]:
+        names = self.files.list_names(self.base)
+        return sorted(int(n[8:]) for n in names if n.startswith("segment=") and n[8:].isdigit())
 
     def committed(self) -> list[str]:
-        names = sorted(n for n in self.files.list_names(self._segments_dir()) if n.isdigit())
-        out = []
-        for n in names:
-            path = f"{self._segments_dir()}/{n}"
-            if self.files.exists(f"{path}/{MARKER}"):
-                out.append(path)
-        return out
-
-    def append(self, df: DataFrame, metadata: dict | None = None) -> str:
-        names = [n for n in self.files.list_names(self._segments_dir()) if n.isdigit()]
-        number = max((int(n) for n in names), default=0) + 1
-        path = f"{self._segments_dir()}/{number:08d}"
-        writer = df.write.mode("error")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        self.files.write_text(f"{path}/{MARKER}", json.dumps(metadata or {}, sort_keys=True))
-        return path
+        paths = [f"{self.base}/segment={n}" for n in self._numbers()]
+        return [path for path in paths if self.files.exists(f"{path}/{MARKER}")]
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the next segment and return its rows as stored."""
+        path = f"{self.base}/segment={max(self._numbers(), default=0) + 1}"
+        rows = df.repartitionByRange(*self.cluster_by)
+        rows.write.mode("error").partitionBy(*self.partition_by).parquet(path)
+        self.files.write_text(f"{path}/{MARKER}", "")
+        return self._read([path])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.base)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def read(self) -> DataFrame:
-        """All committed rows; partition columns come back after the schema's columns."""
+        """All committed rows, as one table whatever the number of segments."""
         paths = self.committed()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        if not self.partition_by:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        from pyspark.sql import functions as F
-
-        extra = [c for c in self.partition_by if c not in self.schema.names]
-        parts = [
-            self.spark.read.parquet(p).select(
-                *[F.col(f.name).cast(f.dataType) for f in self.schema], *extra
-            )
-            for p in paths
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return self._read(paths) if paths else self.spark.createDataFrame([], self.schema)

@@ -7,15 +7,10 @@ stream restarts where it left off without losing or repeating rows.
 * ``ingest_book_stream`` drops replays across batches with streaming de-duplication on
   ``(split, seq)`` and appends to a file sink partitioned by split and stock, whose commit
   log gives exactly-once output; unplaceable rows go to a quarantine sink.
-* The other jobs keep, per bucket, the set of distinct rows received so far in the state
-  store (rows of a bucket may arrive in any order, late or repeated), and in each
-  micro-batch recompute the touched buckets with the batch functions and merge them into a
-  versioned result table. The merge replaces whole keys, so replaying a micro-batch after
-  a failure gives the same table. A replayed batch is always read in full, which the state
-  store needs in order to commit it.
-
-Per-bucket state grows with the data; for large streams run with the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).
+* The other jobs append each micro-batch to a log of received rows, recompute the buckets it
+  touches from that log with the batch functions, and merge them into a versioned result
+  table. They hold no rows in stream state. The merge replaces whole keys and repeated rows
+  count once, so replaying a micro-batch after a failure gives the same table.
 """
 
 from __future__ import annotations
@@ -27,17 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickvol.functions.prices import row_id
-from tickvol.operators.cleaning import is_placeable, placeable_rows, reject_reason
+from tickvol.operators.cleaning import clean, is_placeable, reject_reason
 from tickvol.operators.stats import trade_stats
-from tickvol.operators.volatility import bucket_volatility
 from tickvol.plans.features import join_requests
 from tickvol.plans.models import score
-from tickvol.plans.upserts import FeatureStore
+from tickvol.plans.upserts import (
+    KEPT_VERSIONS,
+    FeatureStore,
+    NaiveForecastStore,
+    ReceivedRows,
+    replace_keys,
+)
 from tickvol.sources.schemas import (
     BOOK_COLUMNS,
     BOOK_SCHEMA,
-    TRADE_COLUMNS,
     TRADE_SCHEMA,
 )
 from tickvol.sources.storage import VersionedTable
@@ -121,48 +119,16 @@ def ingest_book_stream(
     return spark.read.schema(schema).parquet(f"{base}/snapshots").select(schema.names)
 
 
-def bucket_row_sets(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Streaming aggregate: per bucket, the set of distinct placeable rows so far."""
-    return (
-        placeable_rows(rows)
-        .groupBy(*KEYS)
-        .agg(F.collect_set(F.struct(*columns)).alias("rows"))
-    )
-
-
-def _foreach_bucket_batch(
-    spark: SparkSession,
-    rows: DataFrame,
-    columns: tuple[str, ...],
-    checkpoint: str,
-    handle: Callable[[DataFrame, DataFrame, int], None],
-    available_now: bool,
+def _each_batch(
+    rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], available_now: bool
 ):
-    """Run ``handle(snapshot_rows, touched_keys, epoch)`` for every micro-batch."""
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            snap = batch.select(F.explode("rows").alias("r")).select("r.*")
-            handle(snap, batch.select(*KEYS), epoch)
-        finally:
-            batch.unpersist()
-
-    writer = (
-        bucket_row_sets(rows, columns)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
+    """Run ``handle(batch)`` for every micro-batch."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: handle(batch)
     )
     return _run(writer, available_now)
 
 
-def _replace(table: VersionedTable, fresh: DataFrame, touched: DataFrame, epoch: int) -> None:
-    current = table.read()
-    merged = fresh if current is None else current.join(touched, KEYS, "left_anti").unionByName(fresh)
-    table.commit(merged, {"epoch": epoch})
-
-
 def naive_forecast_stream(
     spark: SparkSession,
     source: str,
@@ -171,23 +137,11 @@ def naive_forecast_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The naive forecast per bucket, kept current in ``<base>/forecast``."""
-    table = VersionedTable(spark, f"{base}/forecast")
-
-    def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        fresh = bucket_volatility(snap).select(
-            *KEYS, row_id().alias("row_id"), F.col("rv").alias("target")
-        )
-        _replace(table, fresh, touched, epoch)
-
+    """The naive forecast per bucket, kept current in a ``NaiveForecastStore`` at ``base``."""
+    store = NaiveForecastStore(spark, base)
     rows = file_stream(spark, source, BOOK_SCHEMA, max_files_per_trigger)
-    q = _foreach_bucket_batch(spark, rows, BOOK_COLUMNS, checkpoint, handle, available_now)
-    if not available_now:
-        return q
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], "row_id string, target double")
-    return stored.select("row_id", "target")
+    q = _each_batch(rows, checkpoint, store.merge, available_now)
+    return store.read() if available_now else q
 
 
 def stock_features_stream(
@@ -199,16 +153,11 @@ def stock_features_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The nine bucket features, kept current in a ``FeatureStore`` at ``base``."""
+    received = ReceivedRows(spark, f"{base}/rows", BOOK_SCHEMA)
     store = FeatureStore(spark, base)
-
-    def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        store.merge(snap, epoch=epoch)
-
     rows = file_stream(spark, source, BOOK_SCHEMA, max_files_per_trigger)
-    q = _foreach_bucket_batch(spark, rows, BOOK_COLUMNS, checkpoint, handle, available_now)
-    if not available_now:
-        return q
-    return store.read()
+    q = _each_batch(rows, checkpoint, lambda b: store.merge(received.add(b)[0]), available_now)
+    return store.read() if available_now else q
 
 
 def trade_stats_stream(
@@ -220,19 +169,19 @@ def trade_stats_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The fourteen per-bucket trade statistics, kept current in ``<base>/trade_stats``."""
-    table = VersionedTable(spark, f"{base}/trade_stats")
+    received = ReceivedRows(spark, f"{base}/rows", TRADE_SCHEMA)
+    table = VersionedTable(spark, f"{base}/trade_stats", KEPT_VERSIONS)
 
-    def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        _replace(table, trade_stats(snap), touched, epoch)
+    def merge(batch: DataFrame) -> None:
+        prints, touched = received.add(batch)
+        table.commit(replace_keys(table.read(), trade_stats(clean(prints)), touched))
 
     rows = file_stream(spark, source, TRADE_SCHEMA, max_files_per_trigger)
-    q = _foreach_bucket_batch(spark, rows, TRADE_COLUMNS, checkpoint, handle, available_now)
+    q = _each_batch(rows, checkpoint, merge, available_now)
     if not available_now:
         return q
     stored = table.read()
-    if stored is None:
-        return trade_stats(spark.createDataFrame([], TRADE_SCHEMA))
-    return stored
+    return trade_stats(spark.createDataFrame([], TRADE_SCHEMA)) if stored is None else stored
 
 
 def request_scoring_stream(
@@ -248,16 +197,15 @@ def request_scoring_stream(
     """Predictions for every request, recomputed as test snapshots arrive, in
     ``<base>/predictions``. ``requests`` holds distinct ``(row_id, stock_id, time_id)``."""
     model = PipelineModel.load(model_dir)
+    received = ReceivedRows(spark, f"{base}/rows", BOOK_SCHEMA)
     store = FeatureStore(spark, f"{base}/features")
-    table = VersionedTable(spark, f"{base}/predictions")
+    table = VersionedTable(spark, f"{base}/predictions", KEPT_VERSIONS)
 
-    def handle(snap: DataFrame, touched: DataFrame, epoch: int) -> None:
-        store.merge(snap, epoch=epoch)
-        preds = score(model, join_requests(requests, store.read()))
-        table.commit(preds, {"epoch": epoch})
+    def merge(batch: DataFrame) -> None:
+        table.commit(score(model, join_requests(requests, store.merge(received.add(batch)[0]))))
 
     rows = file_stream(spark, source, BOOK_SCHEMA, max_files_per_trigger)
-    q = _foreach_bucket_batch(spark, rows, BOOK_COLUMNS, checkpoint, handle, available_now)
+    q = _each_batch(rows, checkpoint, merge, available_now)
     if not available_now:
         return q
     stored = table.read()
