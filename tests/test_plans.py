@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tickvol.operators.cleaning import rejected_rows
 from tickvol.plans import features, forecasts, reports, snapshots
+from tickvol.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -81,3 +83,45 @@ def test_snapshot_windows_are_partitioned_by_chunk(spark, data_dir, job):
     snapshot_windows = [s for s in specs if "seconds_in_bucket" in s]
     assert snapshot_windows
     assert all("_chunk#" in s.split("seconds_in_bucket")[0] for s in snapshot_windows), snapshot_windows
+
+
+def _scans(text: str, table: str) -> int:
+    return len(re.findall(rf"\(\d+\) Scan parquet[^(]*?Location: [^\n]*{table}", text, flags=re.S))
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (forecasts.naive_forecast, 5),
+        (forecasts.blended_forecast, 6),
+        (reports.book_price_stats, 8),
+    ],
+)
+def test_first_exchange_carries_only_needed_columns(spark, data_dir, job, columns):
+    text = plan(job(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[-1]
+    widths = re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]", text)
+    assert int(widths[0]) == columns, widths
+
+
+def test_bucket_volatility_comes_with_the_chunk_table(spark, data_dir):
+    text = plan(snapshots.book_returns_with_rv(spark, f"{data_dir}/sf0.001"))
+    assert _scans(text, "book_train") == 2
+
+
+def test_trades_are_read_once(spark, data_dir):
+    text = plan(forecasts.trade_volatility(spark, f"{data_dir}/sf0.001"))
+    assert _scans(text, "trade_train") == 1
+
+
+def test_latest_values_are_kept_without_sorting_all_rows(spark, data_dir):
+    text = plan(snapshots.book_returns(spark, f"{data_dir}/sf0.001"))
+    latest = [line for line in text.splitlines() if "partial_max_by" in line]
+    assert latest
+    assert re.search(r"HashAggregate\nInput[^\n]*\nKeys[^\n]*\nFunctions[^\n]*partial_max_by", text)
+    assert "SortAggregate" not in text
+
+
+def test_reject_filter_reaches_the_scan(spark, data_dir):
+    raw = read_table(spark, f"{data_dir}/sf0.001", "book_train")
+    pushed = re.search(r"PushedFilters: \[([^\n]*)", plan(rejected_rows(raw))).group(1)
+    assert "LessThan(seconds_in_bucket,0)" in pushed and "IsNull(stock_id)" in pushed

@@ -34,9 +34,10 @@ FEATURE_SETS = {
 }
 
 
-def _together(fits: list[Callable[[], PipelineModel]]) -> list[PipelineModel]:
-    with ThreadPoolExecutor(len(fits)) as pool:
-        return [f.result() for f in [pool.submit(inheritable_thread_target(fit)) for fit in fits]]
+def _together(spark: SparkSession, fits: list[Callable[[], PipelineModel]]) -> list[PipelineModel]:
+    started = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(fits))) as pool:
+        return [f.result() for f in [pool.submit(started(fit)) for fit in fits]]
 
 
 def time_folds(spark: SparkSession, rows: DataFrame, folds: int = 5) -> DataFrame:
@@ -60,8 +61,8 @@ def cross_validated_metrics(spark: SparkSession, root: str, folds: int = 5) -> D
     sizes = dict(rows.groupBy("fold").count().collect())
     parts = sorted(sizes) if len(sizes) > 1 else []
     models = _together(
-        [lambda k=k: pipeline("shallow").fit(rows.where(F.col("fold") != k)) for k in parts]
-    ) if parts else []
+        spark, [lambda k=k: pipeline("shallow").fit(rows.where(F.col("fold") != k)) for k in parts]
+    )
     scored = [
         model.transform(rows.where(F.col("fold") == k)).select("fold", "time_id", "target", "prediction")
         for k, model in zip(parts, models, strict=True)
@@ -98,10 +99,11 @@ def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
     train, hold = (rows.where(F.col("part") == p) for p in ("train", "holdout"))
     wider = [name for name in FEATURE_SETS if name != "book"]
     models = _together(
+        spark,
         [
             lambda: fitted_model(spark, root, "shallow"),
             *[lambda name=name: pipeline("shallow", FEATURE_SETS[name]).fit(train) for name in wider],
-        ]
+        ],
     )
     n_train = train.count()
     return reduce(
