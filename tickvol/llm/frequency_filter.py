@@ -11,9 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BITS_PER_ENTRY = 8
+BITS_PER_ENTRY = 9
 HASHES = 5
 _GROWTH = 1.25
+_STEP = 1 << 15  # keys that are looked up at once
 
 
 def _scale() -> np.ndarray:
@@ -35,41 +36,50 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _positions(keys: np.ndarray, level: int, bits: np.ndarray):
-    """Bit positions of 32-bit keys at a level among under 2**32 ``bits``, one array per hash
-    function."""
-    h = mixed(keys.astype(np.uint64) | np.uint64(level << 32))
-    first, second = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32) | np.uint64(1)
+def _masks() -> np.ndarray:
+    """``HASHES`` bits of a 64-bit word for each value of 16 bits of a hash."""
+    h = mixed(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
+    out = np.zeros(1 << 16, np.uint64)
     for i in range(HASHES):
-        yield ((first + np.uint64(i) * second) & np.uint64(0xFFFFFFFF)) * bits >> np.uint64(32)
+        out |= np.uint64(1) << (h >> np.uint64(6 * i) & np.uint64(63))
+    return out
+
+
+MASKS = _masks()
+
+
+def _places(keys: np.ndarray, level: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For 32-bit keys at a level, the word among under 2**32 ``words`` and its bits."""
+    h = mixed(keys.astype(np.uint64) | np.uint64(level << 32))
+    at = (h >> np.uint64(32)) * words >> np.uint64(32)
+    return at.astype(np.int64), MASKS[h & np.uint64(0xFFFF)]
 
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Filter over distinct 32-bit keys with their counts, as packed bits."""
+    """Filter over distinct 32-bit keys with their counts, as 64-bit words. All bits of an entry
+    lie in one word, so that a probe reads memory once."""
     levels = np.searchsorted(LEVELS, counts, "right")
-    bits = max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
-    flags = np.zeros(bits, bool)
+    words = np.zeros(max(1, -(-int(levels.sum()) * BITS_PER_ENTRY // 64)), np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(keys[levels >= level], level, np.uint64(bits)):
-            flags[at] = True
-    return np.packbits(flags, bitorder="little")
+        at, bits = _places(keys[levels >= level], level, np.uint64(len(words)))
+        np.bitwise_or.at(words, at, bits)
+    return words
 
 
-def lookup(packed: np.ndarray, sizes: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def lookup(words: np.ndarray, sizes: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Approximate counts of 32-bit keys in several filters that lie one after another in
-    ``packed``, with ``sizes`` in bytes; ``owner`` is the number of each key's filter."""
-    bits = (8 * sizes).astype(np.uint64)
-    first = np.cumsum(sizes) - sizes
-    found, rows, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-    while len(rows) and level < len(VALUES):
-        hit = np.ones(len(rows), bool)
-        start = first[owner[rows]]
-        for at in _positions(keys[rows], level, bits[owner[rows]]):
-            byte = packed[start + (at >> np.uint64(3)).astype(np.int64)]
-            hit &= (byte >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        rows = rows[hit]
-        found[rows] = level
-        level += 1
+    ``words``, with ``sizes`` in words; ``owner`` is the number of each key's filter."""
+    starts, found = np.cumsum(sizes) - sizes, np.zeros(len(keys), np.uint8)
+    for i in range(0, len(keys), _STEP):
+        part, own = keys[i : i + _STEP], owner[i : i + _STEP]
+        first, size, rows = starts[own], sizes.astype(np.uint64)[own], np.arange(i, i + len(part))
+        for level in range(1, len(VALUES)):
+            at, bits = _places(part, level, size)
+            hit = np.flatnonzero(words[first + at] & bits == bits)
+            if not len(hit):
+                break
+            rows, part, first, size = rows[hit], part[hit], first[hit], size[hit]
+            found[rows] = level
     return VALUES[found]
 
 

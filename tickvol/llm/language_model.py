@@ -13,12 +13,12 @@ the others are joined.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,45 +30,66 @@ from tickvol.llm.common import bytes_of, fold, new_folder, open_folder, steps
 FOLDS, HELD_OUT = 7, 2
 COMMON_WORDS = 1 << 17  # the most frequent words that every worker holds, at most
 SHARD_TOKENS = 2_000_000
-CHUNK_TOKENS = 2_000_000  # tokens whose pairs are counted before they are sent on
+CHUNK_TOKENS = 1_000_000  # tokens whose pairs are counted before they are sent on
 BROADCAST_BYTES = 512 << 20
 DISCOUNT = 0.75  # taken from each word's count for the words not seen
 WORD_WEIGHT = 0.7  # of the estimate that passes over the word before
-_END = b""  # no word is empty
+END = b"\xff"  # a byte that no UTF-8 text holds
 _START = np.uint64(0x5354415254)
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Lower-cased (A-Z) runs of anything but ASCII white space, then the end."""
-    return [*text.lower().split(), _END]
+@dataclass
+class Tokens:
+    """The tokens of some texts as places in a list of distinct ones. Each text ends in
+    ``END``."""
+
+    words: pa.Array  # binary
+    places: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def tokens_of(texts: pa.Array) -> Tokens:
+    """Lower-cased (A-Z) runs of anything but ASCII white space, then the end, of each text
+    (UTF-8 as binary, without nulls)."""
+    ended = pc.binary_join_element_wise(texts, END, b" ").view(pa.string())
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(ended)))
+    coded = lists.flatten().view(pa.binary()).dictionary_encode()
+    lengths = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+    places = coded.indices.to_numpy().astype(np.int64)
+    return Tokens(coded.dictionary, places, np.cumsum(lengths) - lengths, lengths)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(``token``, ``n``) over all rows of ``docs`` (``text`` binary)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                ["token", "n"],
-            )
-
-        for batch in batches:
-            for text in batch.column("text"):
-                found.update(tokens_of(text.as_py()))
-                if len(found) > 500_000:
-                    yield rows()
-                    found.clear()
-        yield rows()
+        held: list[pa.Table] = []
+        size = 0
+
+        def merged() -> pa.Table:
+            table = pa.concat_tables(held).group_by("token", use_threads=False).aggregate([("n", "sum")])
+            return table.rename_columns({"n_sum": "n"}).select(["token", "n"])
+
+        for batch in steps(batches, "text"):
+            found = tokens_of(batch.column("text"))
+            held.append(pa.table({"token": found.words, "n": np.bincount(found.places)}))
+            size += len(found.words)
+            if size > 500_000:
+                held = [merged()]
+                size = len(held[0])
+                if size > 250_000:
+                    yield from held[0].to_batches()
+                    held, size = [], 0
+        if held:
+            yield from merged().to_batches()
 
     parts = docs.select("text").mapInArrow(count, "token binary, n long")
     return parts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _hashes(tokens: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -105,11 +126,10 @@ def _counted(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
         )
 
     for batch in steps(batches, "text"):
-        texts = [tokens_of(t.as_py()) for t in batch.column("text")]
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        words = _hashes([w for t in texts for w in t])
-        before = _before(words, np.cumsum(lengths) - lengths)
-        starts = np.full(len(texts), _START)
+        found = tokens_of(batch.column("text"))
+        words = _hashes(found.words)[found.places]
+        before = _before(words, found.starts)
+        starts = np.full(len(found.starts), _START)
         for keys in (words, starts, _pairs(before, words)):
             held.append(_sharded(keys, shards))
         size += len(words)
@@ -164,9 +184,9 @@ def count_filters(docs: DataFrame, tokens: int) -> CountFilters:
         # Attempts of a task write the same bytes, and only a whole file gets the name.
         draft = f"{root}/{shard}-{np.random.default_rng().integers(1 << 62)}"
         with fs.open_output_stream(draft) as out:
-            out.write(packed)
+            out.write(packed.astype("<u8").tobytes())
         fs.move(draft, f"{root}/{shard}.bits")
-        return pa.table({"shard": [shard], "bytes": [len(packed)]})
+        return pa.table({"shard": [shard], "bytes": [packed.nbytes]})
 
     rows = docs.select("text").mapInArrow(
         lambda batches: _counted(batches, shards), "shard long, size long, packed binary"
@@ -177,11 +197,11 @@ def count_filters(docs: DataFrame, tokens: int) -> CountFilters:
     def read(shard: int) -> tuple[np.ndarray, np.ndarray]:
         fs, root = open_folder(folder)
         with fs.open_input_stream(f"{root}/{shard}.bits") as stream:
-            packed = np.frombuffer(stream.read(), np.uint8)
+            packed = np.frombuffer(stream.read(), "<u8")
         return packed, np.array([len(packed)])
 
     if not total:
-        return CountFilters(1, lambda group: (np.zeros(8, np.uint8), np.array([8])), True)
+        return CountFilters(1, lambda group: (np.zeros(1, np.uint64), np.array([1])), True)
     if total > BROADCAST_BYTES:
         return CountFilters(shards, read, False)
     parts = [read(i)[0] for i in range(shards)]
@@ -250,26 +270,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_of = known.value.get
         for batch in steps(batches, "text"):
-            texts = [tokens_of(t.as_py()) for t in batch.column("text")]
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            starts = np.cumsum(lengths) - lengths
-            flat = [w for t in texts for w in t]
-            index = {w: i for i, w in enumerate(dict.fromkeys(flat))}
-            places = np.fromiter(map(index.__getitem__, flat), np.int64, len(flat))
-            logs = _log10_probabilities(filters, _hashes(list(index)), places, starts, tokens, types)
+            found = tokens_of(batch.column("text"))
+            places, starts, lengths, size = found.places, found.starts, found.lengths, len(found.words)
+            logs = _log10_probabilities(filters, _hashes(found.words), places, starts, tokens, types)
             # Common words are summed here; of the others, each text's counts are sent on.
-            log = np.array([log_of(w, np.nan) for w in index])[places]
+            log = np.array([log_of(w, np.nan) for w in found.words.to_numpy(zero_copy_only=False)])[places]
             rare = np.isnan(log)
-            at = np.repeat(np.arange(len(texts)), lengths)
-            words, n = np.unique(at[rare] * len(index) + places[rare], return_counts=True)
-            at, words = np.divmod(words, len(index))
+            at = np.repeat(np.arange(len(starts)), lengths)
+            words, n = np.unique(at[rare] * size + places[rare], return_counts=True)
+            at, words = np.divmod(words, size)
             none = np.zeros(len(at), np.int64)
             # First a row per document, under a token that no text has; then its rare words.
             names = pa.array([b" %d" % r for r in batch.column("row").to_pylist()], pa.binary())
-            rows = pa.array(np.concatenate((np.arange(len(texts)), at)))
+            rows = pa.array(np.concatenate((np.arange(len(starts)), at)))
             columns = [batch.column(c).take(rows) for c in ("row", "doc_id", "held_out")] + [
-                pa.concat_arrays([names, pa.array(index, pa.binary()).take(pa.array(words))]),
-                pa.array(np.concatenate((np.zeros(len(texts), np.int64), n))),
+                pa.concat_arrays([names, found.words.take(pa.array(words))]),
+                pa.array(np.concatenate((np.zeros(len(starts), np.int64), n))),
                 pa.array(np.concatenate((lengths, none))),
                 pa.array(np.concatenate((np.add.reduceat((~rare).astype(np.int64), starts), none))),
                 pa.array(np.concatenate((np.add.reduceat(np.where(rare, 0, log), starts), none))),
