@@ -52,6 +52,21 @@ def test_article_without_semantic_elements_is_found_by_its_paths():
     assert text.split("\n")[0] == "Head" and len(text.split("\n")) == 6
 
 
+def test_marked_wrappers_and_forms_do_not_hide_the_article():
+    page = PAGE % "<p>Last one, with spaces.</p>"
+    wanted = main_text(page)
+    for start, end in (('<div class="has-sidebar">', "</div>"), ('<div id="no-sidebar"><form>', "</form></div>")):
+        assert main_text(page.replace("<body>", "<body>" + start).replace("</body>", end + "</body>")) == wanted
+    body = "".join(f"<p>Sentence {i}, which runs on for a while, ends here.</p>" for i in range(5))
+    assert len(main_text(f'<body><div class="has-sidebar"><div>{body}</div></div></body>').split("\n")) == 5
+
+
+def test_comments_stay_out_however_long():
+    talk = "<article class='comment'><p>I, a reader, disagree. Strongly, too, and at length.</p></article>" * 9
+    page = f"<div class='has-sidebar'><article><p>A short, plain text.</p></article><div class='comments'>{talk}</div></div>"
+    assert main_text(page) == "A short, plain text."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (1, None, None, 0), (2, "u", "", 0), (3, "u", "<p>" * 3000 + "deep", 0), (4, "u", "no tags", 0)]
     found = extract_articles(spark.createDataFrame(rows, PAGES)).collect()

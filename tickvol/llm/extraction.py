@@ -29,16 +29,19 @@ INLINE = frozenset(
 )
 #: Elements that never hold an article's text.
 OUTSIDE = frozenset(
-    "head title script style noscript template nav footer aside form button select option "
+    "head title script style noscript template nav footer aside button select option "
     "textarea input iframe object canvas svg math audio video menu dialog".split()
 )
-#: Words in class, id or role that mark an element as no part of the article.
+#: Words in class, id or role that mark an element as no part of the article, unless it
+#: wraps the article. Forms count as marked.
 MARKS = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar "
     "navigation newsletter notice notification popup promo promoted related reply replies share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks of readers' prose, which can be longer than the article.
+TALK = frozenset("comment comments disqus reply replies".split())
 ARTICLE = frozenset(("article", "main"))
 #: A start tag ends the open elements named for it, up to the nearest of the second set.
 IMPLIED_ENDS = {
@@ -53,7 +56,9 @@ IMPLIED_ENDS = {
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?¿¡…。、，！？؟،]")
 _SHARE = 0.6  # of the chosen text that an element must hold to be entered
+_TALK_SHARE = 10  # times the other text that marked talk must hold to count as a wrapper
 _WORD = re.compile(r"[a-z]+")
+Block = tuple[int, str, int]  # element, text, characters in links
 
 
 class _Page(HTMLParser):
@@ -62,21 +67,37 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.path, self.outside = [-1], [""], [0], [False]
+        self.marks: dict[int, frozenset[str]] = {}  # of elements that are marked
         self.paths: dict[tuple[int, str], int] = {}
         self.open = [0]
-        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
-        self.parts: list[str] = []
-        self.linked = self.links = 0
+        self.runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # element, parts
+        self.parts: list[tuple[int, str, bool]] = []  # element, text, whether in a link
+        self.links = 0
 
     def end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
+        if self.parts:
             at = self.open[-1]
             while self.tag[at] in INLINE:
                 at = self.parent[at]
-            self.blocks.append((at, text, self.linked))
-        self.parts.clear()
-        self.linked = 0
+            self.runs.append((at, self.parts))
+            self.parts = []
+
+    def blocks(self, left_out: list[bool]) -> list[Block]:
+        """Blocks of text, without the parts in elements that are left out."""
+        out = []
+        for at, parts in self.runs:
+            kept = [p for p in parts if not left_out[p[0]]]
+            text = _SPACE.sub(" ", "".join([p[1] for p in kept])).strip()
+            if text:
+                out.append((at, text, sum(len(p[1]) for p in kept if p[2])))
+        return out
+
+    def without(self, wrappers: set[int]) -> list[bool]:
+        """Whether each element is in a marked one that is no wrapper."""
+        out = [False] * len(self.tag)
+        for at in range(1, len(out)):  # parents come before their children
+            out[at] = out[self.parent[at]] or (at in self.marks and at not in wrappers)
+        return out
 
     def pop_to(self, depth: int) -> None:
         if any(self.tag[e] not in INLINE for e in self.open[depth:]):
@@ -86,7 +107,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((0, " ", False))
         if tag not in INLINE:
             ended, within = IMPLIED_ENDS.get(tag, (("p",), ("table", "button", "article", "div")))
             for depth in range(len(self.open) - 1, 0, -1):
@@ -105,8 +126,9 @@ class _Page(HTMLParser):
         self.parent.append(up)
         self.tag.append(tag)
         self.path.append(self.paths.setdefault((self.path[up], tag), len(self.paths) + 1))
-        marked = bool(marks & MARKS) and tag not in ("html", "body", *ARTICLE)
-        self.outside.append(self.outside[up] or tag in OUTSIDE or not inside or marked)
+        if tag == "form" or (marks & MARKS and tag not in ("html", "body", *ARTICLE)):
+            self.marks[len(self.tag) - 1] = frozenset(marks & MARKS)
+        self.outside.append(self.outside[up] or tag in OUTSIDE or not inside)
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
 
@@ -118,9 +140,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.outside[self.open[-1]]:
-            self.parts.append(data)
-            if self.links:
-                self.linked += len(data)
+            self.parts.append((self.open[-1], data, self.links > 0))
 
 
 def path_scores(paths: list[int], texts: list[str]) -> dict[int, float]:
@@ -138,24 +158,77 @@ def path_scores(paths: list[int], texts: list[str]) -> dict[int, float]:
     return dict(zip(order, (length * np.sqrt(1 + marks)).tolist(), strict=True))
 
 
+def _chosen(page: _Page, blocks: list[Block]) -> tuple[list[Block], float]:
+    """Blocks on high-scoring tag paths, and the score from which a path is chosen."""
+    scores = path_scores([page.path[at] for at, _, _ in blocks], [t for _, t, _ in blocks])
+    limit = min(float(np.std(list(scores.values()))), max(scores.values()))
+    return [b for b in blocks if scores[page.path[b[0]]] >= limit], limit
+
+
+def _held(page: _Page, blocks: list[Block]) -> list[int]:
+    """Characters outside links that each element holds."""
+    held = [0] * len(page.tag)
+    for at, text, linked in blocks:
+        held[at] += max(0, len(text) - linked)
+    for at in range(len(held) - 1, 0, -1):
+        held[page.parent[at]] += held[at]
+    return held
+
+
+def _wrappers(page: _Page) -> set[int]:
+    """Marked elements around the article: a mark such as "has-sidebar" tells of the layout.
+
+    They hold an article element while no article text stands outside marked elements, or
+    they hold most of the text on high-scoring paths. Beside an article element, a marked one
+    is none of its wrappers, and readers' talk needs more than most of the text.
+    """
+    blocks = page.blocks([False] * len(page.tag)) if page.marks else []
+    if not blocks:
+        return set()
+    chosen, _ = _chosen(page, blocks)
+    held = _held(page, chosen)
+    owner, article, has_article = [0] * len(held), [False] * len(held), [False] * len(held)
+    for at in range(1, len(held)):
+        up = page.parent[at]
+        owner[at] = at if at in page.marks else owner[up]
+        article[at] = article[up] or page.tag[at] in ARTICLE
+    for at in range(len(held) - 1, 0, -1):
+        has_article[at] = (has_article[at] or page.tag[at] in ARTICLE) and not page.outside[at]
+        has_article[page.parent[at]] |= has_article[at]
+    own, own_article = dict.fromkeys([0, *page.marks], 0), dict.fromkeys([0, *page.marks], 0)
+    for at, text, linked in chosen:
+        own[owner[at]] += max(0, len(text) - linked)
+        own_article[owner[at]] += article[at] * max(0, len(text) - linked)
+    with_article = {owner[at] for at, _, _ in blocks if article[at]}
+    free, free_article, found = own[0], own_article[0], {0}
+    for at in sorted(page.marks, key=lambda e: -held[e]):  # outer elements first
+        if not held[at] or owner[page.parent[at]] not in found:
+            continue
+        talk = bool(page.marks[at] & TALK)
+        if has_article[at]:
+            wraps = not free_article or (held[at] > free and not talk)
+        elif article[at] or not with_article & found:
+            wraps = not free_article and held[at] > (_TALK_SHARE if talk else 1) * free
+        else:
+            wraps = False
+        if wraps:
+            found.add(at)
+            free, free_article = free + own[at], free_article + own_article[at]
+    return found
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by line feeds; empty if there is none."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = page.blocks(page.without(_wrappers(page)))
     if not blocks:
         return ""
-    scores = path_scores([page.path[at] for at, _, _ in blocks], [t for _, t, _ in blocks])
-    limit = min(float(np.std(list(scores.values()))), max(scores.values()))
-    held = [0] * len(page.tag)
-    for at, text, linked in blocks:
-        if scores[page.path[at]] >= limit:
-            held[at] += max(0, len(text) - linked)
+    chosen, _ = _chosen(page, blocks)
+    held = _held(page, chosen)
     direct = {at for at, _, _ in blocks}
-    for at in range(len(held) - 1, 0, -1):
-        held[page.parent[at]] += held[at]
     home = 0
     for at in range(1, len(held)):  # parents come before their children
         if page.parent[at] == home and at not in direct and held[at] > _SHARE * held[0]:
