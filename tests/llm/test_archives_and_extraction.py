@@ -67,6 +67,18 @@ def test_comments_stay_out_however_long():
     assert main_text(page) == "A short, plain text."
 
 
+def test_headings_sections_and_link_heavy_paragraphs_are_kept_without_semantic_elements():
+    line = "<p>Sentence {}, which runs on for a while, ends here.</p>"
+    long, short = ("".join(line.format(i) for i in n) for n in (range(7), range(7, 10)))
+    menu = "<div><ul>" + '<li><a href="/">Item</a></li>' * 9 + "</ul></div>"
+    linked = '<p><a href="/x">A linked sentence, nearly all of it</a>, it is.</p>'
+    for left, right in (("<div>", "</div>"), ("", "")):
+        text = main_text(f"<body>{menu}{left}<h1>Title</h1><div>{long}{linked}</div>{right}</body>").split("\n")
+        assert text[0] == "Title" and len(text) == 9 and text[-1].startswith("A linked")
+        text = main_text(f"<body>{menu}{left}<div>{long}</div><div>{short}</div>{right}</body>").split("\n")
+        assert [t.split(",")[0] for t in text] == [f"Sentence {i}" for i in range(10)]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (1, None, None, 0), (2, "u", "", 0), (3, "u", "<p>" * 3000 + "deep", 0), (4, "u", "no tags", 0)]
     found = extract_articles(spark.createDataFrame(rows, PAGES)).collect()

@@ -43,6 +43,8 @@ MARKS = frozenset(
 #: Marks of readers' prose, which can be longer than the article.
 TALK = frozenset("comment comments disqus reply replies".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE = frozenset(("", "html", "body"))
 #: A start tag ends the open elements named for it, up to the nearest of the second set.
 IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol")),
@@ -217,6 +219,57 @@ def _wrappers(page: _Page) -> set[int]:
     return found
 
 
+def _common(page: _Page, elements: set[int]) -> int:
+    """The smallest element that holds all of ``elements``."""
+    left = set(elements)
+    while len(left) > 1:  # parents have smaller numbers
+        last = max(left)
+        left.remove(last)
+        left.add(page.parent[last])
+    return left.pop()
+
+
+def _article_by_paths(page: _Page, blocks: list[Block], chosen: list[Block], limit: float) -> list[Block]:
+    """Blocks of the smallest element that holds all prose on the chosen paths, with the
+    headings right before it. If that is the page's body, which holds the menus too, parts
+    before and after the prose that are mostly links are left out."""
+    prose = {
+        at
+        for at, text, linked in chosen
+        if 2 * linked <= len(text) and len(text) * (1 + len(_PUNCTUATION.findall(text))) ** 0.5 >= limit
+    } or {at for at, _, _ in chosen}
+    home = _common(page, prose)
+    while True:
+        within = [False] * len(page.tag)
+        for at in range(len(within)):
+            within[at] = at == home or (at > 0 and within[page.parent[at]])
+        first = start = next(i for i, b in enumerate(blocks) if within[b[0]])
+        while start and page.tag[blocks[start - 1][0]] in HEADINGS:
+            start -= 1
+        around = _common(page, {home, *(b[0] for b in blocks[start:first])})
+        if around == home or page.tag[around] in PAGE:
+            break
+        home = around
+    if page.tag[home] not in PAGE:
+        return blocks[start:first] + [b for b in blocks if within[b[0]]]
+
+    part = list(range(len(page.tag)))  # the child of the body that each element is in
+    for at in range(1, len(part)):
+        if page.parent[at] != home and within[at] and at != home:
+            part[at] = part[page.parent[at]]
+    size, links, paths = {}, {}, {page.path[at] for at, _, _ in chosen}
+    for at, text, linked in blocks:
+        size[part[at]] = size.get(part[at], 0) + len(text)
+        links[part[at]] = links.get(part[at], 0) + linked
+    kept = [i for i, b in enumerate(blocks) if b[0] in prose]
+    return [
+        b
+        for i, b in enumerate(blocks)
+        if (within[b[0]] or start <= i < first)
+        and (kept[0] <= i <= kept[-1] or page.path[b[0]] in paths or 2 * links[part[b[0]]] <= size[part[b[0]]])
+    ]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by line feeds; empty if there is none."""
     page = _Page()
@@ -226,25 +279,21 @@ def main_text(html: str) -> str:
     blocks = page.blocks(page.without(_wrappers(page)))
     if not blocks:
         return ""
-    chosen, _ = _chosen(page, blocks)
+    chosen, limit = _chosen(page, blocks)
     held = _held(page, chosen)
     direct = {at for at, _, _ in blocks}
     home = 0
     for at in range(1, len(held)):  # parents come before their children
         if page.parent[at] == home and at not in direct and held[at] > _SHARE * held[0]:
             home = at
-    up = home
-    while up > 0 and page.tag[up] not in ARTICLE:
-        up = page.parent[up]
-    home = up if up > 0 else home
+    while home > 0 and page.tag[home] not in ARTICLE:
+        home = page.parent[home]
+    if home <= 0:
+        return "\n".join(text for _, text, _ in _article_by_paths(page, blocks, chosen, limit))
     within = [False] * len(held)
     for at in range(len(held)):
         within[at] = at == home or (at > 0 and within[page.parent[at]])
-    return "\n".join(
-        text
-        for at, text, linked in blocks
-        if within[at] and (2 * linked <= len(text) or page.tag[home] in ARTICLE)
-    )
+    return "\n".join(text for at, text, _ in blocks if within[at])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
