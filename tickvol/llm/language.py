@@ -2,8 +2,9 @@
 
 A text becomes a vector of hashed letter pairs and triples, weighted by TF-IDF and scaled to
 length 1. Each language has several centroids, clustered from its training texts, so that
-styles within a language can differ. The nearest centroid by cosine names the language; a
-text that is far from all of them is rejected.
+styles within a language can differ. The nearest centroid by cosine names the language. A
+text that is farther from it than texts of that language and length are is rejected; how far
+those are is learned from labelled texts that the centroids have not seen.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ DIMS = 4096
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
 _STEP_ROWS = 500
+SIZES = DIMS.bit_length()  # classes of text length, each twice as long as the last
+EXCERPT = 4096  # characters of a text that limits are learned from
+MARGIN = 0.6  # of the smallest cosine seen, below which a text is rejected
 
 
 @cache
@@ -65,30 +69,41 @@ def _batches(texts: list[str]):
         yield texts[start:]
 
 
+def _size(counts: np.ndarray) -> np.ndarray:
+    """Length class of each text, from its number of different n-grams: repeats tell nothing."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int).clip(max=SIZES - 1)
+
+
 @dataclass
 class LanguageModel:
-    """Centroids with the language of each, and the weight of each hashed n-gram."""
+    """Centroids with the language of each, the weight of each hashed n-gram, and the least
+    cosine of a text by centroid and length class."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    min_cosine: float
+    limits: np.ndarray
 
-    def nearest(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and cosine of each text; ``und`` and 0 for a text without letters."""
-        names, scores = [], []
+    def nearest(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, cosine, length class and limit of each text; ``und`` and 0 for a text
+        without letters."""
+        names, scores, sizes, limits = [], [], [], []
         for part in _batches(texts):
-            vectors = _scaled(np.log1p(_counts(part)) * self.idf)
+            counts = _counts(part)
+            vectors = _scaled(np.log1p(counts) * self.idf)
+            sizes.append(_size(counts))
             if not self.languages:
                 names += [UNKNOWN] * len(part)
                 scores.append(np.zeros(len(part)))
+                limits.append(np.ones(len(part)))
                 continue
             cosines = vectors @ self.centroids.T
             best = cosines.argmax(axis=1)
             blank = ~vectors.any(axis=1)
             names += [UNKNOWN if no else self.languages[i] for i, no in zip(best, blank, strict=True)]
             scores.append(np.clip(cosines[np.arange(len(part)), best], 0, 1))
-        return names, np.concatenate(scores) if scores else np.zeros(0)
+            limits.append(self.limits[best, sizes[-1]])
+        return names, *(np.concatenate(x) if x else np.zeros(0) for x in (scores, sizes, limits))
 
 
 def _clustered(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -105,6 +120,27 @@ def _clustered(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _limits(model: LanguageModel, texts: list[str], langs: list[str], default: float) -> np.ndarray:
+    """Least cosine by centroid and length class, from excerpts of unseen texts of known
+    language; texts that the model takes for another language tell nothing."""
+    names = model.nearest(texts)[0]
+    right = [t for t, a, b in zip(texts, names, langs, strict=True) if a == b]
+    lengths = [int(2 ** (n / 2)) for n in range(4, 2 * EXCERPT.bit_length() - 2)]
+    cut = [t[(len(t) - n) * i // 3 :][:n] for t in right for n in lengths if n < len(t) for i in range(4)]
+    found, cosines, sizes, _ = model.nearest(right + cut)
+    least: dict[str, np.ndarray] = {}
+    for name, cosine, size in zip(found, cosines, sizes, strict=True):
+        if name != UNKNOWN:
+            own = least.setdefault(name, np.full(SIZES, np.inf))
+            own[size] = min(own[size], MARGIN * cosine)
+    for name, own in least.items():
+        seen = np.flatnonzero(np.isfinite(own))
+        own[seen[-1] :] = own[seen[-1]]
+        own[: seen[0]] = 0
+        least[name] = np.minimum.accumulate(own[::-1])[::-1]  # shorter texts lie farther off
+    return np.array([least.get(k, np.full(SIZES, default)) for k in model.languages]).reshape(-1, SIZES)
+
+
 def fit_languages(
     docs: DataFrame,
     sample_rows: int = 2000,
@@ -115,12 +151,14 @@ def fit_languages(
     id_column: str = "doc_id",
 ) -> LanguageModel:
     """Learn from labelled rows: at most about ``sample_rows`` in all, chosen by a hash of
-    the id and shared out evenly among the languages. Rows without a language or without
-    letters are passed over; with none left, every text is rejected."""
+    the id and shared out evenly among the languages. A quarter of them is kept out of the
+    clustering and sets each language's limits; a language without such texts has the limit
+    ``min_cosine``. Rows without a language or without letters are passed over; with none
+    left, every text is rejected."""
     rows = docs.where(F.col(lang_column).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_column).count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, DIMS)), np.ones(DIMS), min_cosine)
+        return LanguageModel([], np.zeros((0, DIMS)), np.ones(DIMS), np.zeros((0, SIZES)))
     share = sample_rows / len(sizes)
     rate = F.coalesce(*(F.when(F.col(lang_column) == k, share / n) for k, n in sizes.items()))
     draw = F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 20)) / (1 << 20)
@@ -130,12 +168,22 @@ def fit_languages(
         found = [v.astype(np.float16).tobytes() for p in _batches(texts.tolist()) for v in np.log1p(_counts(p))]
         return pd.Series(found, dtype=object)
 
+    unseen = F.pmod(F.xxhash64(F.lit("limits"), F.col(id_column).cast("string")), F.lit(4)) == 0
     sample = rows.where(draw < rate).select(
-        F.col(lang_column).alias("lang"), vector(text_of(text_column)).alias("v")
+        F.col(lang_column).alias("lang"),
+        vector(text_of(text_column)).alias("v"),
+        F.when(unseen, F.substring(text_of(text_column), 1, EXCERPT)).alias("excerpt"),
     ).toPandas()
     found = np.array([np.frombuffer(v, np.float16) for v in sample["v"]], np.float32).reshape(-1, DIMS)
     filled = found.any(axis=1)
     found, langs = found[filled], sample["lang"].to_numpy()[filled]
+    excerpts = sample["excerpt"].to_numpy()[filled]
+    seen = np.array([not isinstance(t, str) for t in excerpts], bool)
+    for lang in set(langs):
+        if not seen[langs == lang].any():
+            seen[langs == lang] = True
+    tests = [(t, k) for t, k, s in zip(excerpts, langs, seen, strict=True) if not s]
+    found, langs = found[seen], langs[seen]
     idf = (np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = _scaled(found * idf)
     names, centres = [], [np.zeros((0, DIMS))]
@@ -143,17 +191,21 @@ def fit_languages(
         own = _clustered(vectors[langs == lang], centroids)
         names += [lang] * len(own)
         centres.append(own)
-    return LanguageModel(names, np.concatenate(centres).astype(np.float32), idf, min_cosine)
+    model = LanguageModel(
+        names, np.concatenate(centres).astype(np.float32), idf, np.full((len(names), SIZES), min_cosine)
+    )
+    model.limits = _limits(model, [t for t, _ in tests], [k for _, k in tests], min_cosine)
+    return model
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
     """Struct of ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``
-    (no letters, or farther than the model's limit) for a text column without nulls."""
+    (no letters, or farther than texts of that language and length are) for a text column without nulls."""
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = model.nearest(texts.tolist())
-        far = (scores < model.min_cosine) | (np.array(names, dtype=object) == UNKNOWN)
+        names, scores, _, limits = model.nearest(texts.tolist())
+        far = (scores < limits) | (np.array(names, dtype=object) == UNKNOWN)
         return pd.DataFrame({"lang_pred": names, "score": scores.astype(float), "rejected": far.astype(bool)})
 
     return predict(text)
