@@ -3,7 +3,8 @@
 A passage that occurs in a document with at most k edits still has at least one of its k+1
 pieces unchanged. All pieces of all items are looked up in one pass over a text with an
 Aho-Corasick automaton; around each hit, Myers' bit-parallel algorithm finds the smallest
-edit distance between the item and any stretch of the text.
+edit distance between the item and any stretch of the text. Short items must occur exactly,
+as whole words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tickvol.llm.common import text_of
 ERROR_SHARE = 0.05  # edits allowed per character of an item
 BLOCK_CHARS = 16 << 20  # benchmark text that is broadcast at once
 _WORDS = re.compile(r"\w+")
+#: Scripts that write words without spaces: a word may start or end beside any of their letters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normal(text: str) -> str:
@@ -61,14 +64,22 @@ def best_distance(pattern: str, text: str, limit: int) -> int | None:
     return best if best <= limit else None
 
 
+def _border(text: str, at: int) -> bool:
+    """Whether a word may start or end at an offset of a normalised text."""
+    pair = text[max(0, at - 1) : at + 1]
+    return at in (0, len(text)) or " " in pair or bool(_UNSPACED.search(pair))
+
+
 class Matcher:
-    """Finds items of a benchmark in normalised texts."""
+    """Finds items of a benchmark in normalised texts. Those shorter than ``min_chars`` must
+    occur as they are, between word borders."""
 
-    def __init__(self, items: dict[int, str], error_share: float):
+    def __init__(self, items: list[str], error_share: float, min_chars: int):
         self.items = items
-        self.budgets = {k: int(len(v) * error_share) for k, v in items.items()}
+        self.short = [len(v) < min_chars for v in items]
+        self.budgets = [0 if s else int(len(v) * error_share) for v, s in zip(items, self.short, strict=True)]
         places = defaultdict(list)
-        for k, item in items.items():
+        for k, item in enumerate(items):
             for offset, piece in pieces(item, self.budgets[k]):
                 places[piece].append((k, offset))
         self.automaton = ahocorasick.Automaton()
@@ -77,12 +88,14 @@ class Matcher:
         self.automaton.make_automaton()
 
     def matches(self, text: str) -> dict[int, int]:
-        """Items that occur in ``text``, with the fewest edits."""
-        spans = defaultdict(list)
+        """Places in ``items`` of those that occur in ``text``, with the fewest edits."""
+        spans, out = defaultdict(list), {}
         for end, (length, found) in self.automaton.iter(text):
             for item, offset in found:
-                spans[item].append(end - length + 1 - offset)
-        out = {}
+                if not self.short[item]:
+                    spans[item].append(end - length + 1 - offset)
+                elif item not in out and _border(text, end + 1 - length) and _border(text, end + 1):
+                    out[item] = 0
         for item, starts in spans.items():
             pattern, budget = self.items[item], self.budgets[item]
             best, start = None, None
@@ -103,19 +116,19 @@ class Matcher:
         return out
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[dict[int, str]]:
-    """Normalised items in blocks of bounded size; equal items count once."""
-    block, size, seen = {}, 0, set()
+def _blocks(benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
+    """Normalised texts, each with the ids of its items, in blocks of bounded size."""
+    block, size = {}, 0
     for key, text in benchmark.toLocalIterator():
         item = normal(text or "")
-        if key is None or len(item) < min_chars or item in seen:
+        if key is None or not item:
             continue
         if size + len(item) > BLOCK_CHARS and block:
             yield block
-            block, size, seen = {}, 0, set()
-        block[key] = item
-        seen.add(item)
-        size += len(item)
+            block, size = {}, 0
+        if item not in block:
+            block[item] = [key]
+            size += len(item)
     if block:
         yield block
 
@@ -130,10 +143,10 @@ def contaminated(
     """(``doc_id``, ``item_id``, ``edits``) for every benchmark item that occurs in a document
     with at most ``error_share`` of its characters edited.
 
-    Case, punctuation and white space don't count. Items shorter than ``min_chars`` are
-    everyday phrases and are passed over, as are null ids and texts of the benchmark; of
-    items that are equal within a block, the first stands for all. Null texts of documents
-    count as empty and match nothing. The benchmark is applied in blocks of ``BLOCK_CHARS``.
+    Case, punctuation and white space don't count. Items shorter than ``min_chars`` must occur
+    unedited and as whole words. Null ids and texts without words are passed over in the
+    benchmark. Of items with equal texts, the first stands for all. Null texts of documents count as empty and match nothing. The
+    benchmark is applied in blocks of ``BLOCK_CHARS``.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("doc_id"), text_of("text").alias("text"))
@@ -141,18 +154,19 @@ def contaminated(
     spark = docs.sparkSession
     found = spark.createDataFrame([], schema)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    for block in _blocks(items.orderBy("item_id"), min_chars):
-        shared = spark.sparkContext.broadcast((block, error_share))
+    for block in _blocks(items.orderBy("text", "item_id")):
+        shared = spark.sparkContext.broadcast((block, error_share, min_chars))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(*shared.value)
+            block, share, least = shared.value
+            matcher, ids = Matcher(list(block), share, least), list(block.values())
             for batch in batches:
                 rows, items, edits = [], [], []
                 for i, text in enumerate(batch.column("text")):
                     for item, n in matcher.matches(normal(text.as_py())).items():
-                        rows.append(i)
-                        items.append(item)
-                        edits.append(n)
+                        rows += [i] * len(ids[item])
+                        items += ids[item]
+                        edits += [n] * len(ids[item])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array(rows, pa.int64())),
