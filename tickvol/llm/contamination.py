@@ -127,8 +127,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
             yield block
             block, size = {}, 0
         if item not in block:
-            block[item] = [key]
+            block[item] = []
             size += len(item)
+        if key not in block[item]:
+            block[item].append(key)
     if block:
         yield block
 
@@ -145,7 +147,8 @@ def contaminated(
 
     Case, punctuation and white space don't count. Items shorter than ``min_chars`` must occur
     unedited and as whole words. Null ids and texts without words are passed over in the
-    benchmark. Of items with equal texts, the first stands for all. Null texts of documents count as empty and match nothing. The
+    benchmark. Items with equal texts each get a row; an id with several texts gets one for
+    each text that occurs. Null texts of documents count as empty and match nothing. The
     benchmark is applied in blocks of ``BLOCK_CHARS``.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
