@@ -1,15 +1,15 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
-
-Documents of a source form blocks. With weight w, block i of a source may not come before
-slot i/w and must come by slot (i+1)/w, rounded outwards; taking the released block with the
-earliest deadline in each slot keeps every source within one block of its share at any
-point. With whole-number weights the schedule repeats, so one period tells the slot of every
-block, and each document finds its own place without any central ordering.
+"""Mixing sources to target weights by a tree of two-way merges.
+
+Documents of a source form short runs. If every source gave runs at its exact weight until it
+ran out, each group of sources would have given a known share at any point. A balanced tree
+splits the sources into ever smaller groups, and each of its nodes merges two groups so that
+their numbers of runs are the known ones, rounded. A level of the tree adds at most half a run
+to the deviation of a source. A run finds its place by climbing from its source to the root,
+without any central ordering.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,74 +17,83 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000  # slots in a period, about: the precision of weights
 PART_ROWS = 5000  # documents of a source that are numbered in one group
 
 
-def whole_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole-number weights, at least 1 each, that sum to about ``period``."""
-    total = sum(weights.values())
-    return {k: max(1, round(period * w / total)) for k, w in weights.items()}
-
-
-def period_slots(weights: dict[str, int]) -> dict[str, np.ndarray]:
-    """Slots of each source's blocks in one period, earliest deadline first."""
-    period = sum(weights.values())
-    waiting = [(0, -(-period // w), k, 0) for k, w in sorted(weights.items())]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {k: [] for k in weights}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, source, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, i))
-        _, source, i = heapq.heappop(ready)
-        slots[source].append(slot)
-        i, w = i + 1, weights[source]
-        if i < w:
-            heapq.heappush(waiting, (i * period // w, -(-(i + 1) * period // w), source, i))
-    return {k: np.array(v) for k, v in slots.items()}
+def _line(x: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Interpolation that never falls as ``x`` grows, rounding errors included."""
+    at = np.clip(np.searchsorted(xs, x, "right") - 1, 0, len(xs) - 2)
+    step = xs[at + 1] - xs[at]
+    share = np.clip((x - xs[at]) / np.where(step > 0, step, 1), 0, 1)
+    return np.minimum(ys[at] + share * (ys[at + 1] - ys[at]), ys[at + 1])
 
 
 @dataclass
-class Phase:
-    """A stretch of the mix in which the same sources have blocks left."""
-
-    start: int  # first slot
-    period: int
-    slots: dict[str, np.ndarray]
-    first: dict[str, int]  # first block of each source
-
-
-def phases(blocks: dict[str, int], weights: dict[str, int]) -> list[Phase]:
-    """The whole mix: when a source runs out, the others go on at their weights."""
-    left, start, out = {k: n for k, n in blocks.items() if n}, 0, []
-    while left:
-        active = {k: weights[k] for k in left}
-        slots, period = period_slots(active), sum(active.values())
-        ends = {k: (n - 1) // active[k] * period + slots[k][(n - 1) % active[k]] + 1 for k, n in left.items()}
-        length = int(min(ends.values()))
-        out.append(Phase(start, period, slots, {k: blocks[k] - n for k, n in left.items()}))
-        whole, rest = divmod(length, period)
-        left = {
-            k: m
-            for k, n in left.items()
-            if (m := n - whole * active[k] - int(np.searchsorted(slots[k], rest)))
-        }
-        start += length
-    return out
-
-
-def slot_of(plan: list[Phase], source: str, block: np.ndarray) -> np.ndarray:
-    """Slots of a source's blocks."""
-    own = [p for p in plan if source in p.slots]
-    phase = np.searchsorted([p.first[source] for p in own], block, "right") - 1
-    out = np.zeros(len(block), np.int64)
-    for i in np.unique(phase):
-        p, at = own[i], phase == i
-        whole, rest = np.divmod(block[at] - p.first[source], len(p.slots[source]))
-        out[at] = p.start + whole * p.period + p.slots[source][rest]
-    return out
+class Merge:
+    """Two groups of sources in one order: the runs that the left and the right group have
+    given whenever a source runs out."""
+
+    left: np.ndarray
+    right: np.ndarray
+
+    def _before(self, i: np.ndarray) -> np.ndarray:
+        """Runs of the right group before run ``i`` of the left one."""
+        return np.floor(_line(i + 0.5, self.left, self.right) + 0.5).astype(np.int64)
+
+    def place_left(self, i: np.ndarray) -> np.ndarray:
+        return i + self._before(i)
+
+    def place_right(self, j: np.ndarray) -> np.ndarray:
+        last = int(self.left[-1])
+        i = np.clip(np.ceil(_line(j + 0.5, self.right, self.left) - 0.5).astype(np.int64), 0, last)
+        while (low := (i < last) & (self._before(i) <= j)).any():
+            i += low
+        while (high := (i > 0) & (self._before(i - 1) > j)).any():
+            i -= high
+        return i + j
+
+
+def merge_tree(runs: dict[str, int], weights: dict[str, float]) -> dict[str, tuple]:
+    """For each source, its way to the root: links (whether it is left, merge, next link)."""
+    names = sorted(runs, key=lambda k: (weights[k], k))
+    count = np.array([runs[k] for k in names], np.int64)
+    weight = np.array([weights[k] for k in names], float)
+    ends = count / weight
+    ways: dict[str, tuple] = {}
+
+    def given(a: int, b: int, times: np.ndarray) -> np.ndarray:
+        """Runs that sources a to b have given at each of the times, of which the last is the end."""
+        order = np.argsort(ends[a:b], kind="stable") + a
+        gone = np.searchsorted(ends[order], times, "right")
+        done = np.concatenate(([0], np.cumsum(count[order])))
+        rate = np.concatenate((np.cumsum(weight[order][::-1])[::-1], [0]))
+        out = np.maximum.accumulate(done[gone] + times * rate[gone])
+        return np.where(gone == b - a, done[-1], np.minimum(out, done[-1]))
+
+    todo: list[tuple[int, int, tuple]] = [(0, len(names), ())]
+    while todo:
+        a, b, way = todo.pop()
+        if b - a == 1:
+            ways[names[a]] = way
+            continue
+        middle = (a + b) // 2
+        times = np.concatenate(([0], np.unique(ends[a:b])))
+        merge = Merge(given(a, middle, times), given(middle, b, times))
+        todo += [(a, middle, (True, merge, way)), (middle, b, (False, merge, way))]
+    return ways
+
+
+def place_of(way: tuple, run: np.ndarray) -> np.ndarray:
+    """Places of a source's runs among those of all sources."""
+    while way:
+        is_left, merge, way = way
+        run = merge.place_left(run) if is_left else merge.place_right(run)
+    return run
+
+
+def run_rows(sources: int, block_rows: int) -> int:
+    """Documents in a run, so that the deviation over all levels stays within a block."""
+    return max(1, int(block_rows / (1 + (sources - 1).bit_length() / 2)))
 
 
 def mix_sources(
@@ -98,10 +107,11 @@ def mix_sources(
     target share, to within one block of ``block_rows`` documents, for as long as it lasts.
 
     ``weights`` default to the square root of each source's size, which lifts small sources
-    and holds back large ones; sources without a weight get the smallest one given. Null
+    and holds back large ones; sources without a positive weight get the smallest one given. Null
     sources count as one source. No row is dropped or repeated. Within a source the order is
     that of a hash of the id; positions are distinct, with gaps after a source's last, partial
-    block. An existing ``mix_position`` is replaced. The driver holds one row per source.
+    run. An existing ``mix_position`` is replaced. The driver and each task hold a few numbers
+    per source and level of the tree, of which there are log2 of the number of sources.
     """
     name = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
     kept = [c for c in docs.columns if c != "mix_position"]
@@ -109,9 +119,11 @@ def mix_sources(
     if not sizes:
         return docs.select(*kept, F.lit(None).cast("long").alias("mix_position"))
     wanted = {k: float(n) ** 0.5 for k, n in sizes.items()} if weights is None else weights
-    least = min(wanted.values())
-    whole = whole_weights({k: wanted.get(k, least) for k in sizes})
-    plan = phases({k: -(-n // block_rows) for k, n in sizes.items()}, whole)
+    least = min((w for w in wanted.values() if w > 0), default=1.0)
+    wanted = {k: w if (w := wanted.get(k, least)) > 0 else least for k in sizes}
+    size = run_rows(len(sizes), block_rows)
+    ways = merge_tree({k: -(-n // size) for k, n in sizes.items()}, wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(ways)
 
     parts = docs.sparkSession.createDataFrame(
         [(k, -(-n // PART_ROWS)) for k, n in sizes.items()], "source string, parts long"
@@ -136,8 +148,8 @@ def mix_sources(
     def position(source: pd.Series, rank: pd.Series) -> pd.Series:
         out = np.zeros(len(rank), np.int64)
         for key, rows in source.groupby(source).indices.items():
-            block, rest = np.divmod(rank.to_numpy()[rows], block_rows)
-            out[rows] = slot_of(plan, key, block) * block_rows + rest
+            run, rest = np.divmod(rank.to_numpy()[rows], size)
+            out[rows] = place_of(shared.value[key], run) * size + rest
         return pd.Series(out)
 
     ranked = keyed.withColumn("rank", within - 1).join(offsets, ["source", "part"])
