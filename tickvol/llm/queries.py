@@ -3,10 +3,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.llm import (
+    byte_pairs,
     contamination,
+    divergence,
     exact_dedup,
     extraction,
     language,
@@ -14,11 +19,15 @@ from tickvol.llm import (
     mixing,
     secret_scan,
     simhash,
+    spelling,
     toxicity,
     warc,
 )
 from tickvol.llm.common import new_folder
 
+#: What ``source_divergence`` returns, for DuckDB.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text()
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -76,3 +85,21 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     as weight."""
     docs = _table(spark, root, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs)
+
+
+def document_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of every document and the text decoded from them, as digests.
+    ``ranks`` is a rank file, by default the multilingual one in the folder TOKENIZER_DIR."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.token_report(_table(spark, root, "documents"), byte_pairs.read_ranks(path))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of each source lies from the others in its language, and its own
+    ten leading terms."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with the common form that it is a variant of."""
+    return spelling.spelling_variants(spelling.word_counts(_table(spark, root, "documents")))
