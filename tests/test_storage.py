@@ -13,6 +13,7 @@ from tickvol.operators.cleaning import clean
 from tickvol.plans import features, models
 from tickvol.plans.upserts import FeatureStore, NaiveForecastStore, ReceivedRows, TrainingSetStore
 from tickvol.sources import ingest
+from tickvol.sources.partitions import FAN, PartitionedTable
 from tickvol.sources.reuse import reuse_or_build
 from tickvol.sources.schemas import BOOK_SCHEMA
 from tickvol.sources.storage import VersionedTable
@@ -118,8 +119,8 @@ def test_feature_store_corrects_next_bucket(spark):
     store = FeatureStore(spark, fresh_dir())
     book = golden_book(spark)
     store.merge(book.where("time_id <> 5"))
-    out = store.merge(book.where("time_id = 5"))
-    assert_same_rows(out.collect(), volatility.bucket_features(clean(book)).collect())
+    store.merge(book.where("time_id = 5"))
+    assert_same_rows(store.read().collect(), volatility.bucket_features(clean(book)).collect())
 
 
 def test_training_store_later_load_wins(spark):
@@ -193,15 +194,65 @@ def test_csv_files_with_other_orders_and_bad_lines(spark):
     assert read_table(spark, folder, "train_targets").count() == 4
 
 
-def test_received_rows_are_stored_in_few_files_and_read_as_one_table(spark):
-    received = ReceivedRows(spark, fresh_dir(), BOOK_SCHEMA)
+def data_files(base):
+    return {os.path.join(d, f) for d, _, names in os.walk(base) for f in names if f.endswith(".parquet")}
+
+
+def test_received_rows_stay_in_few_files(spark):
+    received = ReceivedRows(spark, fresh_dir(), BOOK_SCHEMA, time_block=4)
     book = golden_book(spark).repartition(8)
-    for _ in range(3):
-        rows, touched = received.add(book)
-    partitions = book.select("stock_id").distinct().count()
-    stored = [f for _, _, names in os.walk(received.log.base) for f in names if f.endswith(".parquet")]
-    assert len(stored) <= 3 * 2 * partitions
-    assert rows.count() == 3 * book.count() and touched.count() == book.select("stock_id", "time_id").distinct().count()
+    for n in range(1, FAN + 2):
+        rows, touched, blocks = received.add(book)
+        assert blocks == [0, 1, 2]
+        assert rows.count() == book.count() * (n if n <= FAN else 2)
+    assert touched.count() == book.select("stock_id", "time_id").distinct().count()
+    held = received.log._state()["parts"]
+    assert {p: [size for _, size in loads] for p, loads in held.items()} == {p: [1, 0] for p in "012"}
+
+
+def test_a_load_leaves_other_blocks_untouched(spark):
+    book, base = golden_book(spark), fresh_dir()
+    naive, feats = NaiveForecastStore(spark, f"{base}/naive", time_block=4), FeatureStore(spark, f"{base}/feats", time_block=4)
+    naive.merge(book)
+    feats.merge(book)
+
+    def held(table):
+        return {p: loads for p, loads in table._state()["parts"].items()}
+
+    tables = [naive.rows.log, naive.table, feats.summaries, feats.table]
+    before = [held(t) for t in tables]
+    late = book.where("time_id = 11")  # in the last block, so no other reads from it
+    naive.merge(late)
+    assert feats.merge(late) == [2]
+    for old, table in zip(before, tables, strict=True):
+        new = held(table)
+        assert all(old[p] == new[p] for p in "01")
+        assert table is naive.table or old["2"] != new["2"]  # a single snapshot has no forecast
+    assert_same_rows(naive.read().collect(), volatility.naive_forecast(clean(book)).collect())
+
+
+def test_a_moved_quote_reaches_the_next_block_that_uses_it(spark):
+    book, store = golden_book(spark), FeatureStore(spark, fresh_dir(), time_block=4)
+    later = book.where("stock_id = 0 and time_id = 11").withColumns({"time_id": F.lit(30), "seq": F.col("seq") + 100})
+    book = book.unionByName(later)
+    assert store.merge(book.where("time_id != 5")) == [0, 2, 7]
+    assert store.merge(book.where("time_id = 5")) == [1, 2]
+    assert_same_rows(store.read().collect(), volatility.bucket_features(clean(book)).collect())
+
+
+def test_partitioned_table_finds_its_latest_commit_and_frees_what_it_replaced(spark):
+    base = fresh_dir()
+    table = PartitionedTable(spark, base, spark.range(1).schema, ["id"], keep=2)
+    rows = [spark.range(n).withColumn("_part", F.lit(n % 2)) for n in range(1, 8)]
+    for n, part in enumerate(rows, 1):
+        table.replace(part, [n % 2], {"n": n})
+    other = PartitionedTable(spark, base, spark.range(1).schema, ["id"])
+    assert other.latest() == 7 and other.about() == {"n": 7} and other.parts() == [0, 1]
+    assert other.read([0]).count() == 6 and other.read().count() == 13 and other.read([5]).count() == 0
+    assert len({f.split("load=")[1][:32] for f in data_files(base)}) == 4
+    # A stopped load leaves a folder that no commit names.
+    rows[0].write.partitionBy("_part").parquet(f"{base}/load=stopped")
+    assert other.read().count() == 13
 
 
 def test_old_versions_are_freed_but_not_those_of_others(spark):

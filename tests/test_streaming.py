@@ -7,10 +7,18 @@ import tempfile
 import time
 from pathlib import Path
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows
 from tests.golden import GOLDEN_ROWS, golden_book
 from tickvol.operators import stats, volatility
 from tickvol.operators.cleaning import clean
+from tickvol.plans.features import fill_missing, join_requests
+from tickvol.plans.models import score
+from tickvol.sources.schemas import FEATURE_COLUMNS
 from tickvol.streaming import jobs
 
 
@@ -55,6 +63,31 @@ def test_trade_stats_stream_drops_replays_across_batches(spark):
     assert_same_rows(out.collect(), stats.trade_stats(clean(trades)).collect())
 
 
+def test_request_scoring_follows_model_and_requests(spark):
+    d = tempfile.mkdtemp(prefix="tickvol-stream-")
+    book = golden_book(spark)
+    feats = fill_missing(volatility.bucket_features(clean(book)))
+    # Made-up labels: the second model's are ten times those of the first.
+    for name, target in (("one", "time_id"), ("two", "10 * time_id + 1")):
+        assembler, tree = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"), DecisionTreeRegressor(labelCol="target")
+        Pipeline(stages=[assembler, tree]).fit(feats.withColumn("target", F.expr(target))).save(f"{d}/{name}")
+
+    def run(model, requests):
+        asked = spark.createDataFrame([(f"{s}-{t}", s, t) for s, t in requests], "row_id string, stock_id int, time_id int")
+        out = jobs.request_scoring_stream(spark, f"{d}/in", asked, f"{d}/{model}", f"{d}/out", f"{d}/ckpt")
+        expected = score(PipelineModel.load(f"{d}/{model}"), join_requests(asked, volatility.bucket_features(clean(seen))))
+        assert_same_rows(out.collect(), expected.collect())
+
+    seen = book.where("seq < 4")
+    _write_batches(spark, seen, f"{d}/in", 2)
+    run("one", [(0, 0), (0, 5), (7, 2000)])
+    run("two", [(0, 0), (0, 5), (1, 5), (7, 2000)])  # no new snapshots
+    run("two", [(0, 5), (1, 5)])
+    _write_batches(spark, book.where("seq >= 4"), f"{d}/in", 1)
+    seen = book
+    run("two", [(0, 5), (1, 5)])
+
+
 def test_ingest_stream_equals_batch_intake(spark):
     d = tempfile.mkdtemp(prefix="tickvol-stream-")
     book = golden_book(spark, GOLDEN_ROWS + GOLDEN_ROWS[:2])
@@ -65,7 +98,7 @@ def test_ingest_stream_equals_batch_intake(spark):
     _write_batches(spark, book, f"{d}/train", 1)
     out = jobs.ingest_book_stream(spark, {"train": f"{d}/train"}, f"{d}/out", f"{d}/ckpt")
     assert sorted(r.seq for r in out.collect()) == list(range(8))
-    rejects = spark.read.parquet(f"{d}/out/rejects").collect()
+    rejects = spark.read.parquet(f"{d}/out/rejects/load=*/*").collect()
     assert [(r.seq, r.reason) for r in rejects] == [(99, "second_out_of_range")]
 
 

@@ -393,12 +393,13 @@ def features_from_summaries(
     """Stage 2 of the features: from ``bucket_summaries`` to the nine features.
 
     With ``scope='stock'`` each bucket's first quote change is taken against the last
-    present value of the stock's earlier buckets, found by ``previous_present`` over the
-    bucket table, which is far smaller than the snapshots.
+    present value of the stock's earlier buckets: the columns ``prev_<quote>`` if there are
+    any, else found by ``previous_present`` over the bucket table, which is far smaller than
+    the snapshots.
     """
     q = list(QUOTE_CHANGE_COLUMNS)
     if scope == "stock":
-        per_bucket = previous_present(
+        per_bucket = per_bucket if f"prev_{q[0]}" in per_bucket.columns else previous_present(
             per_bucket,
             group="stock_id",
             order="time_id",

@@ -200,10 +200,10 @@ def predictions_store(spark: SparkSession, root: str) -> str:
     return shared_dir(spark, "predictions", tag)
 
 
-def score(model: PipelineModel, scoring: DataFrame) -> DataFrame:
-    """``(row_id, target)`` for each scoring row."""
+def score(model: PipelineModel, scoring: DataFrame, *kept: str) -> DataFrame:
+    """``(row_id, target)`` for each scoring row, and the columns ``kept``."""
     return model.transform(scoring).select(
-        "row_id", F.col("prediction").cast("double").alias("target")
+        "row_id", F.col("prediction").cast("double").alias("target"), *kept
     )
 
 

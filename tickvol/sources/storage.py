@@ -12,9 +12,9 @@ stores.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 
@@ -49,6 +49,14 @@ class Files:
         finally:
             out.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a file that others see whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        fs, p = self._path(draft)
+        if not fs.rename(p, self._path(path)[1]):
+            raise FileExistsError(path)
+
     def read_text(self, path: str) -> str:
         fs, p = self._path(path)
         stream = fs.open(p)
@@ -170,50 +178,3 @@ class VersionedTable:
         while self.keep and len(self._written) > self.keep:
             self.files.delete(self._written.pop(0))
         return version
-
-
-class AppendLog:
-    """An append-only Parquet table of committed segments, ``<base>/segment=<n>/``.
-
-    Used to keep every row received so far; repeated rows are removed when read, so
-    appending the same load twice changes nothing downstream. Segments are partitioned on
-    ``partition_by``, so a join on these columns reads only the partitions it needs (dynamic
-    partition pruning). Rows are range-partitioned on them and ``cluster_by`` first: a
-    segment then has a few files per partition, and a very large partition is split.
-    """
-
-    def __init__(
-        self, spark: SparkSession, base: str, schema: StructType, partition_by: list[str],
-        cluster_by: list[str] | None = None,
-    ):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.partition_by = partition_by
-        self.cluster_by = [*partition_by, *(cluster_by or [])]
-        self.schema = schema
-        self.files = Files(spark)
-
-    def _numbers(self) -> list[int]:
-        names = self.files.list_names(self.base)
-        return sorted(int(n[8:]) for n in names if n.startswith("segment=") and n[8:].isdigit())
-
-    def committed(self) -> list[str]:
-        paths = [f"{self.base}/segment={n}" for n in self._numbers()]
-        return [path for path in paths if self.files.exists(f"{path}/{MARKER}")]
-
-    def append(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the next segment and return its rows as stored."""
-        path = f"{self.base}/segment={max(self._numbers(), default=0) + 1}"
-        rows = df.repartitionByRange(*self.cluster_by)
-        rows.write.mode("error").partitionBy(*self.partition_by).parquet(path)
-        self.files.write_text(f"{path}/{MARKER}", "")
-        return self._read([path])
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.base)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def read(self) -> DataFrame:
-        """All committed rows, as one table whatever the number of segments."""
-        paths = self.committed()
-        return self._read(paths) if paths else self.spark.createDataFrame([], self.schema)

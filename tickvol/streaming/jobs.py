@@ -4,41 +4,41 @@ Sources are folders (or single files) of Parquet read with the fixed schemas; ne
 picked up as they land. Every job keeps its progress in a checkpoint folder, so a stopped
 stream restarts where it left off without losing or repeating rows.
 
-* ``ingest_book_stream`` drops replays across batches with streaming de-duplication on
-  ``(split, seq)`` and appends to a file sink partitioned by split and stock, whose commit
-  log gives exactly-once output; unplaceable rows go to a quarantine sink.
+* ``ingest_book_stream`` appends the rows of each micro-batch that aren't stored yet;
+  unplaceable rows go to a quarantine table.
 * The other jobs append each micro-batch to a log of received rows, recompute the buckets it
-  touches from that log with the batch functions, and merge them into a versioned result
-  table. They hold no rows in stream state. The merge replaces whole keys and repeated rows
-  count once, so replaying a micro-batch after a failure gives the same table.
+  touches from that log with the batch functions, and merge them into the result table. The
+  merge replaces whole keys and repeated rows count once.
+
+No job holds rows in stream state, and all tables are partitioned by block of time_ids: a
+micro-batch reads and writes only the blocks it touches. Running one again after a failure gives
+the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickvol.operators.cleaning import clean, is_placeable, reject_reason
 from tickvol.operators.stats import trade_stats
 from tickvol.plans.features import join_requests
 from tickvol.plans.models import score
 from tickvol.plans.upserts import (
-    KEPT_VERSIONS,
+    TIME_BLOCK,
     FeatureStore,
     NaiveForecastStore,
     ReceivedRows,
-    replace_keys,
-)
-from tickvol.sources.schemas import (
-    BOOK_COLUMNS,
-    BOOK_SCHEMA,
-    TRADE_SCHEMA,
+    block_of,
+    blocks_in,
 )
-from tickvol.sources.storage import VersionedTable
+from tickvol.sources.partitions import PART, PartitionedTable
+from tickvol.sources.schemas import BOOK_COLUMNS, BOOK_SCHEMA, TRADE_SCHEMA
 
 KEYS = ["stock_id", "time_id"]
 
@@ -89,34 +89,27 @@ def ingest_book_stream(
         )
         for split, path in sources.items()
     ]
-    raw = parts[0]
-    for p in parts[1:]:
-        raw = raw.unionByName(p)
-    valid = raw.where(is_placeable()).dropDuplicates(["split", "seq"])
-    rejects = (
-        raw.where(~is_placeable())
-        .dropDuplicates(["split", "seq"])
-        .select("split", reject_reason().alias("reason"), *BOOK_COLUMNS)
-    )
-    queries = [
-        _run(
-            valid.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/snapshots")
-            .partitionBy("split", "stock_id")
-            .option("path", f"{base}/snapshots"),
-            available_now,
-        ),
-        _run(
-            rejects.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/rejects")
-            .option("path", f"{base}/rejects"),
-            available_now,
-        ),
-    ]
-    if not available_now:
-        return queries
     schema = StructType([StructField("split", StringType()), *BOOK_SCHEMA])
-    return spark.read.schema(schema).parquet(f"{base}/snapshots").select(schema.names)
+    snapshots = PartitionedTable(spark, f"{base}/snapshots", schema, ["split", *KEYS])
+    reasons = StructType([StructField("reason", StringType()), *schema])
+    rejects = PartitionedTable(spark, f"{base}/rejects", reasons, ["split", "seq"])
+
+    def store(batch: DataFrame) -> None:
+        batch = batch.persist()  # read for its blocks, its rows and its rejects
+        valid = batch.where(is_placeable()).select("*", block_of(TIME_BLOCK))
+        _append_new(snapshots, valid, blocks_in(valid, TIME_BLOCK))
+        odd = batch.where(~is_placeable()).select(reject_reason().alias("reason"), "*", F.lit(0).alias(PART))
+        _append_new(rejects, odd, [0])
+        batch.unpersist()
+
+    q = _each_batch(reduce(DataFrame.unionByName, parts), checkpoint, store, available_now)
+    return snapshots.read() if available_now else q
+
+
+def _append_new(table: PartitionedTable, rows: DataFrame, blocks: list[int]) -> None:
+    """Append the ``rows`` of the ``blocks`` whose (``split``, ``seq``) isn't stored there."""
+    known = table.read(blocks).select("split", "seq")
+    table.append(rows.dropDuplicates(["split", "seq"]).join(known, ["split", "seq"], "left_anti"))
 
 
 def _each_batch(
@@ -170,18 +163,16 @@ def trade_stats_stream(
 ) -> DataFrame:
     """The fourteen per-bucket trade statistics, kept current in ``<base>/trade_stats``."""
     received = ReceivedRows(spark, f"{base}/rows", TRADE_SCHEMA)
-    table = VersionedTable(spark, f"{base}/trade_stats", KEPT_VERSIONS)
+    schema = trade_stats(spark.createDataFrame([], TRADE_SCHEMA)).schema
+    table = PartitionedTable(spark, f"{base}/trade_stats", schema, KEYS)
 
     def merge(batch: DataFrame) -> None:
-        prints, touched = received.add(batch)
-        table.commit(replace_keys(table.read(), trade_stats(clean(prints)), touched))
+        prints, touched, blocks = received.add(batch)
+        table.update(trade_stats(clean(prints)).select("*", block_of(TIME_BLOCK)), touched, blocks)
 
     rows = file_stream(spark, source, TRADE_SCHEMA, max_files_per_trigger)
     q = _each_batch(rows, checkpoint, merge, available_now)
-    if not available_now:
-        return q
-    stored = table.read()
-    return trade_stats(spark.createDataFrame([], TRADE_SCHEMA)) if stored is None else stored
+    return table.read() if available_now else q
 
 
 def request_scoring_stream(
@@ -194,24 +185,33 @@ def request_scoring_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Predictions for every request, recomputed as test snapshots arrive, in
-    ``<base>/predictions``. ``requests`` holds distinct ``(row_id, stock_id, time_id)``."""
+    """Predictions for every request, kept current in ``<base>/predictions``. ``requests`` holds
+    distinct ``(row_id, stock_id, time_id)``.
+
+    With another model or other requests than last time, all are scored anew from the stored
+    features before the stream goes on. Each micro-batch then scores the requests in the blocks
+    whose features it changes.
+    """
     model = PipelineModel.load(model_dir)
     received = ReceivedRows(spark, f"{base}/rows", BOOK_SCHEMA)
     store = FeatureStore(spark, f"{base}/features")
-    table = VersionedTable(spark, f"{base}/predictions", KEPT_VERSIONS)
+    schema = StructType([StructField("row_id", StringType()), StructField("target", DoubleType())])
+    table = PartitionedTable(spark, f"{base}/predictions", schema, ["row_id"])
+    asked = requests.select("*", block_of(TIME_BLOCK))
 
-    def merge(batch: DataFrame) -> None:
-        table.commit(score(model, join_requests(requests, store.merge(received.add(batch)[0]))))
+    def score_blocks(blocks: list[int], about: dict | None = None) -> None:
+        due = asked.where(F.col(PART).isin(blocks))
+        scored = score(model, join_requests(due, store.read(blocks)), "time_id")
+        table.replace(scored.select("row_id", "target", block_of(TIME_BLOCK)), blocks, about)
+
+    content = requests.agg(F.count("*"), F.sum(F.xxhash64(*requests.columns).cast("decimal(20,0)"))).first()
+    about = {"model": model_dir, "requests": [str(x) for x in content]}
+    if table.about() != about:
+        score_blocks(sorted({*blocks_in(requests, TIME_BLOCK), *table.parts()}), about)
 
     rows = file_stream(spark, source, BOOK_SCHEMA, max_files_per_trigger)
-    q = _each_batch(rows, checkpoint, merge, available_now)
-    if not available_now:
-        return q
-    stored = table.read()
-    if stored is None:  # no snapshot has come yet: every request is scored without features
-        return score(model, join_requests(requests, store.read()))
-    return stored.select("row_id", "target")
+    q = _each_batch(rows, checkpoint, lambda b: score_blocks(store.merge(received.add(b)[0])), available_now)
+    return table.read() if available_now else q
 
 
 def _run_dir(spark: SparkSession, name: str, root: str) -> str:
