@@ -8,11 +8,12 @@ paired beyond that one snapshot, and the window is partitioned by chunks of a bu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvol.functions.prices import log_ratio, safe_div
+from tickvol.functions.prices import log_ratio, safe_div, safe_ln
+from tickvol.operators.intervals import interval_moves
 from tickvol.operators.returns import event_position
 from tickvol.operators.volatility import CHUNK_SECONDS, chunk_id, chunk_order
 
@@ -131,3 +132,62 @@ def bucket_turnover(trades: DataFrame, book: DataFrame) -> DataFrame:
         "order_count",
         safe_div(F.coalesce("traded_size", F.lit(0)), F.col("mean_level1_depth")).alias("turnover"),
     )
+
+
+def trade_direction(trades: DataFrame, book: DataFrame) -> DataFrame:
+    """Each cleaned print with ``side``, 1 if the buyer started it and -1 if the seller did, and
+    the ``rule`` that tells.
+
+    ``quote``: the price lies above or below the mid of the bucket's latest snapshot with both
+    level-1 prices, from a second before the print's. ``tick``: it lies at the mid, or there is
+    none, and the latest earlier print at another price was lower or higher. ``none``: neither
+    tells, and ``side`` is 0. Prices are compared to 9 decimals. ``book`` may hold repeats; a
+    second's snapshots are reduced to the last one before they meet the prints.
+    """
+    mid = (F.col("bid_price1") + F.col("ask_price1")) / 2
+    mids = (
+        book.select(*KEYS, "seconds_in_bucket", "seq", F.round(mid, 9).alias("mid"))
+        .where("mid is not null")
+        .groupBy(*KEYS, "seconds_in_bucket")
+        .agg(F.max_by("mid", "seq").alias("mid"))
+    )
+    rows = trades.withColumn("_price", F.round("price", 9)).unionByName(mids, allowMissingColumns=True)
+    # On one second, prints come before the snapshots, so they don't see them.
+    order = Window.partitionBy(*KEYS).orderBy("seconds_in_bucket", F.col("_price").isNull(), "seq")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    price, before = F.col("_price"), F.last("_price", ignorenulls=True).over(earlier)
+
+    def compared(other: Column) -> Column:
+        return F.when(price > other, 1).when(price < other, -1)
+
+    moves = rows.select("*", compared(before).alias("_move"), F.last("mid", ignorenulls=True).over(so_far).alias("_mid"))
+    tick = F.last("_move", ignorenulls=True).over(so_far)
+    told = moves.select("*", compared(F.col("_mid")).alias("_quote"), tick.alias("_tick")).where("_price is not null")
+    rule = F.when(F.col("_quote").isNotNull(), "quote").when(F.col("_tick").isNotNull(), "tick").otherwise("none")
+    return told.select(
+        "seq", *KEYS, "seconds_in_bucket", "price", "size",
+        F.coalesce("_quote", "_tick", F.lit(0)).alias("side"), rule.alias("rule"),
+    )
+
+
+def price_impact(trades: DataFrame, book: DataFrame, seconds: int = 60) -> DataFrame:
+    """``(stock_id, n_intervals, impact, r2)``: how the mid price moves with the pressure of
+    prints, over intervals of so many seconds.
+
+    An interval's flow sums the side of each print times the root of its size; ``impact`` is the
+    slope of the line fitted to the moves by flow, and ``r2`` their squared correlation. Both
+    are null where a side doesn't vary. Intervals without a move are left out.
+    """
+    bid, ask = F.col("bid_price1"), F.col("ask_price1")
+    mid = F.when((bid > 0) & (ask > 0), safe_ln((bid + ask) / 2))
+    moves = interval_moves(book.select(*KEYS, "seconds_in_bucket", "seq", mid.alias("value")), seconds)
+    signed = F.when(F.col("size") > 0, F.col("side") * F.sqrt("size"))
+    flows = trade_direction(trades, book).groupBy(*KEYS, chunk_id(seconds).alias("interval")).agg(F.sum(signed).alias("flow"))
+    both = moves.join(flows, [*KEYS, "interval"], "left").na.fill(0.0, ["flow"])
+    varied = F.min("flow") < F.max("flow")
+    return both.groupBy("stock_id").agg(
+        F.count("*").alias("n_intervals"),
+        F.when(varied, F.covar_pop("move", "flow") / F.var_pop("flow")).alias("impact"),
+        F.when(varied & (F.min("move") < F.max("move")), F.pow(F.corr("move", "flow"), 2)).alias("r2"),
+    )

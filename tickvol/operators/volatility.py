@@ -16,11 +16,13 @@ share those two aggregates instead of nine separate passes and joins.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions import prices
-from tickvol.operators.cleaning import distinct_rows
+from tickvol.operators.cleaning import MAX_SECOND, distinct_rows
 from tickvol.session import checkpointed
 from tickvol.operators.returns import KEYS, event_order, log_price, previous_present
 from tickvol.sources.schemas import FEATURE_COLUMNS, QUOTE_CHANGE_COLUMNS
@@ -36,6 +38,7 @@ def sum_sq(x: Column) -> Column:
 
 
 CHUNK_SECONDS = 60
+SECONDS = MAX_SECOND + 1  # in a bucket
 
 
 def chunk_id(chunk_seconds: int) -> Column:
@@ -159,6 +162,105 @@ def window_volatility(
     )
 
 
+def jump_share(book: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """``(stock_id, time_id, n_returns, realized_variance, bipower_variation, jump_share)`` per
+    bucket with a return.
+
+    A single jump makes one return large and leaves its neighbours as they are, so products of
+    neighbouring returns hardly see it: ``bipower_variation``, pi/2 times their sum, measures
+    the steady part of the variance, and ``jump_share`` is what is left, at least 0. Both are
+    null with a single return. Each return is multiplied by the one before it, which may
+    lie chunks earlier.
+    """
+    lp = log_prices(book, lp=prices.wap_pooled()).select("*", chunk_id(chunk_seconds).alias("_chunk"))
+    r = lp.select("*", _chunk_return("lp").alias("r"))
+    so_far = chunk_window().rowsBetween(Window.unboundedPreceding, -1)
+    present = F.when(F.col("r").isNotNull(), event_order())
+    chunks = (
+        r.select("*", F.abs(F.col("r") * F.last("r", ignorenulls=True).over(so_far)).alias("product"))
+        .groupBy(*KEYS, "_chunk")
+        .agg(
+            sum_sq(F.col("r")).alias("s"),
+            F.count("r").alias("n"),
+            F.sum("product").alias("products"),
+            F.min_by("r", present).alias("first_r"),
+            F.max_by("r", present).alias("last_r"),
+            *_edges("lp"),
+        )
+        .select("*", _border_return("lp").alias("rb"))
+    )
+    earlier = chunk_order().rowsBetween(Window.unboundedPreceding, -1)
+    border = chunks.select("*", F.last(F.coalesce("last_r", "rb"), ignorenulls=True).over(earlier).alias("before"))
+    ss, n = _rv_totals(border)
+    across = [F.abs(F.col("rb") * F.col("before")), F.abs(F.col("first_r") * F.coalesce("rb", "before"))]
+    products = sum((F.coalesce(F.sum(x), F.lit(0.0)) for x in across), F.coalesce(F.sum("products"), F.lit(0.0)))
+    total = border.groupBy(*KEYS).agg(n.alias("n_returns"), ss.alias("realized_variance"), products.alias("products"))
+    steady = F.when(F.col("n_returns") > 1, F.lit(math.pi / 2) * F.col("products"))
+    rest = F.lit(1.0) - F.try_divide("bipower_variation", "realized_variance")
+    return total.where("n_returns > 0").select(
+        *KEYS, F.col("n_returns").cast("bigint").alias("n_returns"), "realized_variance", steady.alias("bipower_variation")
+    ).withColumn("jump_share", F.when(rest.isNotNull(), F.greatest(rest, F.lit(0.0))))
+
+
+def sampled_volatility(book: DataFrame, step: int = 30) -> DataFrame:
+    """``(stock_id, time_id, volatility)`` per bucket with two snapshots or more: the RV of prices
+    ``step`` seconds apart, as the root of the mean variance over all ``step`` starting
+    seconds. Each series also has the bucket's first and last price.
+
+    Over all starting seconds, every second of the bucket is compared once with the one ``step``
+    seconds later. Both prices change only at snapshots, so the bucket is cut where either
+    does, and each piece counts as often as it has seconds. A bucket has at most two cuts for
+    each of its seconds with a snapshot.
+    """
+    if not 0 < step <= SECONDS:
+        raise ValueError(f"step must be from 1 to {SECONDS}")
+    lp = log_prices(book, lp=prices.wap_pooled()).where("lp is not null")
+    seconds = lp.groupBy(*KEYS, "seconds_in_bucket").agg(
+        F.min_by("lp", "seq").alias("opening"), F.max_by("lp", "seq").alias("price"), F.count("*").alias("n")
+    )
+    bucket = Window.partitionBy(*KEYS).orderBy("seconds_in_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    at, price = F.col("seconds_in_bucket"), F.col("price")
+    none = F.lit(None).cast("double")
+    ends = seconds.select(
+        *KEYS, "seconds_in_bucket", "price",
+        F.first("seconds_in_bucket").over(bucket).alias("start"),
+        F.first("opening").over(bucket).alias("first"),
+        F.last("price").over(bucket).alias("last"),
+        F.sum("n").over(bucket).alias("n"),
+    ).where("n > 1")
+    both = F.array(
+        F.struct(at.alias("at"), price.alias("now"), none.alias("later")),
+        F.struct((at - step).alias("at"), none.alias("now"), price.alias("later")),
+    )
+    cuts = ends.select(*KEYS, "start", "first", "last", F.inline(both))
+    order = Window.partitionBy(*KEYS).orderBy("at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = cuts.select(
+        *KEYS, "start", "first", "last", "at",
+        F.last("now", ignorenulls=True).over(so_far).alias("now"),
+        F.last("later", ignorenulls=True).over(so_far).alias("later"),
+        F.lead("at", 1, SECONDS).over(order).alias("until"),
+    )
+
+    def over(change: Column, start: Column, end: Column) -> Column:
+        """The squared change for each second of the piece from ``start`` up to ``end``."""
+        seconds = F.greatest(F.least("until", end) - F.greatest("at", start), F.lit(0))
+        return F.coalesce(F.sum(change * change * seconds), F.lit(0.0))
+
+    start, first, last, now = (F.col(c) for c in ("start", "first", "last", "now"))
+    tail = F.lit(SECONDS - step)
+    changes = (
+        over(F.col("later") - now, start, tail)
+        + over(now - first, start, F.least(start + step, F.lit(SECONDS)))
+        + over(last - now, F.greatest(start, tail), F.lit(SECONDS))
+    )
+    # Series that start too late in the bucket to have a price of their own.
+    direct = F.greatest(F.max("start") - tail, F.lit(0)) * F.pow(F.max("last") - F.max("first"), 2)
+    return pieces.groupBy(*KEYS).agg(F.sqrt((changes + direct) / step).alias("volatility"))
+
+
 def intraday_profile(book: DataFrame, minute_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """``(stock_id, minute, n_buckets, mean_rv, max_rv)``: for each stock and minute of the
     bucket, the distribution over buckets of the RV of that minute's pooled-WAP returns.

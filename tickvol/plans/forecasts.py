@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions.prices import row_id
-from tickvol.operators import evaluation, volatility
+from tickvol.operators import evaluation, intervals, volatility
 from tickvol.plans.common import clean_trades, labels, placeable_book, requests
 
 
@@ -75,6 +75,23 @@ def late_window_volatility(spark: SparkSession, root: str) -> DataFrame:
     return volatility.window_volatility(placeable_book(spark, root), from_second=300)
 
 
+def jump_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per training bucket: how much of its variance came from sudden jumps, which fade faster
+    than steady volatility."""
+    return volatility.jump_share(placeable_book(spark, root))
+
+
+def noise_robust_volatility(spark: SparkSession, root: str, step: int = 30) -> DataFrame:
+    """Volatility per training bucket from prices ``step`` seconds apart, which flickering quotes
+    don't inflate."""
+    return volatility.sampled_volatility(placeable_book(spark, root), step)
+
+
+def stock_correlations(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Correlation of every pair of stocks from returns on a common clock."""
+    return intervals.stock_correlations(placeable_book(spark, root), seconds)
+
+
 def trade_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket with prints: print count, traded size, orders, VWAP and the
     realized volatility of trade prices."""

@@ -47,8 +47,9 @@ def _inputs(spark: SparkSession, root: str) -> str:
     return fingerprint(spark, [source_path(spark, root, t) for t in ("book_train", "train_targets")], {})
 
 
-def pipeline(preset: str, inputs: tuple[str, ...] = FEATURE_COLUMNS) -> Pipeline:
-    """Assemble the filled features (the nine of a bucket by default) in order, then boost."""
+def pipeline(preset: str, inputs: tuple[str, ...] = FEATURE_COLUMNS, weight: str | None = None) -> Pipeline:
+    """Assemble the filled features (the nine of a bucket by default) in order, then boost. Squared
+    errors count as the column ``weight`` says, if there is one."""
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features",
@@ -57,6 +58,7 @@ def pipeline(preset: str, inputs: tuple[str, ...] = FEATURE_COLUMNS) -> Pipeline
         lossType="squared",
         checkpointInterval=10,
         **PRESETS[preset],
+        **({"weightCol": weight} if weight else {}),
     )
     return Pipeline(stages=[assembler, gbt])
 
@@ -177,7 +179,7 @@ def feature_importance_shallow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, root: str, preset: str = "shallow") -> VersionedTable:
-    """Saved models fitted on ``root``, one committed version per save."""
+    """Saved models fitted on ``root``, one committed version per save, by preset or other name."""
     tag = hashlib.sha1(f"{root}|{preset}".encode()).hexdigest()[:16]
     return VersionedTable(spark, shared_dir(spark, "models", f"{preset}-{tag}"))
 

@@ -7,10 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.operators import profiles, stats, volatility
+from tickvol.operators import profiles, stats, trades, volatility
 from tickvol.operators.cleaning import distinct_rows, is_placeable, placeable_rows
-from tickvol.operators.trades import bucket_turnover as turnover
-from tickvol.operators.trades import quotes_in_force
 from tickvol.plans.common import clean_book, clean_trades, labels, placeable_book, requests
 from tickvol.plans.features import stock_features
 from tickvol.sources.schemas import FEATURE_COLUMNS, SCHEMAS
@@ -151,7 +149,7 @@ def bucket_features_with_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_quote_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Each training print with the level-1 quote in force when it traded."""
-    return quotes_in_force(
+    return trades.quotes_in_force(
         clean_trades(spark, root),
         clean_book(spark, root),
         placeable_rows(read_table(spark, root, "trade_train")),
@@ -159,6 +157,16 @@ def trade_quote_alignment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trade_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Each training print with the side that started it, the basis of order-flow features."""
+    return trades.trade_direction(clean_trades(spark, root), placeable_book(spark, root))
+
+
+def price_impact_by_stock(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Per stock: how far buying and selling pressure moves the quotes."""
+    return trades.price_impact(clean_trades(spark, root), placeable_book(spark, root), seconds)
+
+
 def bucket_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per training bucket: traded size against quoted level-1 depth."""
-    return turnover(clean_trades(spark, root), clean_book(spark, root))
+    return trades.bucket_turnover(clean_trades(spark, root), clean_book(spark, root))

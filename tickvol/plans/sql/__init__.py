@@ -48,7 +48,20 @@ def reference_sql() -> dict[str, str]:
     first_bucket = (
         f"(SELECT min(time_id) FROM ({_clean('book_train')}) f WHERE stock_id = 0)"
     )
+    waps = load("priced_snapshots", clean=_clean("book_train"))
+    mids = (
+        "SELECT stock_id, time_id, seconds_in_bucket AS s, seq, ln((bid_price1 + ask_price1) / 2) AS lp "
+        f"FROM ({_clean('book_train')}) WHERE bid_price1 > 0 AND ask_price1 > 0"
+    )
+    sides = load("trade_direction", clean_trades=_clean("trade_train"), clean_book=_clean("book_train"))
     return {
+        "jump_share": load("jump_share", clean=_clean("book_train")),
+        "noise_robust_volatility": load("noise_robust_volatility", priced=waps),
+        "stock_correlations": load("stock_correlations", moves=load("interval_moves", rows=waps)),
+        "trade_direction": sides,
+        "price_impact_by_stock": load(
+            "price_impact_by_stock", moves=load("interval_moves", rows=mids), sides=sides
+        ),
         "naive_forecast": naive,
         "blended_forecast": load("blended_forecast"),
         "naive_forecast_score": load("naive_forecast_score", naive=naive),

@@ -1,5 +1,6 @@
-"""How far to trust the final model: cross-validation over time_ids, and what further
-features add to its holdout accuracy.
+"""How far to trust the final model, and which model to take: cross-validation over time_ids,
+ranges around its forecasts, a choice among presets and losses, and what further features add
+to its holdout accuracy.
 
 The models of one job don't depend on each other, so they are fitted at the same time: small
 boosting steps of one fill the gaps that another leaves on the cluster.
@@ -7,8 +8,10 @@ boosting steps of one fill the gaps that another leaves on the cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -16,12 +19,27 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.functions.metrics import score_columns
-from tickvol.operators.ordering import ordered_positions
+from tickvol.functions.metrics import rmspe, score_columns
+from tickvol.functions.prices import row_id
+from tickvol.operators.ordering import ordered_holdout, ordered_positions
 from tickvol.operators.stats import TRADE_STAT_COLUMNS, trade_stats
 from tickvol.plans.common import clean_trades
-from tickvol.plans.features import MISSING, fill_missing, late_window_features, training_set
-from tickvol.plans.models import fitted_model, holdout_split, pipeline
+from tickvol.plans.features import (
+    MISSING,
+    fill_missing,
+    late_window_features,
+    scoring_set,
+    training_set,
+)
+from tickvol.plans.models import (
+    PRESETS,
+    fitted_model,
+    holdout_split,
+    model_store,
+    pipeline,
+    save_model,
+    score,
+)
 from tickvol.session import checkpointed
 from tickvol.sources.schemas import FEATURE_COLUMNS
 
@@ -120,3 +138,90 @@ def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
             for name, model in zip(["book", *wider], models, strict=True)
         ],
     )
+
+
+def _by_last_times(spark: SparkSession, rows: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (of a stored table) of the earlier time_ids, and those of the last
+    ``ceil(share * t)`` of all ``t``."""
+    times = ordered_holdout(spark, rows.select("time_id").distinct(), share, ("time_id",))
+    marked = rows.join(times.select("time_id", F.col("part").alias("_times")), "time_id")
+    marked = checkpointed(spark, marked)
+    return tuple(marked.where(F.col("_times") == p).drop("_times") for p in ("train", "holdout"))
+
+
+def relative_margin(spark: SparkSession, scored: DataFrame, coverage: float) -> float | None:
+    """The smallest multiple of the prediction that holds the error of enough rows of ``scored``
+    (``row_id``, ``target``, ``prediction``) for ranges that wide to hold a new row's target with the
+    given probability. None if no multiple does."""
+    error = F.abs(F.col("target") - F.col("prediction"))
+    multiple = F.when(error == 0, 0.0).otherwise(F.coalesce(F.try_divide(error, F.abs("prediction")), F.lit(math.inf)))
+    ranked = ordered_positions(spark, scored.select("row_id", multiple.alias("multiple")), ["multiple", "row_id"])
+    needed = math.ceil(Fraction(str(coverage)) * (ranked.count() + 1))
+    found = ranked.where(F.col("_pos") == needed).first()
+    return found.multiple if found and found.multiple < math.inf else None
+
+
+def forecast_intervals(spark: SparkSession, root: str, coverage: float = 0.9) -> DataFrame:
+    """The final model's forecast for every requested bucket, within a range that holds the true
+    value in ``coverage`` of cases.
+
+    The model is fitted without the last fifth of the time_ids, and its errors there set the
+    width of all ranges in proportion to the forecast. These calibration buckets are
+    returned too, with their label. Ranges are null if too few buckets could be compared; with
+    a single time_id there is nothing to fit on, and no rows.
+    """
+    fit, held = _by_last_times(spark, checkpointed(spark, fill_missing(training_set(spark, root))))
+    if fit.isEmpty():
+        return spark.createDataFrame(
+            [], "part string, row_id string, label double, target double, lower double, upper double"
+        )
+    model = pipeline("shallow").fit(fit)
+    scored = checkpointed(spark, model.transform(held).select(row_id().alias("row_id"), "target", "prediction"))
+    margin = F.lit(relative_margin(spark, scored, coverage)).cast("double") * F.abs("target")
+    known = scored.select(
+        F.lit("calibration").alias("part"), "row_id", F.col("target").alias("label"), F.col("prediction").alias("target")
+    )
+    asked = score(model, scoring_set(spark, root)).select(
+        F.lit("request").alias("part"), "row_id", F.lit(None).cast("double").alias("label"), "target"
+    )
+    both = known.unionByName(asked)
+    return both.select("*", (F.col("target") - margin).alias("lower"), (F.col("target") + margin).alias("upper"))
+
+
+def model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSPE of each preset with squared errors, as they are and relative to the label,
+    and the holdout RMSPE of the best one.
+
+    Candidates are fitted on the earlier time_ids of the training part and compared on its last
+    fifth. The best is fitted again on the whole training part and saved as the model ``selected``
+    (``models.model_path``), which ``score_requests`` takes. Only then is the holdout read.
+    """
+    rows = holdout_split(spark, root)
+    train, hold = (
+        rows.where(F.col("part") == p).withColumns({"squared": F.lit(1.0), "relative": F.try_divide(F.lit(1.0), F.pow("target", 2))})
+        for p in ("train", "holdout")
+    )
+    fit, check = _by_last_times(spark, train)
+    n_fit, n_check = fit.count(), check.count()
+
+    def fitted(preset: str, loss: str, on: DataFrame) -> PipelineModel | None:
+        weighed = on.where(F.col(loss).isNotNull())  # relative errors of labels of 0 don't count
+        return None if weighed.isEmpty() else pipeline(preset, weight=loss).fit(weighed)
+
+    def error(model: PipelineModel | None, on: DataFrame) -> float | None:
+        return model and model.transform(on).agg(rmspe()).first()[0]
+
+    choices = [(preset, loss) for preset in PRESETS for loss in ("squared", "relative")]
+    models = _together(spark, [lambda c=c: fitted(*c, fit) for c in choices])
+    errors = {c: error(m, check) for c, m in zip(choices, models, strict=True)}
+    usable = [c for c in choices if errors[c] is not None]
+    best = min(usable, key=errors.get, default=None)
+    final = None
+    if best:
+        model = fitted(*best, train)
+        save_model(model, model_store(spark, root, "selected"), {"root": root, "preset": best[0], "loss": best[1]})
+        final = error(model, hold)
+    return spark.createDataFrame(
+        [(*c, n_fit, n_check, errors[c], c == best, final if c == best else None) for c in choices],
+        "model string, loss string, n_fit long, n_validation long, validation_rmspe double, chosen boolean, holdout_rmspe double",
+    )
