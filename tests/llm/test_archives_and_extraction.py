@@ -1,5 +1,8 @@
 import gzip
 import hashlib
+import time
+
+import pytest
 
 from tickvol.llm.extraction import extract_articles, main_text
 from tickvol.llm.warc import read_chunks, write_archives, archive_round_trip
@@ -79,6 +82,48 @@ def test_headings_sections_and_link_heavy_paragraphs_are_kept_without_semantic_e
         assert [t.split(",")[0] for t in text] == [f"Sentence {i}" for i in range(10)]
 
 
+PROSE = "<p>Sentence {}, which runs on for a while, ends here.</p>"
+
+
+def article(*parts):
+    """An article with prose before the parts, in a page with a menu and adverts in it."""
+    body = "".join(PROSE.format(i) for i in range(5)) + "".join(parts)
+    related = '<div class="related-posts"><h3>More</h3><ul>' + '<li><a href="/">Other story</a></li>' * 3 + "</ul></div>"
+    return f'<body><nav>Menu</nav><article>{body}{related}<div class="ad">Buy this, now.</div></article></body>'
+
+
+def test_names_made_from_headings_or_by_page_builders_hide_nothing():
+    sections = {
+        '<h2 id="related-work">Related work</h2>': ["Related work"],
+        '<h2 id="menu">The menu</h2>': ["The menu"],
+        f'<section id="social-history"><h2>Social history</h2>{PROSE.format(8)}</section>': ["Social history", "Sentence 8"],
+        f'<div class="elementor-widget">{PROSE.format(8)}</div><div class="elementor-widget">{PROSE.format(9)}</div>': ["Sentence 8", "Sentence 9"],
+        '<div class="elementor-widget"><h3>Alone</h3></div>': ["Alone"],
+    }
+    for part, added in sections.items():
+        found = main_text(article(part)).split("\n")
+        assert [t.split(",")[0] for t in found] == [*(f"Sentence {i}" for i in range(5)), *added], part
+
+
+def test_formulas_run_on_in_their_sentence():
+    formula = "<p>The sum <math><mi>a</mi><mo>+</mo><mi>b</mi></math> is known, of course, to all.</p>"
+    assert main_text(article(formula)).endswith("\nThe sum a+b is known, of course, to all.")
+
+
+def test_all_articles_side_by_side_are_kept():
+    five, two = ("".join(PROSE.format(i) for i in n) for n in (range(5), range(5, 7)))
+    for page in ("<body>{}</body>", "<body><main>{}</main></body>"):
+        text = main_text(page.format(f"<article>{five}</article><article>{two}</article>"))
+        assert len(text.split("\n")) == 7
+
+
+@pytest.mark.parametrize("tags", ["<b></i>", "<b>x<hr>", "<p><b></div>", "<li><a></ul>", "<div><h2></p>x"])
+def test_a_long_page_of_badly_nested_tags_takes_seconds(tags):
+    start = time.process_time()
+    main_text(tags * ((1 << 20) // len(tags)) + "end")
+    assert time.process_time() - start < 30
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (1, None, None, 0), (2, "u", "", 0), (3, "u", "<p>" * 3000 + "deep", 0), (4, "u", "no tags", 0)]
     found = extract_articles(spark.createDataFrame(rows, PAGES)).collect()

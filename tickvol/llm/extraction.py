@@ -10,7 +10,9 @@ article, from which headings and short paragraphs are taken too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,18 +24,21 @@ from tickvol.llm.common import steps, text_of
 
 #: Elements without end tags.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that run on within a block of text.
+#: Elements that run on within a block of text, formulas included.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot mstyle mpadded mfenced menclose "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd".split()
 )
 #: Elements that never hold an article's text.
 OUTSIDE = frozenset(
     "head title script style noscript template nav footer aside button select option "
-    "textarea input iframe object canvas svg math audio video menu dialog".split()
+    "textarea input iframe object canvas svg audio video menu dialog annotation annotation-xml".split()
 )
 #: Words in class, id or role that mark an element as no part of the article, unless it
-#: wraps the article. Forms count as marked.
+#: wraps the article. Forms count as marked. A word that is only part of a class, or stands in an
+#: id, which may be made from a heading, says little: the element's text has to bear it out.
 MARKS = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar "
@@ -70,18 +75,17 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.path, self.outside = [-1], [""], [0], [False]
         self.marks: dict[int, frozenset[str]] = {}  # of elements that are marked
+        self.doubtful: set[int] = set()  # marked by part of a name only
+        self.home = [0]  # the nearest element that isn't inline
+        self.count: Counter[str] = Counter()  # of open elements
         self.paths: dict[tuple[int, str], int] = {}
         self.open = [0]
         self.runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # element, parts
         self.parts: list[tuple[int, str, bool]] = []  # element, text, whether in a link
-        self.links = 0
 
     def end_block(self) -> None:
         if self.parts:
-            at = self.open[-1]
-            while self.tag[at] in INLINE:
-                at = self.parent[at]
-            self.runs.append((at, self.parts))
+            self.runs.append((self.home[self.open[-1]], self.parts))
             self.parts = []
 
     def blocks(self, left_out: list[bool]) -> list[Block]:
@@ -104,7 +108,7 @@ class _Page(HTMLParser):
     def pop_to(self, depth: int) -> None:
         if any(self.tag[e] not in INLINE for e in self.open[depth:]):
             self.end_block()
-        self.links -= sum(self.tag[e] == "a" for e in self.open[depth:])
+        self.count.subtract(self.tag[e] for e in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,7 +116,7 @@ class _Page(HTMLParser):
             self.parts.append((0, " ", False))
         if tag not in INLINE:
             ended, within = IMPLIED_ENDS.get(tag, (("p",), ("table", "button", "article", "div")))
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in range(len(self.open) - 1 if any(self.count[e] for e in ended) else 0, 0, -1):
                 name = self.tag[self.open[depth]]
                 if name in ended:
                     self.pop_to(depth)
@@ -123,26 +127,31 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         up = self.open[-1]
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
-        inside = any(self.tag[e] in ARTICLE for e in self.open) if tag == "header" else True
+        names = [(k, v.lower()) for k, v in attrs if k in ("class", "id", "role") and v]
+        marks = {w for _, v in names for w in _WORD.findall(v)} & MARKS
+        plain = {w for k, v in names if k != "id" for w in v.split()}
+        inside = tag != "header" or any(self.count[e] for e in ARTICLE)
         self.parent.append(up)
         self.tag.append(tag)
         self.path.append(self.paths.setdefault((self.path[up], tag), len(self.paths) + 1))
-        if tag == "form" or (marks & MARKS and tag not in ("html", "body", *ARTICLE)):
-            self.marks[len(self.tag) - 1] = frozenset(marks & MARKS)
+        self.home.append(self.home[up] if tag in INLINE else len(self.tag) - 1)
+        if tag == "form" or (marks and tag not in ("html", "body", *ARTICLE, *HEADINGS)):
+            self.marks[len(self.tag) - 1] = frozenset(marks)
+            if tag != "form" and not marks & (plain | TALK):
+                self.doubtful.add(len(self.tag) - 1)
         self.outside.append(self.outside[up] or tag in OUTSIDE or not inside)
         self.open.append(len(self.tag) - 1)
-        self.links += tag == "a"
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1 if self.count[tag] else 0, 0, -1):
             if self.tag[self.open[depth]] == tag:
                 self.pop_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
         if not self.outside[self.open[-1]]:
-            self.parts.append((self.open[-1], data, self.links > 0))
+            self.parts.append((self.open[-1], data, self.count["a"] > 0))
 
 
 def path_scores(paths: list[int], texts: list[str]) -> dict[int, float]:
@@ -177,6 +186,27 @@ def _held(page: _Page, blocks: list[Block]) -> list[int]:
     return held
 
 
+def _clear_doubtful(page: _Page) -> None:
+    """Take the mark off elements with doubtful ones whose text reads like the article's: not
+    mostly links, and partly on high-scoring paths. Headings alone are cleared as well."""
+    blocks = page.blocks([False] * len(page.tag)) if page.doubtful else []
+    if not blocks:
+        return
+    chosen = {page.path[at] for at, _, _ in _chosen(page, blocks)[0]}
+    size, linked, prose = ([0] * len(page.tag) for _ in range(3))
+    for at, text, links in blocks:
+        if page.tag[at] not in HEADINGS:
+            size[at] += len(text)
+            linked[at] += links
+            prose[at] += page.path[at] in chosen
+    for at in range(len(size) - 1, 0, -1):
+        up = page.parent[at]
+        size[up], linked[up], prose[up] = size[up] + size[at], linked[up] + linked[at], prose[up] + prose[at]
+    for at in page.doubtful:
+        if not size[at] or (prose[at] and 2 * linked[at] <= size[at]):
+            del page.marks[at]
+
+
 def _wrappers(page: _Page) -> set[int]:
     """Marked elements around the article: a mark such as "has-sidebar" tells of the layout.
 
@@ -221,12 +251,15 @@ def _wrappers(page: _Page) -> set[int]:
 
 def _common(page: _Page, elements: set[int]) -> int:
     """The smallest element that holds all of ``elements``."""
-    left = set(elements)
-    while len(left) > 1:  # parents have smaller numbers
-        last = max(left)
-        left.remove(last)
-        left.add(page.parent[last])
-    return left.pop()
+    left = [-e for e in elements]
+    heapify(left)
+    while True:  # parents have smaller numbers
+        last = -heappop(left)
+        while left and -left[0] == last:
+            heappop(left)
+        if not left:
+            return last
+        heappush(left, -page.parent[last])
 
 
 def _article_by_paths(page: _Page, blocks: list[Block], chosen: list[Block], limit: float) -> list[Block]:
@@ -239,17 +272,21 @@ def _article_by_paths(page: _Page, blocks: list[Block], chosen: list[Block], lim
         if 2 * linked <= len(text) and len(text) * (1 + len(_PUNCTUATION.findall(text))) ** 0.5 >= limit
     } or {at for at, _, _ in chosen}
     home = _common(page, prose)
+    end = list(range(len(page.tag)))  # the last element within each, as children follow their parents
+    for at in range(len(end) - 1, 0, -1):
+        end[page.parent[at]] = max(end[page.parent[at]], end[at])
+    first = next(i for i, b in enumerate(blocks) if home <= b[0] <= end[home])
     while True:
-        within = [False] * len(page.tag)
-        for at in range(len(within)):
-            within[at] = at == home or (at > 0 and within[page.parent[at]])
-        first = start = next(i for i, b in enumerate(blocks) if within[b[0]])
+        while first and home <= blocks[first - 1][0] <= end[home]:
+            first -= 1
+        start = first
         while start and page.tag[blocks[start - 1][0]] in HEADINGS:
             start -= 1
         around = _common(page, {home, *(b[0] for b in blocks[start:first])})
         if around == home or page.tag[around] in PAGE:
             break
         home = around
+    within = [home <= at <= end[home] for at in range(len(end))]
     if page.tag[home] not in PAGE:
         return blocks[start:first] + [b for b in blocks if within[b[0]]]
 
@@ -276,6 +313,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    _clear_doubtful(page)
     blocks = page.blocks(page.without(_wrappers(page)))
     if not blocks:
         return ""
@@ -290,16 +328,20 @@ def main_text(html: str) -> str:
         home = page.parent[home]
     if home <= 0:
         return "\n".join(text for _, text, _ in _article_by_paths(page, blocks, chosen, limit))
+    # Articles beside it are further parts of the text, if they hold any prose.
     within = [False] * len(held)
-    for at in range(len(held)):
-        within[at] = at == home or (at > 0 and within[page.parent[at]])
+    for at in range(1, len(held)):
+        beside = page.parent[at] == page.parent[home] and page.tag[at] == "article" and held[at] > 0
+        within[at] = at == home or beside or within[page.parent[at]]
     return "\n".join(text for at, text, _ in blocks if within[at])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Main text of every page and its length in code points.
 
-    A null, empty or textless page has an empty text. Repeated rows each get a row.
+    A null, empty or textless page has an empty text. Repeated rows each get a row, and an
+    empty table gives an empty result. Pages of any length are taken whole, in time that grows
+    with their length however badly their tags are nested.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
 
