@@ -1,16 +1,20 @@
-"""Mixing sources to target weights by a tree of two-way merges.
-
-Documents of a source form short runs. If every source gave runs at its exact weight until it
-ran out, each group of sources would have given a known share at any point. A balanced tree
-splits the sources into ever smaller groups, and each of its nodes merges two groups so that
-their numbers of runs are the known ones, rounded. A level of the tree adds at most half a run
-to the deviation of a source. A run finds its place by climbing from its source to the root,
-without any central ordering.
+"""Mixing sources to target weights by Pfair scheduling.
+
+Documents of a source form short runs, and the mix has a slot for each run. If every source gave at
+exactly its weight until it ran out, its i-th run would be given over a known stretch of slots:
+these are the run's release time and deadline. In each slot goes, of all released runs, the one
+with the earliest deadline. Every run then lies between its release and its deadline, so no
+source is ever a whole run off its weight.
+
+A long mix is cut into spans that tasks fill side by side. How many runs of each source a span
+takes follows from the same rule, applied to whole spans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -18,82 +22,73 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_ROWS = 5000  # documents of a source that are numbered in one group
-
-
-def _line(x: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Interpolation that never falls as ``x`` grows, rounding errors included."""
-    at = np.clip(np.searchsorted(xs, x, "right") - 1, 0, len(xs) - 2)
-    step = xs[at + 1] - xs[at]
-    share = np.clip((x - xs[at]) / np.where(step > 0, step, 1), 0, 1)
-    return np.minimum(ys[at] + share * (ys[at + 1] - ys[at]), ys[at + 1])
+SPAN_SLOTS = 1 << 20  # slots that one task fills
+PLAN_CELLS = 10_000_000  # numbers in the plan, one per span and source, at most
+_EXACT = 1e-6  # of a slot, for rounding errors
 
 
 @dataclass
-class Merge:
-    """Two groups of sources in one order: the runs that the left and the right group have
-    given whenever a source runs out."""
-
-    left: np.ndarray
-    right: np.ndarray
-
-    def _before(self, i: np.ndarray) -> np.ndarray:
-        """Runs of the right group before run ``i`` of the left one."""
-        return np.floor(_line(i + 0.5, self.left, self.right) + 0.5).astype(np.int64)
-
-    def place_left(self, i: np.ndarray) -> np.ndarray:
-        return i + self._before(i)
-
-    def place_right(self, j: np.ndarray) -> np.ndarray:
-        last = int(self.left[-1])
-        i = np.clip(np.ceil(_line(j + 0.5, self.right, self.left) - 0.5).astype(np.int64), 0, last)
-        while (low := (i < last) & (self._before(i) <= j)).any():
-            i += low
-        while (high := (i > 0) & (self._before(i - 1) > j)).any():
-            i -= high
-        return i + j
-
-
-def merge_tree(runs: dict[str, int], weights: dict[str, float]) -> dict[str, tuple]:
-    """For each source, its way to the root: links (whether it is left, merge, next link)."""
-    names = sorted(runs, key=lambda k: (weights[k], k))
-    count = np.array([runs[k] for k in names], np.int64)
-    weight = np.array([weights[k] for k in names], float)
-    ends = count / weight
-    ways: dict[str, tuple] = {}
-
-    def given(a: int, b: int, times: np.ndarray) -> np.ndarray:
-        """Runs that sources a to b have given at each of the times, of which the last is the end."""
-        order = np.argsort(ends[a:b], kind="stable") + a
-        gone = np.searchsorted(ends[order], times, "right")
-        done = np.concatenate(([0], np.cumsum(count[order])))
-        rate = np.concatenate((np.cumsum(weight[order][::-1])[::-1], [0]))
-        out = np.maximum.accumulate(done[gone] + times * rate[gone])
-        return np.where(gone == b - a, done[-1], np.minimum(out, done[-1]))
-
-    todo: list[tuple[int, int, tuple]] = [(0, len(names), ())]
-    while todo:
-        a, b, way = todo.pop()
-        if b - a == 1:
-            ways[names[a]] = way
-            continue
-        middle = (a + b) // 2
-        times = np.concatenate(([0], np.unique(ends[a:b])))
-        merge = Merge(given(a, middle, times), given(middle, b, times))
-        todo += [(a, middle, (True, merge, way)), (middle, b, (False, merge, way))]
-    return ways
-
-
-def place_of(way: tuple, run: np.ndarray) -> np.ndarray:
-    """Places of a source's runs among those of all sources."""
-    while way:
-        is_left, merge, way = way
-        run = merge.place_left(run) if is_left else merge.place_right(run)
-    return run
-
-
-def run_rows(sources: int, block_rows: int) -> int:
-    """Documents in a run, so that the deviation over all levels stays within a block."""
-    return max(1, int(block_rows / (1 + (sources - 1).bit_length() / 2)))
+class Flow:
+    """What sources would have given at any time if each gave exactly at its weight until it ran
+    out, with ``counts`` runs and ``weights`` by source."""
+
+    counts: np.ndarray
+    weights: np.ndarray
+
+    def __post_init__(self) -> None:
+        ends = self.counts / self.weights
+        order = np.argsort(ends, kind="stable")
+        left = np.append(self.weights[order][::-1].cumsum()[::-1], 0)
+        gone = np.append(0, self.counts[order].cumsum())
+        # Rounds in which a source of weight 1 gives a run, and the slots that they take.
+        self.rounds = np.append(0, ends[order])
+        self.slots = np.append(0, gone[:-1] + ends[order] * left[:-1])
+
+    def window(self, source: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First slot of each run, and the slot before which it has to come."""
+        start, end = (np.interp(i / self.weights[source], self.rounds, self.slots) for i in (run, run + 1))
+        return np.floor(start + _EXACT).astype(np.int64), np.ceil(end - _EXACT).astype(np.int64)
+
+    def given(self, slot: int) -> np.ndarray:
+        """Runs of each source before a slot, in fractions."""
+        return np.minimum(self.weights * np.interp(slot, self.slots, self.rounds), self.counts)
+
+
+def plan_spans(flow: Flow, span: int) -> np.ndarray:
+    """Runs of each source (column) before each span (row) and at the end."""
+    total, sources = int(flow.counts.sum()), np.arange(len(flow.counts))
+    plan = [np.zeros(len(sources), np.int64)]
+    for slot in range(span, total, span):
+        given = flow.given(slot)
+        taken = np.maximum(plan[-1], np.floor(given + _EXACT).astype(np.int64))  # due before the slot
+        open_ = np.flatnonzero((given - _EXACT > taken) & (taken < flow.counts))
+        first = np.argsort(flow.window(open_, taken[open_])[1], kind="stable")
+        taken[open_[first[: slot - int(taken.sum())]]] += 1
+        plan.append(taken)
+    return np.array([*plan, flow.counts])
+
+
+def fill_span(flow: Flow, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source and number of each run in a span, in order, and its slot.
+
+    Where no run is released, which only the cut between spans can bring about, the next one to be
+    released comes early.
+    """
+    size = after - before
+    source = np.repeat(np.arange(len(size)), size)
+    run = np.arange(len(source)) - np.repeat(size.cumsum() - size, size) + before[source]
+    release, deadline = flow.window(source, run)
+    order = np.argsort(release, kind="stable")
+    released, due = release[order].tolist(), deadline[order].tolist()
+    ready: list[tuple[int, int]] = []
+    out, at, start = np.zeros(len(order), np.int64), 0, int(before.sum())
+    for slot in range(start, start + len(order)):
+        while at < len(order) and (released[at] <= slot or not ready):
+            heappush(ready, (due[at], at))
+            at += 1
+        out[slot - start] = heappop(ready)[1]
+    chosen = order[out]
+    return source[chosen], run[chosen], np.arange(start, start + len(order))
 
 
 def mix_sources(
@@ -108,26 +103,40 @@ def mix_sources(
 
     ``weights`` default to the square root of each source's size, which lifts small sources
     and holds back large ones; sources without a positive weight get the smallest one given. Null
-    sources count as one source. No row is dropped or repeated. Within a source the order is
-    that of a hash of the id; positions are distinct, with gaps after a source's last, partial
-    run. An existing ``mix_position`` is replaced. The driver and each task hold a few numbers
-    per source and level of the tree, of which there are log2 of the number of sources.
+    sources count as one source. No row is dropped or repeated, and repeated rows each get a
+    place. Within a source the order is that of a hash of the id; positions are distinct, with
+    gaps after a source's last, partial run. An existing ``mix_position`` is replaced. An empty
+    table gives an empty result.
+
+    A run has half a block, since the cut between spans may cost a run. The driver and the tasks
+    that fill spans hold ``PLAN_CELLS`` numbers at most, but one per source at least.
     """
+    spark = docs.sparkSession
     name = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
     kept = [c for c in docs.columns if c != "mix_position"]
-    sizes = {r[0]: r[1] for r in docs.groupBy(name.alias("s")).count().collect()}
+    sizes = {r[0]: r[1] for r in docs.groupBy(name.alias("s")).count().orderBy("s").collect()}
     if not sizes:
         return docs.select(*kept, F.lit(None).cast("long").alias("mix_position"))
     wanted = {k: float(n) ** 0.5 for k, n in sizes.items()} if weights is None else weights
     least = min((w for w in wanted.values() if w > 0), default=1.0)
-    wanted = {k: w if (w := wanted.get(k, least)) > 0 else least for k in sizes}
-    size = run_rows(len(sizes), block_rows)
-    ways = merge_tree({k: -(-n // size) for k, n in sizes.items()}, wanted)
-    shared = docs.sparkSession.sparkContext.broadcast(ways)
-
-    parts = docs.sparkSession.createDataFrame(
-        [(k, -(-n // PART_ROWS)) for k, n in sizes.items()], "source string, parts long"
-    )
+    wanted = [w if (w := wanted.get(k, least)) > 0 else least for k in sizes]
+    size = max(1, block_rows // 2)
+    flow = Flow(np.array([-(-n // size) for n in sizes.values()], np.int64), np.array(wanted, float))
+    span = max(SPAN_SLOTS, -(-int(flow.counts.sum()) * len(sizes) // PLAN_CELLS))
+    plan = plan_spans(flow, span)
+    shared = spark.sparkContext.broadcast((flow, plan, np.array(list(sizes), object)))
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        flow, plan, names = shared.value
+        for batch in batches:
+            for i in batch["id"]:
+                source, run, slot = fill_span(flow, plan[i], plan[i + 1])
+                yield pd.DataFrame({"source": names[source], "run": run, "slot": slot})
+
+    spans = spark.range(0, len(plan) - 1, 1, len(plan) - 1)
+    slots = spans.mapInPandas(fill, "source string, run long, slot long")
+
+    parts = spark.createDataFrame([(k, -(-n // PART_ROWS)) for k, n in sizes.items()], "source string, parts long")
     keyed = (
         docs.select(
             F.struct(*kept).alias("row"),
@@ -140,17 +149,18 @@ def mix_sources(
     )
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("source", "part").count().select(
-        "source", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
+        "source", "part", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
+    )
+    # The slots of a part's runs, in order; a run may reach into the next part.
+    runs = F.sequence(F.floor(F.col("offset") / size), F.floor((F.col("offset") + F.col("count") - 1) / size))
+    places = (
+        offsets.select("source", "part", "offset", F.explode(runs).alias("run"))
+        .join(slots, ["source", "run"])
+        .groupBy("source", "part", "offset")
+        .agg(F.array_sort(F.collect_list("slot")).alias("slots"))
     )
     within = F.row_number().over(Window.partitionBy("source", "part").orderBy("order", "id"))
-
-    @F.pandas_udf("long")
-    def position(source: pd.Series, rank: pd.Series) -> pd.Series:
-        out = np.zeros(len(rank), np.int64)
-        for key, rows in source.groupby(source).indices.items():
-            run, rest = np.divmod(rank.to_numpy()[rows], size)
-            out[rows] = place_of(shared.value[key], run) * size + rest
-        return pd.Series(out)
-
-    ranked = keyed.withColumn("rank", within - 1).join(offsets, ["source", "part"])
-    return ranked.select("row.*", position("source", F.col("rank") + F.col("offset")).alias("mix_position"))
+    ranked = keyed.withColumn("within", within - 1).join(places, ["source", "part"])
+    rank = F.col("offset") + F.col("within")
+    slot = F.get("slots", (F.floor(rank / size) - F.floor(F.col("offset") / size)).cast("int"))
+    return ranked.select("row.*", (slot * size + rank % size).alias("mix_position"))
