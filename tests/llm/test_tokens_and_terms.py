@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tickvol.llm.byte_pairs import TreeCoder, decode_texts, encode_texts, read_ranks, token_report
+from tickvol.llm.byte_pairs import TreeCoder, decode, decode_texts, encode_texts, read_ranks, token_report
 from tickvol.llm.divergence import source_divergence
 from tickvol.llm.queries import SOURCE_DIVERGENCE_SQL
 from tickvol.llm.spelling import spelling_variants, word_counts
@@ -31,7 +31,7 @@ def test_joined_halves_equal_encoding_at_once(ranks):
         text = "".join(rng.choices(some, k=rng.choice((3, 12, 60))))
         plain = coders[0].plain.encode_ordinary(text)
         assert all(c.encode(text) == plain for c in coders), text
-        assert coders[1].decode(plain) == text.encode()
+        assert decode(plain, coders[1].bytes, leaf=5) == text.encode()
 
 
 def test_long_runs_without_a_break_are_encoded(ranks):

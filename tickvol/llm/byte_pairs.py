@@ -17,16 +17,17 @@ Both need a trained vocabulary, in which every token is the encoding of its own
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.common import bytes_of, schema_with, steps
+from tickvol.llm.common import STEP_ROWS, bytes_of, schema_with, steps
 
 #: Split pattern of the vocabulary files: contractions, words, numbers, marks and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,12 +57,6 @@ class TreeCoder:
     def encode(self, text: str) -> list[int]:
         return self._encode(text, 0, len(text))
 
-    def decode(self, ids: list[int]) -> bytes:
-        if len(ids) <= self.leaf:
-            return b"".join(map(self.bytes.__getitem__, ids))
-        half = len(ids) // 2
-        return self.decode(ids[:half]) + self.decode(ids[half:])
-
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self.leaf:
             return self.plain.encode_ordinary(text[start:end])
@@ -119,6 +114,14 @@ class TreeCoder:
             return False
 
 
+def decode(ids: Sequence[int], tokens: dict[int, bytes], leaf: int = LEAF) -> bytes:
+    """The text of some ids: that of their halves, one after the other."""
+    if len(ids) <= leaf:
+        return b"".join(map(tokens.__getitem__, ids))
+    half = len(ids) // 2
+    return decode(ids[:half], tokens, leaf) + decode(ids[half:], tokens, leaf)
+
+
 def _with_column(batch: pa.RecordBatch, source: str, name: str, values: pa.Array) -> pa.RecordBatch:
     """``values`` in the place of the column that they were made from."""
     at = batch.schema.get_field_index(source)
@@ -141,8 +144,11 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = TreeCoder(shared.value)
         for batch in steps(batches, "_text"):
-            ids = [coder.encode(t.as_py().decode()) for t in batch.column("_text")]
-            yield _with_column(batch, "_text", "token_ids", pa.array(ids, pa.list_(pa.int32())))
+            # Arrays at once, since lists of numbers take nine times the memory.
+            ids = [np.array(coder.encode(t.as_py().decode()), np.int32) for t in batch.column("_text")]
+            ends = np.cumsum([0, *map(len, ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids))
+            yield _with_column(batch, "_text", "token_ids", lists)
 
     return rows.mapInArrow(encode, schema_with(rows, [id_column], "token_ids array<int>"))
 
@@ -153,13 +159,15 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     rows = encoded.withColumn("decoded", F.coalesce("token_ids", F.array().cast("array<int>")))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = TreeCoder(shared.value)
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {i: t for t, i in shared.value.items()}
         for batch in batches:
-            texts = [coder.decode(ids) for ids in batch.column("decoded").to_pylist()]
-            yield _with_column(batch, "decoded", "decoded", pa.array(texts, pa.binary()))
+            for start in range(0, len(batch), STEP_ROWS):
+                part = batch.slice(start, STEP_ROWS)
+                texts = [decode(ids.as_py(), tokens) for ids in part.column("decoded")]
+                yield _with_column(part, "decoded", "decoded", pa.array(texts, pa.binary()))
 
-    return rows.mapInArrow(decode, schema_with(rows, encoded.columns, "decoded binary"))
+    return rows.mapInArrow(decoded, schema_with(rows, encoded.columns, "decoded binary"))
 
 
 def token_report(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

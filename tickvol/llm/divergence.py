@@ -1,8 +1,8 @@
 """How the wording of each source differs from that of the others in its language.
 
-Terms travel as 64-bit digests. Each task writes what it counted, with the terms' text in a column
-of its own, and shuffles read the digests alone. Only for digests that are frequent enough is
-the text read, as the least and the greatest term behind each: where these differ, several
+Terms travel as 64-bit digests. Each task writes what it counted to storage, and shuffles take only
+digests and numbers from there. Once it is known which digests are frequent enough, their
+text is looked at: the least and the greatest term behind each. Where these differ, several
 terms share a digest, and their counts are taken anew by term. Text comes back for the few
 terms that are reported.
 """
@@ -23,90 +23,103 @@ from tickvol.llm.common import bytes_of, new_folder, text_of
 from tickvol.session import checkpointed
 
 TERMS = re.compile(rb"[a-z\x80-\xff]+")  # of a UTF-8 text with A-Z lower-cased
-HELD_TERMS = 400_000  # counts that a task holds before it sends them on
+HELD_TERMS = 600_000  # counts that a task holds before it writes them
 SCALE = 1_000_000_000  # shares are whole numbers of parts in so many
 CELLS = 1 << 20  # numbers that are compared at once
 GROUP = ["lang", "source"]
 KEY = ["lang", "digest", "twin"]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences (``n``) and documents (``docs``) of each term by language and source."""
-    uses: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-    docs: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+    """Occurrences (``n``) and documents (``docs``) of each term by source; terms are sorted,
+    which makes them small in storage."""
+    counts: dict[tuple[str, str], dict[bytes, list[int]]] = defaultdict(dict)
+    held = 0
 
     def sent() -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in uses.items():
-            rows = len(counts)
+        for group in sorted(counts):
+            terms = sorted(counts[group])
+            pairs = np.array([counts[group][t] for t in terms], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "lang": pa.array([lang] * rows, pa.string()),
-                    "source": pa.array([source] * rows, pa.string()),
-                    "term": pa.array(counts.keys(), pa.binary()).cast(pa.string()),
-                    "n": pa.array(counts.values(), pa.int64()),
-                    "docs": pa.array(map(docs[lang, source].__getitem__, counts), pa.int64()),
+                    "lang": pa.array([group[0]] * len(terms), pa.string()),
+                    "source": np.full(len(terms), numbers[group], np.int32),
+                    "term": pa.array(terms, pa.binary()).cast(pa.string()),
+                    "n": pairs[:, 0],
+                    "docs": pairs[:, 1],
                 }
             )
 
-    held = 0
     for batch in batches:
-        for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found = Counter(TERMS.findall(text.lower()))
-            counts = uses[lang, source]
-            held -= len(counts)
-            counts.update(found)
-            docs[lang, source].update(found.keys())
-            held += len(counts)
+        for lang, source, text in zip(*batch.columns, strict=True):
+            group = counts[lang.as_py(), source.as_py()]
+            held -= len(group)
+            for term, n in Counter(TERMS.findall(text.as_py().lower())).items():
+                known = group.get(term)
+                if known is None:
+                    group[term] = [n, 1]
+                else:
+                    known[0] += n
+                    known[1] += 1
+            held += len(group)
             if held >= HELD_TERMS:
                 yield from sent()
-                uses.clear()
-                docs.clear()
+                counts.clear()
                 held = 0
     yield from sent()
 
 
-def _frequent(counts: DataFrame, key: list[str], min_docs: int) -> DataFrame:
-    """Counts by ``key`` and source of the keys that enough documents of the language hold."""
-    # All counts of a key go to one place, at most one per source and task.
-    near = counts.repartition(*key[:2])
-    sums = near.groupBy(*key, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    held = sums.withColumn("held", F.sum("docs").over(Window.partitionBy(*key)))
-    return held.where(F.col("held") >= min_docs).select(*key, "source", "n")
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written and read again, so that the planner knows their size: where they are few,
+    they go to the rows that they are joined with."""
+    folder = new_folder(rows.sparkSession, "terms")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``source`` of the documents, null as empty, with the whole text."""
+    return docs.select(text_of("lang").alias("lang"), text_of("source").alias("source"), bytes_of("text").alias("text"))
 
 
 def term_counts(
-    docs: DataFrame, min_docs: int = 10, digest: Column | None = None
+    docs: DataFrame,
+    numbers: dict[tuple[str, str], int],
+    min_docs: int = 10,
+    digest: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Counts of the terms that at least ``min_docs`` documents of their language hold, by
     source, and the terms' text.
 
-    The counts have ``lang, digest, twin, source, n``, where ``twin`` tells apart terms that share
-    a digest and is 0 for all others; the texts have ``lang, digest, twin, term``. ``digest`` is
-    made from the column ``term``.
+    The counts have ``lang, digest, twin, source, n``, where ``source`` is the number in ``numbers`` and
+    ``twin`` tells apart terms that share a digest; it is 0 for all others. The texts have ``lang,
+    digest, twin, term``. ``digest`` is made from the column ``term``.
     """
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "term-counts")
-    rows = docs.select(text_of("lang").alias("lang"), text_of("source").alias("source"), bytes_of("text").alias("text"))
-    found = rows.mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
-    found.withColumn("digest", F.xxhash64("term") if digest is None else digest).write.parquet(folder)
-    stored = spark.read.schema("lang string, source string, term string, n long, docs long, digest long").parquet(folder)
-
-    by_digest = checkpointed(spark, _frequent(stored, ["lang", "digest"], min_docs))
-    kept = by_digest.select("lang", "digest").distinct()
-    ends = stored.join(kept, ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("last")
+    counted = _texts(docs).mapInArrow(
+        lambda batches: _counted(batches, numbers), "lang string, source int, term string, n long, docs long"
+    )
+    rows = _stored(counted).withColumn("digest", F.xxhash64("term") if digest is None else digest)
+    by_digest = ["lang", "digest"]
+    frequent = F.sum("docs") >= min_docs
+    kept = _stored(rows.groupBy(*by_digest).agg(frequent.alias("kept")).where("kept").select(*by_digest))
+
+    # Each text once, before the least and the greatest are taken.
+    texts = rows.join(kept, by_digest, "left_semi").select(*by_digest, "term").distinct()
+    ends = checkpointed(docs.sparkSession, texts.groupBy(*by_digest).agg(F.min("term").alias("term"), F.max("term").alias("last")))
+    shared = _stored(ends.where("term != last").select(*by_digest))
+    alone = ends.where("term = last").select(*by_digest, F.lit(0).alias("twin"), "term")
+
+    twins = rows.join(shared, by_digest, "left_semi")
+    order = Window.partitionBy(*by_digest).orderBy("term")
+    named = twins.groupBy(*by_digest, "term").agg(frequent.alias("kept")).where("kept").select(
+        *by_digest, F.row_number().over(order).alias("twin"), "term"
     )
-    ends = checkpointed(spark, ends)
-    shared = ends.where("term != last").select("lang", "digest")
-    alone = ends.where("term = last").select("lang", "digest", F.lit(0).alias("twin"), "term")
-
-    split = _frequent(stored.join(shared, ["lang", "digest"], "left_semi"), ["lang", "digest", "term"], min_docs)
-    number = F.dense_rank().over(Window.partitionBy("lang", "digest").orderBy("term"))
-    split = checkpointed(spark, split.withColumn("twin", number))
-    counts = by_digest.join(shared, ["lang", "digest"], "left_anti").withColumn("twin", F.lit(0))
-    return (
-        counts.select(*KEY, "source", "n").unionByName(split.select(*KEY, "source", "n")),
-        alone.unionByName(split.select(*KEY, "term").distinct()),
+    named = checkpointed(docs.sparkSession, named)
+    single = rows.join(kept.join(shared, by_digest, "left_anti"), by_digest, "left_semi").withColumn("twin", F.lit(0))
+    counts = single.select(*KEY, "source", "n").unionByName(
+        twins.join(named, [*by_digest, "term"]).select(*KEY, "source", "n")
     )
+    return counts.groupBy(*KEY, "source").agg(F.sum("n").alias("n")), alone.unionByName(named.select(*KEY, "term"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -120,38 +133,19 @@ def _divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every language and source of the documents, with the number of kept terms in the language
-    (``terms``), and all their occurrences there (``lang_total``) and in the source (``total``)."""
-    by_lang = counts.groupBy("lang").agg(
-        F.count_distinct("digest", "twin").alias("terms"), F.sum("n").alias("lang_total")
-    )
-    by_source = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
-    all_groups = docs.select(text_of("lang").alias("lang"), text_of("source").alias("source")).distinct()
-    joined = all_groups.join(by_lang, "lang", "left").join(by_source, GROUP, "left")
-    return checkpointed(docs.sparkSession, joined.na.fill(0))
-
-
-def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
+def _pair_sums(terms: DataFrame, absent: dict[str, dict[int, int]]) -> DataFrame:
     """(``lang``, ``source``, ``item``, ``value``) of all pairs of sources, in both orders, summed over
-    the terms in ``shares`` (``p`` by source).
-
-    The names and sizes of all groups go to every task. They are few next to the result, which
-    has a row for each pair of sources.
-    """
-    absent: dict[str, dict[str, int]] = defaultdict(dict)
-    for r in groups.orderBy(*GROUP).collect():
-        absent[r.lang][r.source] = 2 * SCALE // (r.total + 2 * r.terms) + 1 if r.terms else 0
-    shared = shares.sparkSession.sparkContext.broadcast(dict(absent))
+    ``terms``: each with its language and the ``shares`` (``source``, ``p``) of those that use it.
+    ``absent`` has the share of a term that a source doesn't use, by language and source."""
+    shared = terms.sparkSession.sparkContext.broadcast(absent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in set(langs):
+            for lang in pc.unique(batch.column("lang")).to_pylist():
                 rest = shared.value[lang]
-                names, size = pa.array(rest), len(rest)
-                lists = batch.column("shares").filter(pa.array(langs == lang))
+                names, size = pa.array(list(rest), pa.int32()), len(rest)
+                lists = batch.column("shares").filter(pc.equal(batch.column("lang"), lang))
                 total = sums.setdefault(lang, np.zeros((size, size), np.int64))
                 step = max(1, CELLS // size)
                 for start in range(0, len(lists), step):
@@ -165,21 +159,14 @@ def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
                         own, other = table[:, a : a + 1], table[:, a + 1 :]
                         total[a, a + 1 :] += ((own - other) ** 2 // (own + other)).sum(axis=0)
         for lang, total in sums.items():
-            names = list(shared.value[lang])
+            names = np.array(list(shared.value[lang]), np.int32)
             both = total + total.T
-            for a, source in enumerate(names):
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": pa.array([lang] * len(names), pa.string()),
-                        "source": pa.array([source] * len(names), pa.string()),
-                        "item": pa.array(names, pa.string()),
-                        "value": both[a],
-                    }
-                )
+            for source, values in zip(names, both, strict=True):
+                columns = [pa.array([lang] * len(names), pa.string()), np.full(len(names), source), names, values]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "source", "item", "value"])
 
-    terms = shares.groupBy(*KEY).agg(F.collect_list(F.struct("source", "p")).alias("shares"))
-    parts = terms.select("lang", "shares").mapInArrow(compare, "lang string, source string, item string, value long")
-    return parts.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    parts = terms.select("lang", "shares").mapInArrow(compare, "lang string, source int, item int, value long")
+    return parts.groupBy("source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(
@@ -195,28 +182,46 @@ def source_divergence(
 
     Null texts, languages and sources count as empty. Repeated rows count each time. Sources
     without terms, and languages without frequent ones, still have their pairs. An empty table
-    gives an empty result.
+    gives an empty result. The driver and the tasks hold a few numbers per source, of which
+    there are few next to the result: it has a row for each pair.
     """
-    counts, texts = term_counts(docs, min_docs, digest)
-    groups = _groups(docs, counts)
-    used = counts.join(groups, GROUP).select(
-        *KEY, "source", "terms", "lang_total",
-        F.sum("n").over(Window.partitionBy(*KEY)).alias("lang_n"),
+    spark = docs.sparkSession
+    names = [tuple(r) for r in _texts(docs).select(*GROUP).distinct().orderBy(*GROUP).collect()]
+    if not names:
+        return spark.createDataFrame([], "lang string, source string, part string, item string, value long, rank int")
+    counts, texts = term_counts(docs, {g: i for i, g in enumerate(names)}, min_docs, digest)
+    uses = F.collect_list(F.struct("source", "n")).alias("uses")
+    terms = checkpointed(spark, counts.groupBy(*KEY).agg(uses, F.sum("n").alias("lang_n")))
+
+    langs = {r.lang: r for r in terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("total")).collect()}
+    totals = dict(terms.select(F.inline("uses")).groupBy("source").agg(F.sum("n")).collect())
+    absent: dict[str, dict[int, int]] = defaultdict(dict)
+    sizes = []
+    for i, (lang, source) in enumerate(names):
+        kept, lang_total = (langs[lang].terms, langs[lang].total) if lang in langs else (0, 0)
+        sizes.append((i, lang, source, totals.get(i, 0), kept, lang_total))
+        absent[lang][i] = 2 * SCALE // (totals.get(i, 0) + 2 * kept) + 1 if kept else 0
+    groups = spark.createDataFrame(sizes, "number int, lang string, source string, total long, terms long, lang_total long")
+    numbers = F.broadcast(groups)  # one row per source, as the driver holds
+
+    own = numbers.select(F.col("number").alias("source"), "total", "terms", "lang_total")
+    used = terms.select(*KEY, "lang_n", F.inline("uses")).join(own, "source").select(
+        *KEY, "source",
         _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"),
     )
-    used = checkpointed(docs.sparkSession, used)
-
-    above = used.withColumn("q", _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))).where("p > q")
-    by_value = Window.partitionBy(*GROUP).orderBy(F.col("value").desc())
-    leading = above.select(*KEY, "source", _divergence(F.col("p"), F.col("q")).alias("value"))
+    shares = used.groupBy(*KEY).agg(F.collect_list(F.struct("source", "p")).alias("shares"))
+    leading = used.where("p > q").select(*KEY, "source", _divergence(F.col("p"), F.col("q")).alias("value"))
+    by_value = Window.partitionBy("source").orderBy(F.col("value").desc())
     leading = leading.withColumn("place", F.rank().over(by_value)).where(F.col("place") <= top)
-    terms = leading.join(texts, KEY).select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    leading = leading.join(texts, KEY).select("source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
 
-    others = groups.select("lang", F.col("source").alias("item"))
-    pairs = groups.select(*GROUP).join(others, "lang").where("source != item")
-    pairs = pairs.join(_pair_sums(used, groups), [*GROUP, "item"], "left").select(
-        *GROUP, F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0).cast("long")).alias("value")
+    others = groups.select("lang", F.col("number").alias("item"), F.col("source").alias("name"))
+    pairs = groups.select("lang", F.col("number").alias("source")).join(others, "lang").where("source != item")
+    pairs = pairs.join(_pair_sums(shares, dict(absent)), ["source", "item"], "left").select(
+        "source", F.lit("pair").alias("part"), F.col("name").alias("item"), F.coalesce("value", F.lit(0).cast("long")).alias("value")
     )
-    order = Window.partitionBy(*GROUP, "part").orderBy(F.col("value").desc(), "item")
-    ranked = pairs.unionByName(terms).withColumn("rank", F.row_number().over(order))
-    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
+    order = Window.partitionBy("source", "part").orderBy(F.col("value").desc(), "item")
+    ranked = pairs.unionByName(leading).withColumn("rank", F.row_number().over(order))
+    ranked = ranked.where((F.col("part") == "pair") | (F.col("rank") <= top)).withColumnRenamed("source", "number")
+    return ranked.join(numbers, "number").select(*GROUP, "part", "item", "value", "rank")
