@@ -32,13 +32,16 @@ KEY = ["lang", "digest", "twin"]
 
 def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
     """Occurrences (``n``) and documents (``docs``) of each term by source; terms are sorted,
-    which makes them small in storage."""
+    which makes them small in storage. ``first`` marks one row of each term and language."""
     counts: dict[tuple[str, str], dict[bytes, list[int]]] = defaultdict(dict)
     held = 0
 
     def sent() -> Iterator[pa.RecordBatch]:
+        seen: dict[str, set[bytes]] = defaultdict(set)
         for group in sorted(counts):
             terms = sorted(counts[group])
+            first = np.array([t not in seen[group[0]] for t in terms], bool)
+            seen[group[0]].update(terms)
             pairs = np.array([counts[group][t] for t in terms], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -47,6 +50,7 @@ def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], i
                     "term": pa.array(terms, pa.binary()).cast(pa.string()),
                     "n": pairs[:, 0],
                     "docs": pairs[:, 1],
+                    "first": first,
                 }
             )
 
@@ -96,7 +100,7 @@ def term_counts(
     digest, twin, term``. ``digest`` is made from the column ``term``.
     """
     counted = _texts(docs).mapInArrow(
-        lambda batches: _counted(batches, numbers), "lang string, source int, term string, n long, docs long"
+        lambda batches: _counted(batches, numbers), "lang string, source int, term string, n long, docs long, first boolean"
     )
     rows = _stored(counted).withColumn("digest", F.xxhash64("term") if digest is None else digest)
     by_digest = ["lang", "digest"]
@@ -104,7 +108,7 @@ def term_counts(
     kept = _stored(rows.groupBy(*by_digest).agg(frequent.alias("kept")).where("kept").select(*by_digest))
 
     # Each text once, before the least and the greatest are taken.
-    texts = rows.join(kept, by_digest, "left_semi").select(*by_digest, "term").distinct()
+    texts = rows.where("first").join(kept, by_digest, "left_semi").select(*by_digest, "term").distinct()
     ends = checkpointed(docs.sparkSession, texts.groupBy(*by_digest).agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = _stored(ends.where("term != last").select(*by_digest))
     alone = ends.where("term = last").select(*by_digest, F.lit(0).alias("twin"), "term")
