@@ -24,7 +24,7 @@ UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
 _STEP_ROWS = 500
 SIZES = DIMS.bit_length()  # classes of text length, each twice as long as the last
-EXCERPT = 4096  # characters of a text that limits are learned from
+EXCERPT = 4096  # characters, from anywhere in a text, that limits are learned from
 MARGIN = 0.6  # of the smallest cosine seen, below which a text is rejected
 
 
@@ -169,10 +169,12 @@ def fit_languages(
         return pd.Series(found, dtype=object)
 
     unseen = F.pmod(F.xxhash64(F.lit("limits"), F.col(id_column).cast("string")), F.lit(4)) == 0
+    text = text_of(text_column)
+    start = F.pmod(F.xxhash64(F.lit("excerpt"), F.col(id_column).cast("string")), F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1)
     sample = rows.where(draw < rate).select(
         F.col(lang_column).alias("lang"),
-        vector(text_of(text_column)).alias("v"),
-        F.when(unseen, F.substring(text_of(text_column), 1, EXCERPT)).alias("excerpt"),
+        vector(text).alias("v"),
+        F.when(unseen, F.substring(text, start.cast("int") + 1, F.lit(EXCERPT))).alias("excerpt"),
     ).toPandas()
     found = np.array([np.frombuffer(v, np.float16) for v in sample["v"]], np.float32).reshape(-1, DIMS)
     filled = found.any(axis=1)
@@ -215,7 +217,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Language of every document, learned from the labelled rows of three folds in four.
 
     Null, empty and letterless texts get ``und``, score 0 and ``rejected``; repeated rows
-    are judged alike; an empty table gives an empty result.
+    are judged alike; texts of any length are judged whole; an empty table gives an empty
+    result.
     """
     held_out = fold("doc_id", FOLDS) == HELD_OUT
     model = fit_languages(docs.where(~held_out))
