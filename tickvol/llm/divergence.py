@@ -23,7 +23,7 @@ from tickvol.llm.common import bytes_of, new_folder, text_of
 from tickvol.session import checkpointed
 
 TERMS = re.compile(rb"[a-z\x80-\xff]+")  # of a UTF-8 text with A-Z lower-cased
-HELD_TERMS = 600_000  # counts that a task holds before it writes them
+HELD_TERMS = 800_000  # counts that a task holds before it writes them
 SCALE = 1_000_000_000  # shares are whole numbers of parts in so many
 CELLS = 1 << 20  # numbers that are compared at once
 GROUP = ["lang", "source"]
@@ -33,7 +33,8 @@ KEY = ["lang", "digest", "twin"]
 def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
     """Occurrences (``n``) and documents (``docs``) of each term by source; terms are sorted,
     which makes them small in storage. ``first`` marks one row of each term and language."""
-    counts: dict[tuple[str, str], dict[bytes, list[int]]] = defaultdict(dict)
+    # Occurrences in the high half of a number, documents in the low one.
+    counts: dict[tuple[str, str], dict[bytes, int]] = defaultdict(dict)
     held = 0
 
     def sent() -> Iterator[pa.RecordBatch]:
@@ -42,14 +43,14 @@ def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], i
             terms = sorted(counts[group])
             first = np.array([t not in seen[group[0]] for t in terms], bool)
             seen[group[0]].update(terms)
-            pairs = np.array([counts[group][t] for t in terms], np.int64).reshape(-1, 2)
+            both = np.fromiter(map(counts[group].__getitem__, terms), np.int64, len(terms))
             yield pa.RecordBatch.from_pydict(
                 {
                     "lang": pa.array([group[0]] * len(terms), pa.string()),
                     "source": np.full(len(terms), numbers[group], np.int32),
                     "term": pa.array(terms, pa.binary()).cast(pa.string()),
-                    "n": pairs[:, 0],
-                    "docs": pairs[:, 1],
+                    "n": both >> 32,
+                    "docs": both & 0xFFFFFFFF,
                     "first": first,
                 }
             )
@@ -59,12 +60,7 @@ def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], i
             group = counts[lang.as_py(), source.as_py()]
             held -= len(group)
             for term, n in Counter(TERMS.findall(text.as_py().lower())).items():
-                known = group.get(term)
-                if known is None:
-                    group[term] = [n, 1]
-                else:
-                    known[0] += n
-                    known[1] += 1
+                group[term] = group.get(term, 0) + (n << 32) + 1
             held += len(group)
             if held >= HELD_TERMS:
                 yield from sent()
