@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions.prices import row_id
-from tickvol.operators import evaluation, intervals, volatility
+from tickvol.operators import analogs, evaluation, intervals, volatility
 from tickvol.plans.common import clean_trades, labels, placeable_book, requests
+from tickvol.session import checkpointed
 
 
 def naive_forecast(spark: SparkSession, root: str, column: str = "target") -> DataFrame:
@@ -49,6 +50,16 @@ def naive_request_forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def analog_forecast(spark: SparkSession, root: str, neighbours: int = 10) -> DataFrame:
+    """Forecast of each requested bucket without a model: the mean label of its stock at the
+    training times whose market-wide volatility looked most alike."""
+    past, now = (
+        checkpointed(spark, volatility.bucket_volatility(placeable_book(spark, root, split)))
+        for split in ("train", "test")
+    )
+    return analogs.analog_forecast(past, labels(spark, root), now, requests(spark, root), neighbours)
+
+
 def naive_forecast_score(spark: SparkSession, root: str) -> DataFrame:
     """``n_matched, n_skipped, rmspe, r2`` of the naive forecast over labelled buckets."""
     rv = volatility.bucket_volatility(placeable_book(spark, root))

@@ -70,6 +70,7 @@ def reference_sql() -> dict[str, str]:
         "stock_volatility_persistence": load("stock_volatility_persistence", naive=naive),
         "market_relative_volatility": load("market_relative_volatility", naive=naive),
         "naive_request_forecast": load("naive_request_forecast", naive_test=naive_test),
+        "analog_forecast": load("analog_forecast", naive=naive, naive_test=naive_test),
         "stock_features": feats,
         "stock_features_test": feats_test,
         "stock_features_bucket_scope": load(
