@@ -19,19 +19,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileType
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickvol.llm import frequency_filter as ff
-from tickvol.llm.common import bytes_of, fold, new_folder, open_folder, steps
+from tickvol.llm.common import bytes_of, fold, new_folder, open_folder, schema_with, steps
 
 FOLDS, HELD_OUT = 7, 2
 COMMON_WORDS = 1 << 17  # the most frequent words that every worker holds, at most
 SHARD_TOKENS = 2_000_000
 CHUNK_TOKENS = 1_000_000  # tokens whose pairs are counted before they are sent on
-BROADCAST_BYTES = 512 << 20
+BROADCAST_BYTES = 128 << 20  # filters that each worker may hold
+GROUP_BYTES = 64 << 20  # filters that a task loads at once, beyond that
 DISCOUNT = 0.75  # taken from each word's count for the words not seen
 WORD_WEIGHT = 0.7  # of the estimate that passes over the word before
 END = b"\xff"  # a byte that no UTF-8 text holds
@@ -143,26 +145,40 @@ def _counted(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
 
 @dataclass
 class CountFilters:
-    """Filters by shard, in groups that are loaded one at a time: a single group that stays in
-    memory if the filters are small enough together, or else one per shard, read from shared
-    storage."""
+    """Filters in shared storage, one file per shard."""
 
     shards: int
-    load: Callable[[int], tuple[np.ndarray, np.ndarray]]  # packed filters and their sizes
-    grouped: bool
+    folder: str
+    size: int  # bytes of all
+
+    def load(self, shards: range) -> LoadedFilters:
+        fs, root = open_folder(self.folder)
+        parts = []
+        for shard in shards:
+            path = f"{root}/{shard}.bits"
+            if fs.get_file_info(path).type == FileType.NotFound:  # no key fell there
+                parts.append(np.zeros(1, np.uint64))
+                continue
+            with fs.open_input_stream(path) as stream:
+                parts.append(np.frombuffer(stream.read(), "<u8"))
+        return LoadedFilters(self.shards, shards.start, np.concatenate(parts), np.array([len(p) for p in parts]))
+
+
+@dataclass
+class LoadedFilters:
+    """Filters of neighbouring shards, from ``first`` on, one after another."""
+
+    shards: int  # of all filters
+    first: int
+    packed: np.ndarray
+    sizes: np.ndarray
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        placed = _sharded(keys, self.shards)
+        return self.placed_counts(_sharded(keys, self.shards))
+
+    def placed_counts(self, placed: np.ndarray) -> np.ndarray:
         shard = (placed >> np.uint64(32)).astype(np.int64)
-        small = placed.astype(np.uint32)
-        if self.grouped:
-            return ff.lookup(*self.load(0), shard, small)
-        order = np.argsort(shard, kind="stable")
-        names, firsts = np.unique(shard[order], return_index=True)
-        found = np.zeros(len(keys))
-        for name, rows in zip(names.tolist(), np.split(order, firsts[1:]), strict=False):
-            found[rows] = ff.lookup(*self.load(name), np.zeros(len(rows), np.int64), small[rows])
-        return found
+        return ff.lookup(self.packed, self.sizes, shard - self.first, placed.astype(np.uint32))
 
 
 def count_filters(docs: DataFrame, tokens: int) -> CountFilters:
@@ -192,46 +208,93 @@ def count_filters(docs: DataFrame, tokens: int) -> CountFilters:
         lambda batches: _counted(batches, shards), "shard long, size long, packed binary"
     )
     sizes = rows.groupBy("shard").applyInArrow(build, "shard long, bytes long")
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    return CountFilters(shards, folder, sizes.agg(F.sum("bytes")).first()[0] or 0)
 
-    def read(shard: int) -> tuple[np.ndarray, np.ndarray]:
-        fs, root = open_folder(folder)
-        with fs.open_input_stream(f"{root}/{shard}.bits") as stream:
-            packed = np.frombuffer(stream.read(), "<u8")
-        return packed, np.array([len(packed)])
 
-    if not total:
-        return CountFilters(1, lambda group: (np.zeros(1, np.uint64), np.array([1])), True)
-    if total > BROADCAST_BYTES:
-        return CountFilters(shards, read, False)
-    parts = [read(i)[0] for i in range(shards)]
-    shared = spark.sparkContext.broadcast((np.concatenate(parts), np.array([len(p) for p in parts])))
-    return CountFilters(shards, lambda group: shared.value, True)
+def _keys(found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct words and of the beginning of a text, then of the pair that each
+    token makes with the one before it; and the places of both among the former."""
+    hashes = np.append(_hashes(found.words), _START)
+    before = np.roll(found.places, 1)
+    before[found.starts] = len(hashes) - 1
+    return hashes, _pairs(hashes[before], hashes[found.places]), found.places, before
 
 
 def _log10_probabilities(
-    filters: CountFilters,
-    hashes: np.ndarray,
-    places: np.ndarray,
-    starts: np.ndarray,
-    tokens: int,
-    types: int,
+    counts: Callable[[np.ndarray], np.ndarray], found: Tokens, tokens: int, types: int
 ) -> np.ndarray:
-    """Of each token, given the one before it. ``hashes`` are those of the distinct words and
-    ``places`` say which of them each token is; texts begin at ``starts``."""
-    hashes = np.append(hashes, _START)
-    before = np.roll(places, 1)
-    before[starts] = len(hashes) - 1
-    single = filters.counts(hashes)
+    """Of each token, given the one before it, from the ``counts`` of keys."""
+    words, both, places, before = _keys(found)
+    single = counts(words)
     own, context = single[places], single[before]
-    pairs = filters.counts(_pairs(hashes[before], hashes[places]))
-    pairs = np.minimum(pairs, np.minimum(own, context))
+    pairs = np.minimum(counts(both), np.minimum(own, context))
     unseen = DISCOUNT * max(types, 1) / max(tokens, 1)
     alone = np.where(own > 0, (own - DISCOUNT) / max(tokens, 1), min(unseen, 1.0))
     joint = WORD_WEIGHT * alone + (1 - WORD_WEIGHT) * pairs / np.maximum(context, 1)
     return np.log10(np.minimum(np.where(context > 0, joint, alone), 1.0))
 
 
+def _scored_by_shuffle(docs: DataFrame, filters: CountFilters, score: Callable, schema: str) -> DataFrame:
+    """``score(batch, counts)`` of all ``docs``, for filters that are too large for every worker.
+
+    The documents are stored in chunks. The distinct keys of a chunk go to the tasks that load
+    their filters, a few at a time, and one byte for each comes back to the chunk's text. What
+    is shuffled and read so grows with the text and the filters, not with their product.
+    """
+    spark, shards = docs.sparkSession, filters.shards
+    each = max(1, GROUP_BYTES * shards // filters.size)  # shards that are loaded at once
+
+    def distinct(texts: pa.Array) -> np.ndarray:
+        return np.unique(_sharded(np.concatenate(_keys(tokens_of(texts))[:2]), shards))
+
+    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            keys = distinct(batch.column("text"))
+            parts, firsts = np.unique((keys >> np.uint64(32)) // np.uint64(each), return_index=True)
+            packed = [k.tobytes() for k in np.split(keys, firsts[1:])]
+            asked = [{"part": i, "keys": k} for i, k in zip(parts.tolist(), packed, strict=True)]
+            kind = pa.list_(pa.struct([("part", pa.int64()), ("keys", pa.binary())]))
+            chunk = pa.repeat(batch.column("row")[0], len(batch))
+            # The first document of a chunk carries its keys.
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, chunk, pa.array([asked] + [None] * (len(batch) - 1), kind)],
+                [*batch.schema.names, "chunk", "asked"],
+            )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = loaded = None
+        for batch in batches:
+            levels = []
+            for here, keys in zip(batch.column("part").to_pylist(), batch.column("keys"), strict=True):
+                if here != part:
+                    part, loaded = here, None  # frees the last ones first
+                    loaded = filters.load(range(here * each, min(shards, here * each + each)))
+                found = loaded.placed_counts(np.frombuffer(keys.as_py(), np.uint64))
+                levels.append(np.searchsorted(ff.VALUES, found).astype(np.uint8).tobytes())
+            columns = [batch.column("chunk"), batch.column("part"), pa.array(levels, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "part", "levels"])
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        batch = texts.drop_columns("chunk").combine_chunks().to_batches()[0]
+        known = distinct(batch.column("text"))
+        levels = b"".join(answers.sort_by("part").column("levels").to_pylist())
+        values = ff.VALUES[np.frombuffer(levels, np.uint8)]
+
+        def counts(keys: np.ndarray) -> np.ndarray:
+            return values[np.searchsorted(known, _sharded(keys, shards))]
+
+        return pa.Table.from_batches([score(batch, counts)])
+
+    columns = schema_with(docs, docs.columns, "chunk long, asked array<struct<part:long,keys:binary>>")
+    folder = new_folder(spark, "scored-chunks")
+    docs.mapInArrow(chunked, columns).write.parquet(folder)
+    stored = spark.read.schema(columns).parquet(folder)
+    asked = stored.select("chunk", F.inline("asked")).repartition("part").sortWithinPartitions("part")
+    answers = asked.mapInArrow(answer, "chunk long, part long, levels binary")
+    texts = stored.select("chunk", *docs.columns).groupBy("chunk")
+    return texts.cogroup(answers.groupBy("chunk")).applyInArrow(scored, schema)
+
+
 def _common_limit(vocabulary: DataFrame) -> float:
     """A count that at most ``COMMON_WORDS`` words exceed, from a histogram of counts."""
     step = F.floor(F.log2("n") * 4)
@@ -244,14 +307,17 @@ def _common_limit(vocabulary: DataFrame) -> float:
     return 0.0
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Score every document by a model learned from six folds in seven.
 
     ``score`` is the model's log10 probability of the whole text and its end; ``base_score``
     that of add-one word frequencies. ``n_tokens`` counts words and the end, ``n_known``
     those seen in training and ``train_tokens`` all tokens of training. Null texts count as
     empty: they have the end alone. Repeated rows each get a row. An empty table gives an
-    empty result.
+    empty result. Very long texts are scored whole, each in one step.
+
+    Filters of up to ``broadcast_bytes`` go to all workers, of which each holds a copy; larger
+    ones stay in shared storage, and the texts' keys are sent to them, with equal scores.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -267,35 +333,39 @@ def score_documents(docs: DataFrame) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
     out = "token binary, n long, n_tokens long, n_known long, base double, score double"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batch: pa.RecordBatch, counts: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
         log_of = known.value.get
-        for batch in steps(batches, "text"):
-            found = tokens_of(batch.column("text"))
-            places, starts, lengths, size = found.places, found.starts, found.lengths, len(found.words)
-            logs = _log10_probabilities(filters, _hashes(found.words), places, starts, tokens, types)
-            # Common words are summed here; of the others, each text's counts are sent on.
-            log = np.array([log_of(w, np.nan) for w in found.words.to_numpy(zero_copy_only=False)])[places]
-            rare = np.isnan(log)
-            at = np.repeat(np.arange(len(starts)), lengths)
-            words, n = np.unique(at[rare] * size + places[rare], return_counts=True)
-            at, words = np.divmod(words, size)
-            none = np.zeros(len(at), np.int64)
-            # First a row per document, under a token that no text has; then its rare words.
-            names = pa.array([b" %d" % r for r in batch.column("row").to_pylist()], pa.binary())
-            rows = pa.array(np.concatenate((np.arange(len(starts)), at)))
-            columns = [batch.column(c).take(rows) for c in ("row", "doc_id", "held_out")] + [
-                pa.concat_arrays([names, found.words.take(pa.array(words))]),
-                pa.array(np.concatenate((np.zeros(len(starts), np.int64), n))),
-                pa.array(np.concatenate((lengths, none))),
-                pa.array(np.concatenate((np.add.reduceat((~rare).astype(np.int64), starts), none))),
-                pa.array(np.concatenate((np.add.reduceat(np.where(rare, 0, log), starts), none))),
-                pa.array(np.concatenate((np.add.reduceat(logs, starts), none))),
-            ]
-            names = ["row", "doc_id", "held_out", *(c.split()[0] for c in out.split(", "))]
-            yield pa.RecordBatch.from_arrays(columns, names)
+        found = tokens_of(batch.column("text"))
+        places, starts, lengths, size = found.places, found.starts, found.lengths, len(found.words)
+        logs = _log10_probabilities(counts, found, tokens, types)
+        # Common words are summed here; of the others, each text's counts are sent on.
+        log = np.array([log_of(w, np.nan) for w in found.words.to_numpy(zero_copy_only=False)])[places]
+        rare = np.isnan(log)
+        at = np.repeat(np.arange(len(starts)), lengths)
+        words, n = np.unique(at[rare] * size + places[rare], return_counts=True)
+        at, words = np.divmod(words, size)
+        none = np.zeros(len(at), np.int64)
+        # First a row per document, under a token that no text has; then its rare words.
+        names = pa.array([b" %d" % r for r in batch.column("row").to_pylist()], pa.binary())
+        rows = pa.array(np.concatenate((np.arange(len(starts)), at)))
+        columns = [batch.column(c).take(rows) for c in ("row", "doc_id", "held_out")] + [
+            pa.concat_arrays([names, found.words.take(pa.array(words))]),
+            pa.array(np.concatenate((np.zeros(len(starts), np.int64), n))),
+            pa.array(np.concatenate((lengths, none))),
+            pa.array(np.concatenate((np.add.reduceat((~rare).astype(np.int64), starts), none))),
+            pa.array(np.concatenate((np.add.reduceat(np.where(rare, 0, log), starts), none))),
+            pa.array(np.concatenate((np.add.reduceat(logs, starts), none))),
+        ]
+        names = ["row", "doc_id", "held_out", *(c.split()[0] for c in out.split(", "))]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "held_out", "text")
-    parts = numbered.mapInArrow(score, f"row long, doc_id {id_type}, held_out boolean, {out}")
+    schema = f"row long, doc_id {id_type}, held_out boolean, {out}"
+    if filters.size <= broadcast_bytes:
+        shared = spark.sparkContext.broadcast(filters.load(range(filters.shards)))
+        parts = numbered.mapInArrow(lambda batches: (score(b, shared.value.counts) for b in steps(batches, "text")), schema)
+    else:
+        parts = _scored_by_shuffle(numbered, filters, score, schema)
     rare = vocabulary.where(F.col("n") <= limit).select("token", F.col("n").alias("c"))
     each = parts.join(rare, "token", "left")
     sums = each.groupBy("row", "doc_id", "held_out").agg(
