@@ -3,8 +3,8 @@
 A passage that occurs in a document with at most k edits still has at least one of its k+1
 pieces unchanged. All pieces of all items are looked up in one pass over a text with an
 Aho-Corasick automaton; around each hit, Myers' bit-parallel algorithm finds the smallest
-edit distance between the item and any stretch of the text. Short items must occur exactly,
-as whole words.
+edit distance between the item and any stretch of the text. Short items must occur as whole
+words.
 """
 
 from __future__ import annotations
@@ -39,14 +39,14 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def best_distance(pattern: str, text: str, limit: int) -> int | None:
-    """Smallest edit distance, up to ``limit``, of ``pattern`` to any part of ``text``
-    (Myers 1999); None if all are larger."""
+def _distances(pattern: str, text: str, anchored: bool = False) -> Iterator[int]:
+    """For each end in ``text``, the smallest edit distance of ``pattern`` to a part that ends
+    there (Myers 1999); ``anchored`` parts begin where the text does."""
     masks: dict[str, int] = defaultdict(int)
     for i, char in enumerate(pattern):
         masks[char] |= 1 << i
     full, last = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    up, down, score, best = full, 0, len(pattern), len(pattern)
+    up, down, score = full, 0, len(pattern)
     for char in text:
         eq = masks.get(char, 0)
         diagonal = (((eq & up) + up) ^ up) | eq | down
@@ -55,8 +55,16 @@ def best_distance(pattern: str, text: str, limit: int) -> int | None:
             score += 1
         elif minus & last:
             score -= 1
-        plus, minus = plus << 1 & full, minus << 1 & full
+        yield score
+        plus, minus = (plus << 1 | anchored) & full, minus << 1 & full
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
+
+
+def best_distance(pattern: str, text: str, limit: int) -> int | None:
+    """Smallest edit distance, up to ``limit``, of ``pattern`` to any part of ``text``; None if
+    all are larger."""
+    best = len(pattern)
+    for score in _distances(pattern, text):
         if score < best:
             best = score
             if not best:
@@ -70,14 +78,27 @@ def _border(text: str, at: int) -> bool:
     return at in (0, len(text)) or " " in pair or bool(_UNSPACED.search(pair))
 
 
+def best_words(pattern: str, text: str, start: int, limit: int) -> int | None:
+    """Smallest edit distance, up to ``limit``, of ``pattern`` to whole words of ``text`` that begin
+    within ``limit`` characters of ``start``; None if all are larger."""
+    found = [
+        score
+        for first in range(max(0, start - limit), min(len(text), start + limit + 1))
+        if _border(text, first)
+        for end, score in enumerate(_distances(pattern, text[first : first + len(pattern) + limit], True), first + 1)
+        if score <= limit and _border(text, end)
+    ]
+    return min(found, default=None)
+
+
 class Matcher:
     """Finds items of a benchmark in normalised texts. Those shorter than ``min_chars`` must
-    occur as they are, between word borders."""
+    occur between word borders."""
 
     def __init__(self, items: list[str], error_share: float, min_chars: int):
         self.items = items
         self.short = [len(v) < min_chars for v in items]
-        self.budgets = [0 if s else int(len(v) * error_share) for v, s in zip(items, self.short, strict=True)]
+        self.budgets = [int(len(v) * error_share) for v in items]
         places = defaultdict(list)
         for k, item in enumerate(items):
             for offset, piece in pieces(item, self.budgets[k]):
@@ -92,10 +113,13 @@ class Matcher:
         spans, out = defaultdict(list), {}
         for end, (length, found) in self.automaton.iter(text):
             for item, offset in found:
+                start = end - length + 1 - offset
                 if not self.short[item]:
-                    spans[item].append(end - length + 1 - offset)
-                elif item not in out and _border(text, end + 1 - length) and _border(text, end + 1):
-                    out[item] = 0
+                    spans[item].append(start)
+                elif out.get(item) != 0:
+                    edits = best_words(self.items[item], text, start, self.budgets[item])
+                    if edits is not None:
+                        out[item] = min(edits, out.get(item, edits))
         for item, starts in spans.items():
             pattern, budget = self.items[item], self.budgets[item]
             best, start = None, None
@@ -146,7 +170,7 @@ def contaminated(
     with at most ``error_share`` of its characters edited.
 
     Case, punctuation and white space don't count. Items shorter than ``min_chars`` must occur
-    unedited and as whole words. Null ids and texts without words are passed over in the
+    as whole words. Null ids and texts without words are passed over in the
     benchmark. Items with equal texts each get a row; an id with several texts gets one for
     each text that occurs. Null texts of documents count as empty and match nothing. The
     benchmark is applied in blocks of ``BLOCK_CHARS``.
