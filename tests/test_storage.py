@@ -56,6 +56,21 @@ def test_reuse_only_with_same_inputs_and_parameters(spark, data_dir):
     assert not reused and len(calls) == 3
 
 
+def test_reused_rows_are_those_that_were_checked(spark, data_dir, monkeypatch):
+    base, src = fresh_dir(), f"{data_dir}/sf0.001/train_targets.parquet"
+    reuse_or_build(spark, base, [src], {}, lambda: spark.range(3))
+    checked = VersionedTable.metadata
+
+    def publish_after(self, version=None):
+        found = checked(self, version)
+        VersionedTable(spark, base).commit(spark.range(9))  # someone else refreshes the table
+        return found
+
+    monkeypatch.setattr(VersionedTable, "metadata", publish_after)
+    table, reused = reuse_or_build(spark, base, [src], {}, lambda: spark.range(3))
+    assert reused and table.count() == 3
+
+
 def test_feature_table_reuse_same_rows_reused_or_rebuilt(spark, data_dir):
     base = fresh_dir()
     root = f"{data_dir}/sf0.001"

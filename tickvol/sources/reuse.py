@@ -41,17 +41,19 @@ def reuse_or_build(
     """
     table = VersionedTable(spark, base)
     key = fingerprint(spark, inputs, params)
-    meta = table.metadata()
+    # The rows are read from the version that was checked, even if others publish meanwhile.
+    version = table.current_version()
+    meta = table.metadata(version) if version else None
     reused = not refresh and meta is not None and meta.get("fingerprint") == key
     if not reused:
         df = build()
         schema = df.schema
-        table.commit(
+        version = table.commit(
             df,
             {"fingerprint": key, "inputs": inputs, "params": params, "schema": schema.json()},
             partition_by,
         )
-        meta = table.metadata()
+        meta = table.metadata(version)
     schema = StructType.fromJson(json.loads(meta["schema"]))
-    stored = table.read()
+    stored = table.read(version=version)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema]), reused

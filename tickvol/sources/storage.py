@@ -130,14 +130,16 @@ class VersionedTable:
         """Mark a fully written version folder as committed."""
         self.files.write_text(f"{path}/{MARKER}", json.dumps(metadata or {}, sort_keys=True))
 
-    def metadata(self) -> dict | None:
-        v = self.current_version()
+    def metadata(self, version: int | None = None) -> dict | None:
+        """What was stored with a committed version, by default the current one."""
+        v = version or self.current_version()
         if v is None:
             return None
         return json.loads(self.files.read_text(f"{self._dir(v)}/{MARKER}"))
 
-    def read(self, schema=None) -> DataFrame | None:
-        v = self.current_version()
+    def read(self, schema=None, version: int | None = None) -> DataFrame | None:
+        """Rows of a committed version, by default the current one."""
+        v = version or self.current_version()
         if v is None:
             return None
         reader = self.spark.read
