@@ -20,7 +20,7 @@ def test_index_follows_insertions_and_deletions_through_resizing():
         else:
             index.insert(key, step, 1)
             live[key] = (step, live.get(key, (0, 0))[1] + 1)
-    assert index.mask > 1
+    assert index.mask > 1 and len(index.keys) <= 32 * len(keys)  # places are used again
     found = {k: (t, n) for part in index.live() for k, t, n in zip(*part.values(), strict=True)}
     assert found == live and all((k in index) == (k in live) for k in keys)
 

@@ -4,7 +4,8 @@ The digests of live texts are spread over shards by hash. A shard keeps short fi
 in buckets of four slots, and beside each slot the place of the full digest in a key store.
 A lookup that finds no fingerprint is certainly new; one that does is verified against the
 stored digest. When an insertion finds no room, the filter doubles and is refilled from the
-stored keys. Deletion clears the slot, so an index can follow a changing corpus.
+stored keys. Deletion clears the slot and frees the key's place for the next digest, so an index
+can follow a changing corpus and stays as large as its live digests ever were.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ class CuckooIndex:
         self.keys = bytearray()
         self.top = array("q")
         self.copies = array("q")  # 0: deleted
+        self.free: list[int] = []  # places of deleted digests
         self._clear(buckets)
 
     def _clear(self, buckets: int) -> None:
@@ -69,10 +71,16 @@ class CuckooIndex:
             self.top[row] = max(self.top[row], top)
             self.copies[row] += copies
             return
-        self.keys += key
-        self.top.append(top)
-        self.copies.append(copies)
-        if not self._place(key, len(self.top) - 1):
+        if self.free:
+            row = self.free.pop()
+            self.keys[row * KEY_BYTES : (row + 1) * KEY_BYTES] = key
+            self.top[row], self.copies[row] = top, copies
+        else:
+            row = len(self.top)
+            self.keys += key
+            self.top.append(top)
+            self.copies.append(copies)
+        if not self._place(key, row):
             self._resize()
 
     def delete(self, key: bytes) -> bool:
@@ -81,6 +89,7 @@ class CuckooIndex:
         if slot < 0:
             return False
         self.copies[self.rows[slot]] = 0
+        self.free.append(self.rows[slot])
         self.prints[slot] = 0
         return True
 
