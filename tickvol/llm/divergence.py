@@ -9,8 +9,7 @@ terms that are reported.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,54 +18,117 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvol.llm.common import bytes_of, new_folder, text_of
+from tickvol.llm.common import bytes_of, new_folder, steps, text_of
 from tickvol.session import checkpointed
 
-TERMS = re.compile(rb"[a-z\x80-\xff]+")  # of a UTF-8 text with A-Z lower-cased
-HELD_TERMS = 800_000  # counts that a task holds before it writes them
+HELD_TERMS = 1_000_000  # counts that a task holds before it writes them
 SCALE = 1_000_000_000  # shares are whole numbers of parts in so many
 CELLS = 1 << 20  # numbers that are compared at once
 GROUP = ["lang", "source"]
 KEY = ["lang", "digest", "twin"]
 
 
+def _letters() -> np.ndarray:
+    """What each byte of a UTF-8 text is in a term: A-Z lower-cased, 0 for what is in none."""
+    table = np.arange(256, dtype=np.uint8)
+    upper, lower = (np.arange(ord(a), ord(a) + 26) for a in "Aa")
+    table[:128] = 0
+    table[upper] = table[lower] = lower
+    return table
+
+
+LETTERS = _letters()
+
+
+def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of some texts (UTF-8 as binary, without nulls), and the number of the text that
+    each is from."""
+    _, places, values = texts.buffers()
+    bounds = np.frombuffer(places, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    if bounds[0] == bounds[-1]:
+        return pa.array([], pa.binary()), np.zeros(0, np.int64)
+    data = LETTERS[np.frombuffer(values, np.uint8)[bounds[0] : bounds[-1]]]
+    bounds = bounds - bounds[0]
+    inside = data > 0
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    heads = bounds[:-1][bounds[:-1] < len(data)]
+    first[heads] = inside[heads]  # a term ends where its text does
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    starts = np.flatnonzero(first)
+    ends = np.cumsum(np.flatnonzero(last) + 1 - starts, dtype=np.int32)
+    offsets = np.concatenate((np.zeros(1, np.int32), ends))
+    terms = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    return terms, np.searchsorted(bounds, starts, "right") - 1
+
+
+def _counts(batch: pa.RecordBatch, groups: np.ndarray) -> pa.Table:
+    """Occurrences (``n``) and documents (``docs``) of each term by group, of which ``groups`` has each
+    row's."""
+    terms, rows = terms_of(batch.column("text"))
+    coded = terms.dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    keys = (groups[rows] * size + coded.indices.to_numpy()) * len(batch) + rows
+    each, n = np.unique(keys, return_counts=True)  # of each term and document
+    both, first, docs = np.unique(each // len(batch), return_index=True, return_counts=True)
+    return pa.table(
+        {
+            "source": both // size,
+            "term": coded.dictionary.take(pa.array(both % size)),
+            "n": np.add.reduceat(n, first) if len(n) else n,
+            "docs": docs,
+        }
+    )
+
+
 def _counted(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
-    """Occurrences (``n``) and documents (``docs``) of each term by source; terms are sorted,
-    which makes them small in storage. ``first`` marks one row of each term and language."""
-    # Occurrences in the high half of a number, documents in the low one.
-    counts: dict[tuple[str, str], dict[bytes, int]] = defaultdict(dict)
-    held = 0
-
-    def sent() -> Iterator[pa.RecordBatch]:
-        seen: dict[str, set[bytes]] = defaultdict(set)
-        for group in sorted(counts):
-            terms = sorted(counts[group])
-            first = np.array([t not in seen[group[0]] for t in terms], bool)
-            seen[group[0]].update(terms)
-            both = np.fromiter(map(counts[group].__getitem__, terms), np.int64, len(terms))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "lang": pa.array([group[0]] * len(terms), pa.string()),
-                    "source": np.full(len(terms), numbers[group], np.int32),
-                    "term": pa.array(terms, pa.binary()).cast(pa.string()),
-                    "n": both >> 32,
-                    "docs": both & 0xFFFFFFFF,
-                    "first": first,
-                }
-            )
-
-    for batch in batches:
-        for lang, source, text in zip(*batch.columns, strict=True):
-            group = counts[lang.as_py(), source.as_py()]
-            held -= len(group)
-            for term, n in Counter(TERMS.findall(text.as_py().lower())).items():
-                group[term] = group.get(term, 0) + (n << 32) + 1
-            held += len(group)
-            if held >= HELD_TERMS:
-                yield from sent()
-                counts.clear()
-                held = 0
-    yield from sent()
+    """Occurrences and documents of each term by source; terms are sorted, which makes them small
+    in storage. ``first`` marks one row of each term and language."""
+    langs = {lang: i for i, lang in enumerate(sorted({lang for lang, _ in numbers}))}
+    names = pa.array(list(langs), pa.string())
+    lang_of = np.zeros(len(numbers), np.int64)
+    for (lang, _), number in numbers.items():
+        lang_of[number] = langs[lang]
+    held: list[pa.Table] = []
+    size = 0
+
+    def merged() -> pa.Table:
+        table = pa.concat_tables(held).group_by(["source", "term"], use_threads=False)
+        return table.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns({"n_sum": "n", "docs_sum": "docs"})
+
+    def sent(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        coded = table.column("term").combine_chunks().dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        rank = np.zeros(len(order), np.int64)
+        rank[order.to_numpy()] = np.arange(len(order))
+        source = table.column("source").to_numpy()
+        term = lang_of[source] * len(rank) + rank[coded.indices.to_numpy()]
+        order = np.argsort(term, kind="stable")
+        first = np.diff(term[order], prepend=-1) > 0
+        rows = table.take(pa.array(order))
+        columns = {
+            "lang": names.take(pa.array(lang_of[source[order]])),
+            "source": rows.column("source").cast(pa.int32()),
+            "term": rows.column("term").cast(pa.string()),
+            "n": rows.column("n"),
+            "docs": rows.column("docs"),
+            "first": pa.array(first),
+        }
+        yield from pa.table(columns).to_batches(100_000)
+
+    for batch in steps(batches, "text"):
+        pairs = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True)
+        held.append(_counts(batch, np.fromiter(map(numbers.__getitem__, pairs), np.int64, len(batch))))
+        size += len(held[-1])
+        if size >= 2 * HELD_TERMS:
+            held = [merged()]
+            size = len(held[0])
+            if size >= HELD_TERMS:
+                yield from sent(held[0])
+                held, size = [], 0
+    if held:
+        yield from sent(merged())
 
 
 def _stored(rows: DataFrame) -> DataFrame:
