@@ -101,3 +101,23 @@ def test_split_follows_changed_labels(spark, tmp_path):
         labels = spark.createDataFrame([(0, t, 0.1) for t in range(n)], "stock_id int, time_id int, target double")
         labels.write.mode("overwrite").parquet(f"{root}/train_targets.parquet")
         assert models.holdout_split(spark, root).count() == n
+
+
+def test_boosting_partitions_follow_rows_and_cores():
+    few, many = models.TASK_ROWS
+    assert models.boosting_partitions(0, 12) == models.boosting_partitions(few, 12) == 1
+    assert models.boosting_partitions(100 * few, 12) == 12
+    assert models.boosting_partitions(100 * few, 12, at_once=5) == 2
+    assert models.boosting_partitions(100 * many, 12) == 100
+
+
+def test_fit_deals_scattered_rows_into_few_partitions(spark, planted, monkeypatch):
+    seen = []
+
+    class Recorded:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(models, "pipeline", lambda *a: Recorded())
+    models.fit_trees(planted.repartition(64), "shallow")
+    assert seen == [(1, 2000)]

@@ -6,13 +6,15 @@ and 100 rounds: 'deep' (depth 6, learning rate 0.3) and 'shallow' (depth 5, lear
 'train' part of the ordered holdout only and are never refitted on the holdout.
 
 Boosting runs many passes over its input, so the design matrix is checkpointed to the
-shared folder before fitting; fitted models are kept per session and input so the
-reports that share a model fit it once. Both are replaced when the input files change.
+shared folder before fitting, in as few partitions as keep the cluster busy (``fit_trees``); fitted
+models are kept per session and input so the reports that share a model fit it once. Both are
+replaced when the input files change.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -38,6 +40,10 @@ PRESETS = {
     "shallow": dict(maxIter=100, maxDepth=5, stepSize=0.1, minInstancesPerNode=20, maxBins=255, seed=42),
 }
 
+# A boosting pass over fewer rows is over sooner than its task has started; more rows would strain
+# a task's memory.
+TASK_ROWS = 5_000, 500_000
+
 # Each with the fingerprint of the input files that it was made from.
 _fitted: dict[tuple, tuple[str, PipelineModel]] = {}
 _splits: dict[tuple, tuple[str, DataFrame]] = {}
@@ -63,6 +69,33 @@ def pipeline(preset: str, inputs: tuple[str, ...] = FEATURE_COLUMNS, weight: str
     return Pipeline(stages=[assembler, gbt])
 
 
+def boosting_partitions(rows: int, cores: int, at_once: int = 1) -> int:
+    """Into how many partitions to cut the rows of one of ``at_once`` models that are fitted side
+    by side on ``cores``."""
+    least, most = TASK_ROWS
+    busy = min(max(1, cores // at_once), math.ceil(rows / least))
+    return max(1, busy, math.ceil(rows / most))
+
+
+def fit_trees(
+    rows: DataFrame,
+    preset: str,
+    inputs: tuple[str, ...] = FEATURE_COLUMNS,
+    weight: str | None = None,
+    at_once: int = 1,
+) -> PipelineModel:
+    """Fit ``pipeline`` on all ``rows`` (of a stored table).
+
+    A model takes hundreds of short passes, in each of which every partition starts two tasks and
+    shuffles a histogram of all features, however few rows it has. The rows are therefore first
+    dealt evenly over ``boosting_partitions``.
+    """
+    spark = rows.sparkSession
+    n = boosting_partitions(rows.count(), spark.sparkContext.defaultParallelism, at_once)
+    dealt = rows.select("target", *inputs, *([weight] if weight else [])).repartition(n)
+    return pipeline(preset, inputs, weight).fit(checkpointed(spark, dealt))
+
+
 def ordered_holdout(
     spark: SparkSession, root: str, share: float = 0.2, order: tuple[str, ...] = tuple(KEYS)
 ) -> DataFrame:

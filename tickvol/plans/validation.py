@@ -33,6 +33,7 @@ from tickvol.plans.features import (
 )
 from tickvol.plans.models import (
     PRESETS,
+    fit_trees,
     fitted_model,
     holdout_split,
     model_store,
@@ -79,7 +80,8 @@ def cross_validated_metrics(spark: SparkSession, root: str, folds: int = 5) -> D
     sizes = dict(rows.groupBy("fold").count().collect())
     parts = sorted(sizes) if len(sizes) > 1 else []
     models = _together(
-        spark, [lambda k=k: pipeline("shallow").fit(rows.where(F.col("fold") != k)) for k in parts]
+        spark,
+        [lambda k=k: fit_trees(rows.where(F.col("fold") != k), "shallow", at_once=len(parts)) for k in parts],
     )
     scored = [
         model.transform(rows.where(F.col("fold") == k)).select("fold", "time_id", "target", "prediction")
