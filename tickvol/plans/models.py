@@ -112,7 +112,7 @@ def holdout_split(spark: SparkSession, root: str, share: float = 0.2) -> DataFra
         rows = fill_missing(training_set(spark, root))
         tagged = split_holdout(spark, rows, share)
         # Reliable checkpoint first, so a lost executor recomputes from the shared folder;
-        # the in-memory copy serves the hundreds of passes boosting makes.
+        # the in-memory copy serves all models and reports.
         _splits[key] = made_from, checkpointed(spark, tagged).cache()
     return _splits[key][1]
 
@@ -121,7 +121,7 @@ def fitted_model(spark: SparkSession, root: str, preset: str, share: float = 0.2
     key, made_from = (spark.sparkContext.applicationId, root, preset, share), _inputs(spark, root)
     if key not in _fitted or _fitted[key][0] != made_from:
         train = holdout_split(spark, root, share).where(F.col("part") == "train")
-        _fitted[key] = made_from, pipeline(preset).fit(train)
+        _fitted[key] = made_from, fit_trees(train, preset)
     return _fitted[key][1]
 
 
