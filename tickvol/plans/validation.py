@@ -177,7 +177,7 @@ def forecast_intervals(spark: SparkSession, root: str, coverage: float = 0.9) ->
         return spark.createDataFrame(
             [], "part string, row_id string, label double, target double, lower double, upper double"
         )
-    model = pipeline("shallow").fit(fit)
+    model = fit_trees(fit, "shallow")
     scored = checkpointed(spark, model.transform(held).select(row_id().alias("row_id"), "target", "prediction"))
     margin = F.lit(relative_margin(spark, scored, coverage)).cast("double") * F.abs("target")
     known = scored.select(
@@ -206,15 +206,15 @@ def model_selection(spark: SparkSession, root: str) -> DataFrame:
     fit, check = _by_last_times(spark, train)
     n_fit, n_check = fit.count(), check.count()
 
-    def fitted(preset: str, loss: str, on: DataFrame) -> PipelineModel | None:
+    def fitted(preset: str, loss: str, on: DataFrame, at_once: int = 1) -> PipelineModel | None:
         weighed = on.where(F.col(loss).isNotNull())  # relative errors of labels of 0 don't count
-        return None if weighed.isEmpty() else pipeline(preset, weight=loss).fit(weighed)
+        return None if weighed.isEmpty() else fit_trees(weighed, preset, weight=loss, at_once=at_once)
 
     def error(model: PipelineModel | None, on: DataFrame) -> float | None:
         return model and model.transform(on).agg(rmspe()).first()[0]
 
     choices = [(preset, loss) for preset in PRESETS for loss in ("squared", "relative")]
-    models = _together(spark, [lambda c=c: fitted(*c, fit) for c in choices])
+    models = _together(spark, [lambda c=c: fitted(*c, fit, len(choices)) for c in choices])
     errors = {c: error(m, check) for c, m in zip(choices, models, strict=True)}
     usable = [c for c in choices if errors[c] is not None]
     best = min(usable, key=errors.get, default=None)
