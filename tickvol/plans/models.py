@@ -117,11 +117,13 @@ def holdout_split(spark: SparkSession, root: str, share: float = 0.2) -> DataFra
     return _splits[key][1]
 
 
-def fitted_model(spark: SparkSession, root: str, preset: str, share: float = 0.2) -> PipelineModel:
+def fitted_model(
+    spark: SparkSession, root: str, preset: str, share: float = 0.2, at_once: int = 1
+) -> PipelineModel:
     key, made_from = (spark.sparkContext.applicationId, root, preset, share), _inputs(spark, root)
     if key not in _fitted or _fitted[key][0] != made_from:
         train = holdout_split(spark, root, share).where(F.col("part") == "train")
-        _fitted[key] = made_from, fit_trees(train, preset)
+        _fitted[key] = made_from, fit_trees(train, preset, at_once=at_once)
     return _fitted[key][1]
 
 

@@ -37,7 +37,6 @@ from tickvol.plans.models import (
     fitted_model,
     holdout_split,
     model_store,
-    pipeline,
     save_model,
     score,
 )
@@ -121,8 +120,11 @@ def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
     models = _together(
         spark,
         [
-            lambda: fitted_model(spark, root, "shallow"),
-            *[lambda name=name: pipeline("shallow", FEATURE_SETS[name]).fit(train) for name in wider],
+            lambda: fitted_model(spark, root, "shallow", at_once=len(FEATURE_SETS)),
+            *[
+                lambda name=name: fit_trees(train, "shallow", FEATURE_SETS[name], at_once=len(FEATURE_SETS))
+                for name in wider
+            ],
         ],
     )
     n_train = train.count()
