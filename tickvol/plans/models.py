@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -96,6 +99,14 @@ def fit_trees(
     return pipeline(preset, inputs, weight).fit(checkpointed(spark, dealt))
 
 
+def together(spark: SparkSession, fits: list[Callable[[], PipelineModel]]) -> list[PipelineModel]:
+    """The models of one job don't depend on each other, so they are fitted at the same time: small
+    boosting steps of one fill the gaps that another leaves on the cluster."""
+    started = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(fits))) as pool:
+        return [f.result() for f in [pool.submit(started(fit)) for fit in fits]]
+
+
 def ordered_holdout(
     spark: SparkSession, root: str, share: float = 0.2, order: tuple[str, ...] = tuple(KEYS)
 ) -> DataFrame:
@@ -190,8 +201,10 @@ def holdout_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("target") == 0).cast("bigint").alias("n_skipped"),
         *score_columns()[1:],
     ).select(F.lit("naive").alias("model"), "n_holdout", "n_skipped", "rmspe", "r2")
-    out = naive
-    for preset in ("deep", "shallow"):
+    out, presets = naive, ("deep", "shallow")
+    holdout_split(spark, root)  # made once, for both models
+    together(spark, [lambda p=p: fitted_model(spark, root, p, at_once=len(presets)) for p in presets])
+    for preset in presets:
         m = holdout_metrics(spark, root, preset)
         out = out.unionByName(m.select("model", "n_holdout", "n_skipped", "rmspe", "r2"))
     return out

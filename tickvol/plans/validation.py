@@ -1,20 +1,14 @@
 """How far to trust the final model, and which model to take: cross-validation over time_ids,
 ranges around its forecasts, a choice among presets and losses, and what further features add
 to its holdout accuracy.
-
-The models of one job don't depend on each other, so they are fitted at the same time: small
-boosting steps of one fill the gaps that another leaves on the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +33,7 @@ from tickvol.plans.models import (
     model_store,
     save_model,
     score,
+    together,
 )
 from tickvol.session import checkpointed
 from tickvol.sources.schemas import FEATURE_COLUMNS
@@ -52,12 +47,6 @@ FEATURE_SETS = {
 }
 
 
-def _together(spark: SparkSession, fits: list[Callable[[], PipelineModel]]) -> list[PipelineModel]:
-    started = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(1, len(fits))) as pool:
-        return [f.result() for f in [pool.submit(started(fit)) for fit in fits]]
-
-
 def time_folds(spark: SparkSession, rows: DataFrame, folds: int = 5) -> DataFrame:
     """``(time_id, fold)``: the distinct time_ids of ``rows``, ascending, cut into consecutive
     folds numbered from 1 whose sizes differ by at most one, larger folds first."""
@@ -78,7 +67,7 @@ def cross_validated_metrics(spark: SparkSession, root: str, folds: int = 5) -> D
     rows = checkpointed(spark, rows.join(time_folds(spark, rows, folds), "time_id"))
     sizes = dict(rows.groupBy("fold").count().collect())
     parts = sorted(sizes) if len(sizes) > 1 else []
-    models = _together(
+    models = together(
         spark,
         [lambda k=k: fit_trees(rows.where(F.col("fold") != k), "shallow", at_once=len(parts)) for k in parts],
     )
@@ -117,7 +106,7 @@ def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
     rows = checkpointed(spark, rows)
     train, hold = (rows.where(F.col("part") == p) for p in ("train", "holdout"))
     wider = [name for name in FEATURE_SETS if name != "book"]
-    models = _together(
+    models = together(
         spark,
         [
             lambda: fitted_model(spark, root, "shallow", at_once=len(FEATURE_SETS)),
@@ -216,7 +205,7 @@ def model_selection(spark: SparkSession, root: str) -> DataFrame:
         return model and model.transform(on).agg(rmspe()).first()[0]
 
     choices = [(preset, loss) for preset in PRESETS for loss in ("squared", "relative")]
-    models = _together(spark, [lambda c=c: fitted(*c, fit, len(choices)) for c in choices])
+    models = together(spark, [lambda c=c: fitted(*c, fit, len(choices)) for c in choices])
     errors = {c: error(m, check) for c, m in zip(choices, models, strict=True)}
     usable = [c for c in choices if errors[c] is not None]
     best = min(usable, key=errors.get, default=None)
