@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.llm.common import ascii_lower, new_folder, text_of
+from tickvol.llm.common import new_folder, text_of
 from tickvol.llm.contamination import contaminated
+from tickvol.llm.exact_dedup import rows_to_keep
 from tickvol.llm.language import fit_languages, language_of
 from tickvol.llm.mixing import mix_sources
 from tickvol.llm.simhash import near_copies
@@ -65,14 +66,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, without regard to the case of A-Z: one with the largest id.
-    Null and empty texts are copies of each other."""
+    """Keep one row of each text, without regard to the case of A-Z: one with the largest id, found
+    by the index of text digests. Null and empty texts are copies of each other."""
     rows, name = _numbered(docs)
-    members = rows.select(
-        F.sha2(ascii_lower(text_of("text")), 256).alias("group"),
-        F.struct("doc_id", F.col(name).alias("number")).alias("rank"),
-    )
-    return _without(docs, rows, _all_but_one(rows, name, members, F.max("rank")))
+    return _without(docs, rows, rows.select(name).join(rows_to_keep(rows, name), name, "left_anti"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
+from tickvol.llm import exact_dedup
 from tickvol.llm.components import connected_components
 from tickvol.llm.exact_dedup import CuckooIndex, exact_copies, live_digests
 from tickvol.llm.simhash import near_copies
@@ -83,3 +85,13 @@ def test_near_copies_match_brute_force(spark, docs_of, prose):
     assert near_copies(docs_of([])).count() == 0
     with pytest.raises(ValueError):
         near_copies(docs_of([]), max_bits=3)
+
+
+def test_pipeline_finds_exact_copies_by_the_index(spark, docs_of, monkeypatch):
+    asked, index = [], exact_dedup.live_digests
+    monkeypatch.setattr(exact_dedup, "live_digests", lambda *a, **k: asked.append(a) or index(*a, **k))
+    # Made-up rows: copies but for case, equal ids, null ids and no text.
+    rows = [(1, "a b"), (9, "A b"), (9, "a B"), (None, "a b"), (None, "x"), (None, "X"), (2, None), (3, ""), (4, "É"), (5, "é")]
+    kept = corpus_pipeline.drop_exact_copies(spark, docs_of(rows), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [(0, "x"), (3, ""), (4, "é"), (5, "é"), (9, "a b")]
+    assert asked

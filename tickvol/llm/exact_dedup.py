@@ -186,6 +186,32 @@ def live_digests(
     return ordered.mapInArrow(_indexed, _INDEX)
 
 
+def _entries(digests: DataFrame, *kept: str) -> DataFrame:
+    """Index rows of documents given by ``doc_id`` and ``text_sha256``, and the columns ``kept``."""
+    return digests.select(
+        F.unhex("text_sha256").alias("digest"),
+        F.coalesce("doc_id", F.lit(_NO_ID)).alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
+        *kept,
+    )
+
+
+def rows_to_keep(docs: DataFrame, row_column: str) -> DataFrame:
+    """The ``row_column``, a number that no two rows share, of one row of each text: one with the
+    largest ``doc_id``, as in ``exact_copies``, and of rows that share that too, the last.
+
+    Rows meet the index by text and id, so the copies of a text are never in one place.
+    """
+    digests = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.sha2(ascii_lower(text_of("text")), 256).alias("text_sha256"),
+        row_column,
+    )
+    top = live_digests(_entries(digests)).select("digest", "keep_id")
+    found = _entries(digests, row_column).join(top, ["digest", "keep_id"])
+    return found.groupBy("digest").agg(F.max(row_column).alias(row_column)).select(row_column)
+
+
 def exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -200,13 +226,7 @@ def exact_copies(
         F.col(id_column).cast("long").alias("doc_id"),
         F.sha2(ascii_lower(text_of(text_column)), 256).alias("text_sha256"),
     )
-    index = live_digests(
-        digests.select(
-            F.unhex("text_sha256").alias("digest"),
-            F.coalesce("doc_id", F.lit(_NO_ID)).alias("keep_id"),
-            F.lit(1).cast("long").alias("group_size"),
-        )
-    )
+    index = live_digests(_entries(digests))
     groups = index.where("group_size > 1").select(
         F.lower(F.hex("digest")).alias("text_sha256"),
         F.when(F.col("keep_id") != _NO_ID, F.col("keep_id")).alias("top"),
