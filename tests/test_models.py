@@ -121,3 +121,13 @@ def test_fit_deals_scattered_rows_into_few_partitions(spark, planted, monkeypatc
     monkeypatch.setattr(models, "pipeline", lambda *a: Recorded())
     models.fit_trees(planted.repartition(64), "shallow")
     assert seen == [(1, 2000)]
+
+
+def test_requests_are_scored_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    fitted = models.train_and_predict(spark, root)
+    loaded = models.score_requests(spark, root, models.model_path(spark, root))
+    written = models.read_predictions_csv(spark, models.predictions_store(spark, root))
+    for preds in (fitted, loaded):
+        assert preds.inputFiles() == []  # the rows as written, not the book again
+        assert sorted(preds.collect()) == sorted(written.collect())

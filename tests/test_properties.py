@@ -153,6 +153,13 @@ def test_ordered_positions_and_holdout(spark, n, parts):
     assert [split[k] for k in sorted(keys)] == ["train"] * (len(keys) - h) + ["holdout"] * h
 
 
+def test_few_rows_are_ordered_in_few_tasks(spark):
+    rows = spark.range(1000).select((-F.col("id")).alias("time_id"))
+    pos = ordered_positions(spark, rows, ["time_id"])
+    assert pos.rdd.getNumPartitions() == 1
+    assert sorted((r._pos, r.time_id) for r in pos.collect()) == [(i + 1, i - 999) for i in range(1000)]
+
+
 def test_eleven_rows_give_eight_and_three(spark):
     df = spark.createDataFrame([(0, t) for t in range(11)], "stock_id int, time_id int")
     parts = [r.part for r in ordered_holdout(spark, df).orderBy("time_id").collect()]

@@ -25,11 +25,11 @@ def ordered_positions(
 ) -> DataFrame:
     """``df`` plus ``_pos``, the 1-based position of each row in ``order``.
 
-    Rows must be unique in ``order`` for the positions to be reproducible.
+    Rows must be unique in ``order`` for the positions to be reproducible. Without ``partitions``,
+    Spark puts small neighbouring ranges together, so that few rows don't take hundreds of tasks.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*([partitions] if partitions else []), *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
     )

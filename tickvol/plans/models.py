@@ -293,7 +293,7 @@ def train_and_predict(
     the prediction CSV. Returns the predictions."""
     model = fitted_model(spark, root, "shallow")
     save_model(model, model_store(spark, root), {"root": root, "preset": "shallow"})
-    preds = score(model, scoring_set(spark, root))
+    preds = checkpointed(spark, score(model, scoring_set(spark, root)))  # written and returned
     write_predictions_csv(preds, out or predictions_store(spark, root), single_file)
     return preds
 
@@ -303,7 +303,7 @@ def score_requests(
 ) -> DataFrame:
     """Score every request with a saved model, without training; also writes the CSV."""
     model = PipelineModel.load(model_dir)
-    preds = score(model, scoring_set(spark, root))
+    preds = checkpointed(spark, score(model, scoring_set(spark, root)))  # written and returned
     write_predictions_csv(preds, out or predictions_store(spark, root) + "-scored")
     return preds
 
