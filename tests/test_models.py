@@ -123,11 +123,18 @@ def test_fit_deals_scattered_rows_into_few_partitions(spark, planted, monkeypatc
     assert seen == [(1, 2000)]
 
 
-def test_requests_are_scored_once(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+def test_requests_are_scored_once(spark, tmp_path):
+    root = str(tmp_path)
+    for split in ("train", "test"):
+        golden_book(spark).write.parquet(f"{root}/book_{split}.parquet")
+    keys = "stock_id int, time_id int"
+    spark.createDataFrame([(0, t, 0.1) for t in range(10)], f"{keys}, target double").write.parquet(f"{root}/train_targets.parquet")
+    asked = [(0, t, f"0-{t}") for t in range(4)]
+    spark.createDataFrame(asked, f"{keys}, row_id string").write.parquet(f"{root}/test_requests.parquet")
     fitted = models.train_and_predict(spark, root)
     loaded = models.score_requests(spark, root, models.model_path(spark, root))
     written = models.read_predictions_csv(spark, models.predictions_store(spark, root))
     for preds in (fitted, loaded):
         assert preds.inputFiles() == []  # the rows as written, not the book again
         assert sorted(preds.collect()) == sorted(written.collect())
+    assert written.count() == len(asked)
