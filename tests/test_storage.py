@@ -278,3 +278,8 @@ def test_old_versions_are_freed_but_not_those_of_others(spark):
         table.commit(spark.range(n))
     assert sorted(os.listdir(f"{base}/versions")) == ["00000001", "00000004", "00000005"]
     assert table.read().count() == 5
+
+
+def test_forecast_store_keeps_prices_not_whole_snapshots(spark):
+    store = NaiveForecastStore(spark, fresh_dir())
+    assert store.rows.log.columns == ["stock_id", "time_id", "seconds_in_bucket", "seq", "lp"]

@@ -4,8 +4,8 @@ Each store keeps its state in the shared folder, in partitions by block of time_
 load reads and writes only the blocks it touches. The stored result is readable between loads, a
 load that stops midway is simply run again, and a repeated load changes nothing.
 
-* ``NaiveForecastStore`` keeps every received snapshot and, per load, recomputes only the
-  buckets the load touched.
+* ``NaiveForecastStore`` keeps the position and log price of every received snapshot, all that the
+  forecast needs, and, per load, recomputes only the buckets the load touched.
 * ``FeatureStore`` keeps one summary row per bucket (stage 1 of the features) and each stock's
   last quotes per block. A load of whole buckets adds summaries; the features (stage 2) are
   rebuilt in its blocks, and in later ones where a quote change starts from a quote that moved.
@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tickvol.functions.prices import row_id
-from tickvol.operators.cleaning import clean, placeable_rows
+from tickvol.functions.prices import row_id, wap_pooled
+from tickvol.operators.cleaning import clean, distinct_rows, placeable_rows
+from tickvol.operators.returns import log_price
 from tickvol.operators.volatility import (
     bucket_summaries,
-    bucket_volatility,
     features_from_summaries,
+    price_volatility,
 )
 from tickvol.plans.features import join_labels
 from tickvol.session import checkpointed
@@ -76,13 +77,16 @@ class NaiveForecastStore:
     """The naive forecast table, updated per load of snapshots."""
 
     def __init__(self, spark: SparkSession, base: str, time_block: int = TIME_BLOCK):
-        self.rows = ReceivedRows(spark, f"{base}/rows", BOOK_SCHEMA, time_block)
+        place = [BOOK_SCHEMA[c] for c in (*KEYS, "seconds_in_bucket", "seq")]
+        prices = StructType([*place, StructField("lp", DoubleType())])
+        self.rows = ReceivedRows(spark, f"{base}/prices", prices, time_block)
         schema = StructType([*BUCKET, StructField("row_id", StringType()), StructField("target", DoubleType())])
         self.table = PartitionedTable(spark, f"{base}/forecast", schema, KEYS)
 
     def merge(self, load: DataFrame) -> DataFrame:
-        rows, touched, blocks = self.rows.add(load)
-        fresh = bucket_volatility(rows).select(
+        prices = load.select(*KEYS, "seconds_in_bucket", "seq", log_price(wap_pooled()).alias("lp"))
+        rows, touched, blocks = self.rows.add(prices)
+        fresh = price_volatility(distinct_rows(rows)).select(
             *KEYS, row_id().alias("row_id"), F.col("rv").alias("target"), block_of(self.rows.time_block)
         )
         self.table.update(fresh, touched, blocks)
