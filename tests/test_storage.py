@@ -283,3 +283,10 @@ def test_old_versions_are_freed_but_not_those_of_others(spark):
 def test_forecast_store_keeps_prices_not_whole_snapshots(spark):
     store = NaiveForecastStore(spark, fresh_dir())
     assert store.rows.log.columns == ["stock_id", "time_id", "seconds_in_bucket", "seq", "lp"]
+
+
+def test_repeats_within_a_load_are_stored_once(spark):
+    rows = spark.createDataFrame([(i % 50, i % 3, i % 3) for i in range(300)], "seq int, stock int, _part int")
+    table = PartitionedTable(spark, fresh_dir(), rows.drop("_part").schema, ["stock"])
+    table.append(rows, ["seq"])
+    assert sorted(map(tuple, table.read().collect())) == sorted({(i % 50, i % 3) for i in range(300)})

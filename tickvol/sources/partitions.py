@@ -78,10 +78,13 @@ class PartitionedTable:
         chosen = held if parts is None else [str(p) for p in parts if str(p) in held]
         return self._open([(p, load) for p in chosen for load, _ in held[p]]).select(self.columns)
 
-    def _write(self, rows: DataFrame) -> tuple[str, set[str]]:
+    def _write(self, rows: DataFrame, key: list[str] | None = None) -> tuple[str, set[str]]:
         load = uuid.uuid4().hex
         folder = f"{self.base}/load={load}"
         ranged = rows.select(self.schema.names).repartitionByRange(PART, *self.cluster_by)
+        if key:
+            # Rows alike in the clustering columns already lie in one task.
+            ranged = ranged.dropDuplicates(list(dict.fromkeys([PART, *self.cluster_by, *key])))
         ranged.sortWithinPartitions(PART, *self.cluster_by).write.partitionBy(PART).parquet(folder)
         names = self.files.list_names(folder)
         return load, {n.removeprefix(f"{PART}=") for n in names if n.startswith(f"{PART}=")}
@@ -116,11 +119,12 @@ class PartitionedTable:
             stored = self._open([(str(p), load) for p in parts for load, _ in before.get(str(p), [])])
             self.replace(stored.join(touched, touched.columns, "left_anti").unionByName(rows), parts)
 
-    def append(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Add ``rows``; returns them as stored, and the partitions that they belong to."""
+    def append(self, rows: DataFrame, key: list[str] | None = None) -> tuple[DataFrame, list[int]]:
+        """Add ``rows``; returns them as stored, and the partitions that they belong to. With a
+        ``key``, rows alike in it and in the clustering columns are added once."""
         self._compact()
         before = self._state()
-        load, written = self._write(rows)
+        load, written = self._write(rows, key)
         held = before["parts"] | {p: [*before["parts"].get(p, []), (load, 0)] for p in written}
         self._publish(before | {"parts": held}, before)
         return self._open([(p, load) for p in written]).select(self.columns), sorted(map(int, written))

@@ -107,9 +107,13 @@ def ingest_book_stream(
 
 
 def _append_new(table: PartitionedTable, rows: DataFrame, blocks: list[int]) -> None:
-    """Append the ``rows`` of the ``blocks`` whose (``split``, ``seq``) isn't stored there."""
-    known = table.read(blocks).select("split", "seq")
-    table.append(rows.dropDuplicates(["split", "seq"]).join(known, ["split", "seq"], "left_anti"))
+    """Append the ``rows`` of the ``blocks`` whose (``split``, ``seq``) isn't stored there. Repeats
+    within ``rows`` have all columns alike, so they are removed once the rows are in the table's
+    order: whole rows are shuffled once."""
+    key = ["split", "seq"]
+    if set(table.parts()) & set(blocks):
+        rows = rows.join(table.read(blocks).select(*key), key, "left_anti")
+    table.append(rows, key)
 
 
 def _each_batch(
