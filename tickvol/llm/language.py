@@ -1,14 +1,16 @@
 """Language identification by nearest centroid.
 
 A text becomes a vector of hashed letter pairs and triples, weighted by TF-IDF and scaled to
-length 1. Each language has several centroids, clustered from its training texts, so that
-styles within a language can differ. The nearest centroid by cosine names the language. A
+length 1. Each language has several centroids, so that styles within a language can differ. They
+are placed by clustering a few texts and then moved by all training texts, which also set the
+weights. The nearest centroid by cosine names the language. A
 text that is farther from it than texts of that language and length are is rejected; how far
 those are is learned from labelled texts that the centroids have not seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -120,6 +122,49 @@ def _clustered(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _weights(texts: np.ndarray, having: np.ndarray) -> np.ndarray:
+    """Weight of each n-gram, from the number of texts and of those that have it."""
+    return (np.log((1 + texts) / (1 + having)) + 1).astype(np.float32)
+
+
+def refine(model: LanguageModel, rows: DataFrame) -> None:
+    """Learn centroids and weights from all ``rows`` of ``text`` and ``lang``. Each text counts for the
+    nearest centroid of its own language, and languages weigh alike however many texts they have."""
+    names = np.array(model.languages, dtype=object)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, having, sums = np.zeros(len(names)), *np.zeros((2, len(names), DIMS))
+        for batch in batches:
+            langs, start = batch["lang"].to_numpy(), 0
+            for part in _batches(batch["text"].tolist()):
+                own = langs[start : start + len(part), None] == names
+                start += len(part)
+                counts = _counts(part).astype(np.float32)
+                logs = np.log1p(counts)
+                vectors = logs * model.idf
+                lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+                best = np.where(own, vectors @ model.centroids.T, -np.inf).argmax(axis=1)
+                chosen = (own & (lengths > 0) & (best[:, None] == np.arange(len(names)))).astype(np.float32)
+                texts += chosen.sum(axis=0)
+                having += chosen.T @ (counts > 0).astype(np.float32)
+                sums += chosen.T @ (logs / np.maximum(lengths, 1e-12))
+        centroid, place = np.nonzero(having)
+        yield pd.DataFrame({"centroid": centroid, "place": place, "n": having[centroid, place], "x": sums[centroid, place]})
+        yield pd.DataFrame({"centroid": np.arange(len(names)), "place": -1, "n": texts, "x": 0.0})
+
+    found = rows.mapInPandas(add_up, "centroid int, place int, n double, x double")
+    found = found.groupBy("centroid", "place").agg(F.sum("n").alias("n"), F.sum("x").alias("x")).toPandas()
+    texts, having, sums = np.zeros(len(names)), *np.zeros((2, len(names), DIMS))
+    whole = found["place"] < 0
+    texts[found["centroid"][whole]] = found["n"][whole]
+    at = found["centroid"][~whole], found["place"][~whole]
+    having[at], sums[at] = found["n"][~whole], found["x"][~whole]
+    shares = [having[names == k].sum(axis=0) / max(texts[names == k].sum(), 1) for k in sorted(set(names))]
+    model.idf = _weights(texts.sum(), texts.sum() * np.mean(shares, axis=0))
+    moved = _scaled(sums * model.idf).astype(np.float32)
+    model.centroids = np.where(texts[:, None] > 0, moved, model.centroids)
+
+
 def _limits(model: LanguageModel, texts: list[str], langs: list[str], default: float) -> np.ndarray:
     """Least cosine by centroid and length class, from excerpts of unseen texts of known
     language; texts that the model takes for another language tell nothing."""
@@ -150,11 +195,11 @@ def fit_languages(
     lang_column: str = "lang",
     id_column: str = "doc_id",
 ) -> LanguageModel:
-    """Learn from labelled rows: at most about ``sample_rows`` in all, chosen by a hash of
-    the id and shared out evenly among the languages. A quarter of them is kept out of the
-    clustering and sets each language's limits; a language without such texts has the limit
-    ``min_cosine``. Rows without a language or without letters are passed over; with none
-    left, every text is rejected."""
+    """Learn from all labelled rows. About ``sample_rows`` of them, chosen by a hash of the id and
+    shared out evenly among the languages, show where centroids start; all then move them
+    (``refine``). A quarter of the rows is kept out of both, and those among the first rows set each
+    language's limits; a language without such texts has the limit ``min_cosine``. Rows without a
+    language or without letters are passed over; with none left, every text is rejected."""
     rows = docs.where(F.col(lang_column).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_column).count().collect()}
     if not sizes:
@@ -186,7 +231,7 @@ def fit_languages(
             seen[langs == lang] = True
     tests = [(t, k) for t, k, s in zip(excerpts, langs, seen, strict=True) if not s]
     found, langs = found[seen], langs[seen]
-    idf = (np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 1).astype(np.float32)
+    idf = _weights(len(found), (found > 0).sum(axis=0))
     vectors = _scaled(found * idf)
     names, centres = [], [np.zeros((0, DIMS))]
     for lang in sorted(set(langs)):
@@ -196,6 +241,8 @@ def fit_languages(
     model = LanguageModel(
         names, np.concatenate(centres).astype(np.float32), idf, np.full((len(names), SIZES), min_cosine)
     )
+    if names and max(sizes.values()) > share:
+        refine(model, rows.where(~unseen).select(text.alias("text"), F.col(lang_column).cast("string").alias("lang")))
     model.limits = _limits(model, [t for t, _ in tests], [k for _, k in tests], min_cosine)
     return model
 

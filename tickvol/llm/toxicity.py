@@ -5,7 +5,7 @@ first letters, so that inflected forms share what is learned. Filters of several
 over the words, each keeps its strongest response in the text, and a logistic layer turns
 these into a score. The network learns from every labelled row: it takes its first shape from a
 few thousand of them, then each task improves it on its own rows, and what the tasks change is
-averaged. Languages differ in how high their harmless texts score, so each predicted language has
+averaged, twice over. Languages differ in how high their harmless texts score, so each predicted language has
 its own threshold, and scores are shifted so that 0.5 stands for it.
 """
 
@@ -32,6 +32,7 @@ STEM_BYTES = 4
 SETTLED = 0.03  # texts whose error is smaller don't move the network
 WIDTHS = (1, 2, 3)
 STEP_TEXTS = 256  # texts whose errors are found at once when a task improves the network
+PASSES = 2  # over all rows; in one, a word that each task sees in few texts moves too little
 BROADCAST_LABELS = 2_000_000  # as many go to the texts; for more, texts are shuffled
 BINS = 64  # per unit of logit, in which texts are counted to set thresholds
 _TABLE = bytes(
@@ -326,7 +327,7 @@ def _fitted(rows: DataFrame, languages: LanguageModel, first_rows: int, min_toxi
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     network = ConvolutionalClassifier(common_words(rows))
     shape(network, rows.where(~check & (draw < first_rows / n)))
-    if n > first_rows:
+    for _ in range(PASSES if n > first_rows else 0):
         improve(network, rows.where(~check), class_weights(toxic))
     model = ToxicityModel(network, languages, {}, 0.0)
 
