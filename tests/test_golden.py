@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tests.golden import BLENDED, FEATURES, GOLDEN_PER_ROW, GOLDEN_ROWS, NAIVE, golden_book
 from tickvol.operators import snapshots, stats, volatility
 from tickvol.operators.cleaning import clean
@@ -138,3 +139,16 @@ def test_price_stats_level_shape(spark, approx):
     assert s.bid_price1_min == 98.0 and s.bid_price2_max == 99.0
     if not approx:
         assert s.bid_price1_median == 99.0 and s.ask_price2_median == 103.0
+
+
+def test_features_count_repeats_once_and_shuffle_snapshots_once(spark):
+    # Rows 8 and 9 are made up: they lack the same number of different quotes.
+    rows = GOLDEN_ROWS + [(8, 1, 9, 0, None, 51, 48, 52, 10, 10, 10, 10), (8, 1, 9, 0, 51, None, 48, 52, 10, 10, 10, 10)]
+    rows += [(9, 1, 9, 4, 50, 51, 48, 52, 10, 20, 10, 10)]
+    once, often = golden_book(spark, rows), golden_book(spark, [r for r in rows for _ in range(1 + r[0] % 3)])
+    for kind in ({}, {"scope": "bucket"}, {"from_second": 3, "chunk_seconds": 3}):
+        assert_same_rows(
+            volatility.bucket_features(often.repartition(3), **kind).collect(), volatility.bucket_features(once, **kind).collect()
+        )
+    plan = volatility.bucket_summaries(often)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # snapshots, then chunks

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.operators.volatility import bucket_features
-from tickvol.plans.common import clean_book, labels, requests
+from tickvol.plans.common import labels, placeable_book, requests
 from tickvol.sources.schemas import FEATURE_COLUMNS
 
 KEYS = ["stock_id", "time_id"]
@@ -20,23 +20,23 @@ MISSING = -999.0
 
 def stock_features(spark: SparkSession, root: str) -> DataFrame:
     """Nine features per training bucket; quote changes run along each stock's history."""
-    return bucket_features(clean_book(spark, root, "train"))
+    return bucket_features(placeable_book(spark, root, "train"))
 
 
 def stock_features_test(spark: SparkSession, root: str) -> DataFrame:
     """Nine features per bucket of the test book alone."""
-    return bucket_features(clean_book(spark, root, "test"))
+    return bucket_features(placeable_book(spark, root, "test"))
 
 
 def stock_features_bucket_scope(spark: SparkSession, root: str) -> DataFrame:
     """Nine features per training bucket with quote changes confined to the bucket."""
-    return bucket_features(clean_book(spark, root, "train"), scope="bucket")
+    return bucket_features(placeable_book(spark, root, "train"), scope="bucket")
 
 
 def late_window_features(spark: SparkSession, root: str, window: int = 300) -> DataFrame:
     """The nine features over the last ``window`` seconds of each training bucket that has
     snapshots there. ``window`` is a whole number of minutes."""
-    return bucket_features(clean_book(spark, root), from_second=600 - window)
+    return bucket_features(placeable_book(spark, root), from_second=600 - window)
 
 
 def join_labels(label_rows: DataFrame, features: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def split_features(spark: SparkSession, root: str, block_size: int = 4096) -> Da
     """Features of both splits in one table with a ``split`` column."""
     parts = []
     for split in ("train", "test"):
-        f = bucket_features(clean_book(spark, root, split), block_size=block_size)
+        f = bucket_features(placeable_book(spark, root, split), block_size=block_size)
         parts.append(f.select(F.lit(split).alias("split"), *f.columns))
     return parts[0].unionByName(parts[1])
 

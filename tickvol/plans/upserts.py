@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tickvol.functions.prices import row_id, wap_pooled
-from tickvol.operators.cleaning import clean, distinct_rows, placeable_rows
+from tickvol.operators.cleaning import distinct_rows, placeable_rows
 from tickvol.operators.returns import log_price
 from tickvol.operators.volatility import (
     bucket_summaries,
@@ -112,7 +112,7 @@ class FeatureStore:
     def merge(self, load: DataFrame) -> list[int]:
         """Merge a load of whole buckets; returns the blocks whose features were written anew."""
         # Used for its rows and for its keys: the checkpoint has the snapshots read once.
-        fresh = checkpointed(self.spark, bucket_summaries(clean(load.select(*BOOK_COLUMNS)), "stock"))
+        fresh = checkpointed(self.spark, bucket_summaries(placeable_rows(load.select(*BOOK_COLUMNS)), "stock"))
         blocks = blocks_in(fresh, self.time_block)
         if not blocks:
             return []
